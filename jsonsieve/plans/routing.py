@@ -10,7 +10,7 @@ all without a shuffle: the plan is scan, project, generate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -44,12 +44,19 @@ def null_policy(payload: Column, flag: Column, on_null: str, name: str) -> Colum
 
 
 class RulePlan:
-    """Chains of a rule set and the columns that evaluate them on a feed."""
+    """Chains of a rule set and the columns that evaluate them on a feed.
+
+    ``outputs`` keeps only the chains that end in those output topics, for a
+    query that feeds one output folder.
+    """
 
     def __init__(self, rules: Sequence[Rule], payload: str = "value", topic: str = "topic",
-                 on_null: str = "unreadable"):
+                 on_null: str = "unreadable", outputs: Collection[str] | None = None):
         self.rules = list(rules)
-        self.chains = rule_chains(self.rules)
+        chains = rule_chains(self.rules)
+        if outputs is not None:
+            chains = [c for c in chains if c[-1].output_topic in set(outputs)]
+        self.chains = chains
         self.payload = payload
         self.topic = topic
         self.on_null = on_null
@@ -97,7 +104,7 @@ class RulePlan:
             out.append(F.coalesce(F.sum(n_out), F.lit(0)).alias(f"{r.name}_out"))
         return out
 
-    def _entries(self, flags: Column, forwarded_only: bool) -> Column:
+    def entries(self, flags: Column, forwarded_only: bool) -> Column:
         items = []
         for c in self.chains:
             last = c[-1]
@@ -114,7 +121,7 @@ class RulePlan:
         flagged = records.filter(self.source_filter()).withColumn("_flags", self.flags())
         if observation is not None:
             flagged = flagged.observe(observation, *self.metrics(F.col("_flags")))
-        entry = F.explode(self._entries(F.col("_flags"), forwarded_only)).alias("_e")
+        entry = F.explode(self.entries(F.col("_flags"), forwarded_only)).alias("_e")
         out = flagged.select(entry, *cols)
         extra = ["_e.rule_name", "_e.output_topic"] + ([] if forwarded_only else ["_e.forwarded"])
         return out.select(*extra, *cols)

@@ -1,0 +1,131 @@
+"""Rule sets as Structured Streaming queries over growing feeds.
+
+Each output topic folder is fed by its own query with its own checkpoint, kept
+inside the folder (``_checkpoint``, which readers skip). The filter path is
+scan, parse, match and append: no shuffle and no state, so every source
+partition keeps its order and a restart resumes after the last committed
+micro-batch. The file sink commits each batch once, so restarts neither lose
+nor repeat rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ..operators.counts import count_columns
+from ..plans.routing import RulePlan
+from ..plans.rules import Rule, require_valid
+from ..sources.sinks import ROUTED_COLUMNS, ROUTED_SCHEMA
+from ..sources.tables import RECORD_COLUMNS
+from .runner import MetricTotals, await_all
+
+METRICS_NAME = "rule_counts"
+
+
+def checkpoint_of(folder: str) -> str:
+    return folder.rstrip("/") + "/_checkpoint"
+
+
+def folder_of(root: str, topic: str) -> str:
+    return f"{root.rstrip('/')}/{topic}"
+
+
+def append_to_folder(df: DataFrame, folder: str, name: str, once: bool = True,
+                     partition_by: Sequence[str] = ()) -> StreamingQuery:
+    """Start appending a stream to a parquet folder, checkpoint kept with it."""
+    w = (df.writeStream.format("parquet").outputMode("append").queryName(name)
+         .option("path", folder).option("checkpointLocation", checkpoint_of(folder)))
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
+def start_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[Rule], root: str,
+                       once: bool = True, metered: bool = False) -> dict[str, StreamingQuery]:
+    """Start one query per output topic of ``rules``; all rules are checked first.
+
+    With ``metered``, each query observes per-rule in and out counts under
+    :data:`METRICS_NAME` in every micro-batch.
+    """
+    require_valid(spark, rules)
+    started: dict[str, StreamingQuery] = {}
+    try:
+        for topic in sorted({r.output_topic for r in rules}):
+            plan = RulePlan(rules, outputs=[topic])
+            if not plan.chains:
+                continue
+            flagged = source.filter(plan.source_filter()).withColumn("_flags", plan.flags())
+            if metered:
+                flagged = flagged.observe(METRICS_NAME, *plan.metrics(F.col("_flags")))
+            routed = flagged.select(F.explode(plan.entries(F.col("_flags"), True)).alias("_e"),
+                                    *RECORD_COLUMNS)
+            routed = routed.select("_e.rule_name", *RECORD_COLUMNS, "_e.output_topic")
+            started[topic] = append_to_folder(routed, folder_of(root, topic), f"rules-{topic}", once)
+    except Exception:
+        for q in started.values():
+            q.stop()
+        raise
+    return started
+
+
+def run_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[Rule], root: str,
+                     metered: bool = False) -> dict[str, int] | None:
+    """Process everything available with every rule, then stop.
+
+    Returns per-rule totals ``<rule>_in`` and ``<rule>_out`` summed over all
+    micro-batches when ``metered``.
+    """
+    totals = MetricTotals() if metered else None
+    if totals:
+        spark.streams.addListener(totals)
+    try:
+        queries = start_rule_streams(spark, source, rules, root, True, metered)
+        await_all(spark, list(queries.values()))
+        if totals:
+            totals.wait_for(list(queries.values()))
+            return totals.totals(METRICS_NAME)
+        return None
+    finally:
+        if totals:
+            spark.streams.removeListener(totals)
+
+
+def read_rule_folders(spark: SparkSession, root: str, topics: Sequence[str]) -> DataFrame:
+    """Union of the output folders of a streaming rule run."""
+    out = None
+    for t in topics:
+        part = spark.read.schema(ROUTED_SCHEMA).parquet(folder_of(root, t)).select(*ROUTED_COLUMNS)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], ROUTED_SCHEMA).select(*ROUTED_COLUMNS)
+    return out
+
+
+def route_stream(spark: SparkSession, source: DataFrame, rules: Sequence[Rule], root: str,
+                 once: bool = True) -> StreamingQuery:
+    """One query, one read of the shared input, all rules: each output topic is a
+    folder ``output_topic=<name>`` of one file sink."""
+    require_valid(spark, rules)
+    routed = RulePlan(rules).route(source).select(*ROUTED_COLUMNS)
+    return append_to_folder(routed, root, "fan-out", once, partition_by=["output_topic"])
+
+
+def windowed_rates_stream(source: DataFrame, rules: Sequence[Rule], every: str = "1 minute",
+                          seconds: int = 60, late_after: str = "10 minutes") -> DataFrame:
+    """In, out and filtered counts and rates per rule and window of record time.
+
+    The watermark lets a window close ``late_after`` past its end; records that
+    arrive later than that are discarded rather than reopening closed windows.
+    """
+    dec = RulePlan(rules).decisions(source.withWatermark("timestamp", late_after))
+    got = (dec.groupBy("rule_name", F.window("timestamp", every).alias("w"))
+           .agg(*count_columns(F.col("forwarded"))))
+    return got.select("rule_name", F.col("w.start").alias("window_start"), "in_count", "out_count",
+                      "filtered_count",
+                      *[(F.col(c) / F.lit(float(seconds))).alias(c.replace("_count", "_rate"))
+                        for c in ("in_count", "out_count", "filtered_count")])
