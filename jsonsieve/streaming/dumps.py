@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from ..plans.routing import rule_flag
 from ..plans.rules import Rule
 from ..functions.walk import with_parsed
+from .pipelines import append_to_folder
+from .runner import await_all
 
 DUMP_FOLDER_SCHEMA = "value string, file_name string"
 
 
 def read_dump_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Dump files under ``folder/file_name=<name>/`` as a stream, one row per file."""
-    return (spark.readStream.schema(DUMP_FOLDER_SCHEMA).option("wholetext", "true")
-            .option("basePath", folder).text(folder))
+    return (spark.readStream.schema(DUMP_FOLDER_SCHEMA).option("basePath", folder)
+            .text(folder, wholetext=True))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -48,3 +50,12 @@ def replay_lines(lines: DataFrame, rules_by_prefix: Mapping[str, Rule]) -> DataF
             out = F.when(cond, rule_flag(root, rule)) if out is None else out.when(cond, rule_flag(root, rule))
         return out.otherwise(F.lit(False))
     return lines.filter(with_parsed("line", decide)).select("file_name", "line_no", "line")
+
+
+def replay_dump_folder(spark: SparkSession, folder: str, out: str,
+                       rules_by_prefix: Mapping[str, Rule]) -> DataFrame:
+    """Replay the dump files in ``folder`` that were not replayed before into
+    ``out`` (checkpoint kept in ``out/_checkpoint``), then return all of ``out``."""
+    kept = replay_lines(file_lines(read_dump_folder_stream(spark, folder)), rules_by_prefix)
+    await_all(spark, [append_to_folder(kept, out, "dump-replay")])
+    return spark.read.schema("file_name string, line_no bigint, line string").parquet(out)

@@ -129,3 +129,14 @@ def windowed_rates_stream(source: DataFrame, rules: Sequence[Rule], every: str =
                       "filtered_count",
                       *[(F.col(c) / F.lit(float(seconds))).alias(c.replace("_count", "_rate"))
                         for c in ("in_count", "out_count", "filtered_count")])
+
+
+def run_rule_once(spark: SparkSession, source: DataFrame, rule: Rule, root: str) -> DataFrame:
+    """Process what is available for one rule, stop, and return its output folder.
+
+    Calling it again on the same ``root`` resumes from the checkpoint: only new
+    input is read and nothing already written is written again.
+    """
+    run_rule_streams(spark, source, [rule], root)
+    folder = folder_of(root, rule.output_topic)
+    return spark.read.schema(ROUTED_SCHEMA).parquet(folder).select(*RECORD_COLUMNS)
