@@ -161,3 +161,15 @@ def rule_change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     change = F.when(new_fwd & ~old_fwd, "gained").when(old_fwd & ~new_fwd, "lost")
     return (per.select(*COORDINATES, change.alias("change"), "field")
             .filter(F.col("change").isNotNull()))
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs that need no field walk.
+
+TOMBSTONES_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, "timestamp" FROM state_changes WHERE value IS NULL
+"""
+
+OVERSIZED_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, CAST(strlen(value) AS INTEGER) AS value_bytes
+FROM state_changes WHERE strlen(value) > 8192
+"""

@@ -188,3 +188,17 @@ def rule_chain_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "filter_rules")
+
+
+# Reference SQL (DuckDB): topics reachable from each rule, by breadth of chains.
+CHAIN_CLOSURE_SQL = """
+WITH RECURSIVE reach(rule_name, topic, depth) AS (
+    SELECT rule_name, output_topic, 1 FROM filter_rules
+    WHERE input_topic IS NOT NULL AND output_topic IS NOT NULL
+    UNION
+    SELECT reach.rule_name, r.output_topic, reach.depth + 1
+    FROM reach JOIN filter_rules r ON r.input_topic = reach.topic
+    WHERE r.output_topic IS NOT NULL AND reach.depth < 64)
+SELECT rule_name, topic AS reachable_topic, CAST(min(depth) AS INTEGER) AS depth
+FROM reach GROUP BY rule_name, topic
+"""

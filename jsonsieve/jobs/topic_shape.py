@@ -107,3 +107,91 @@ def compact_output_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "compacted")
     O.compacted(routed).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("key", "topic", "partition", "offset", "timestamp", "value")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+PARTITION_SKEW_SQL = """
+WITH per AS (SELECT topic, "partition", count(*) AS rows FROM state_changes GROUP BY topic, "partition")
+SELECT topic, "partition", rows, rows / sum(rows) OVER (PARTITION BY topic) AS share,
+       CAST(row_number() OVER (PARTITION BY topic ORDER BY rows DESC, "partition") AS INTEGER) AS rank
+FROM per
+"""
+
+PARTITION_INVENTORY_SQL = """
+SELECT topic, "partition", count(*) AS rows, count(DISTINCT "offset") AS records,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM state_changes GROUP BY topic, "partition"
+"""
+
+KEY_SKEW_SQL = """
+WITH per AS (SELECT topic, key, count(*) AS rows FROM state_changes GROUP BY topic, key),
+     tot AS (SELECT topic, count(*) AS total FROM state_changes GROUP BY topic)
+SELECT per.topic, key, rows, rows / total AS share
+FROM per JOIN tot ON per.topic = tot.topic WHERE rows / total >= 0.01
+"""
+
+REDELIVERED_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies FROM state_changes
+GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM state_changes),
+     w AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM r)
+SELECT topic, "partition", "offset", "timestamp", epoch_us(prev) - epoch_us("timestamp") AS lateness_us
+FROM w WHERE prev > "timestamp"
+"""
+
+HEADER_PROFILE_SQL = """
+WITH r AS (SELECT topic, headers FROM state_changes UNION ALL SELECT topic, headers FROM topic_frames),
+     e AS (SELECT topic, headers, unnest(headers) AS h, unnest(generate_series(1, len(headers))) AS pos
+           FROM r WHERE len(headers) > 0)
+SELECT topic, h.key AS header_key,
+       count(*) FILTER (WHERE list_position(list_transform(headers, lambda x: x.key), h.key) = pos) AS records,
+       count(*) AS entries, count(*) FILTER (WHERE h.value IS NULL) AS null_values
+FROM e GROUP BY topic, h.key
+"""
+
+_LATEST_COMMIT = """
+SELECT group_id, topic, "partition", committed_offset,
+       row_number() OVER (PARTITION BY group_id, topic, "partition"
+                          ORDER BY commit_time DESC, committed_offset DESC) AS rn
+FROM committed_offsets
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH c AS ({_LATEST_COMMIT}),
+     ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM
+              (SELECT topic, "partition", "offset" FROM state_changes
+               UNION ALL SELECT topic, "partition", "offset" FROM topic_frames)
+              GROUP BY topic, "partition")
+SELECT c.group_id, c.topic, c."partition", c.committed_offset AS committed, ends.log_end,
+       ends.log_end - c.committed_offset AS lag
+FROM c LEFT JOIN ends ON c.topic = ends.topic AND c."partition" = ends."partition" WHERE c.rn = 1
+"""
+
+COMMIT_REWINDS_SQL = """
+WITH d AS (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset FROM committed_offsets),
+     w AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                                ORDER BY commit_time, committed_offset) AS prev FROM d)
+SELECT group_id, topic, "partition", commit_time, committed_offset, prev AS previous_offset,
+       prev - committed_offset AS replayed
+FROM w WHERE committed_offset < prev
+"""
+
+RESUME_FROM_COMMITTED_SQL = f"""
+WITH c AS (SELECT * FROM ({_LATEST_COMMIT})
+           WHERE rn = 1 AND group_id = 'sieve-home' AND topic = 'home.states.raw'),
+     p AS (SELECT "partition", min("offset") AS earliest FROM state_changes
+           WHERE topic = 'home.states.raw' GROUP BY "partition")
+SELECT s.topic, s."partition", s."offset", s."timestamp", s.key, s.value, s.headers,
+       coalesce(c.committed_offset, p.earliest) AS resume_offset
+FROM state_changes s JOIN p ON s."partition" = p."partition"
+LEFT JOIN c ON s."partition" = c."partition"
+WHERE s.topic = 'home.states.raw' AND s."offset" >= coalesce(c.committed_offset, p.earliest)
+"""
