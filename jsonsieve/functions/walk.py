@@ -17,9 +17,9 @@ When the steps run out the field is ``''``. A null or unreadable payload also
 gives ``''``, so the field is never null.
 
 How it runs: the payload is parsed once per row with ``try_parse_json`` into a
-``VARIANT``; the parse is bound to a lambda variable (``transform`` over a
-one-element array) so that every step, every rule and every path evaluated in
-the same lambda share it. Since the path is known when the plan is built, the
+``VARIANT``; the parse, and every value looked up from it, is bound to a lambda
+variable (``transform`` over a one-element array, see :func:`let`) so that it
+is computed once however many branches, rules and paths use it. Since the path is known when the plan is built, the
 walk is unrolled into a decision tree of key lookups: each step either enters
 an object or keeps the cursor, so a path of ``n`` steps has at most ``2**n``
 branches. Lookups cast an object to a one-field struct, which matches the key
@@ -74,31 +74,48 @@ def child(x: Column, key: str) -> Column:
     return F.try_variant_get(x, "$", f"struct<{quoted}:variant>").getField(key)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a bound variable."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def leaf_text(x: Column) -> Column:
     """Text of a string or 32-bit integer variant; null for any other value."""
-    kind = F.schema_of_variant(x)
-    as_int = F.try_variant_get(x, "$", "int")
-    return (F.when(kind == "STRING", F.variant_get(x, "$", "string"))
-             .when((kind == "BIGINT") & as_int.isNotNull(), as_int.cast("string")))
+    return let(F.schema_of_variant(x), lambda kind: (
+        F.when(kind == "STRING", F.variant_get(x, "$", "string"))
+         .when(kind == "BIGINT", F.try_variant_get(x, "$", "int").cast("string"))))
+
 
+def _unrolled_field(cur: Column, steps: Sequence[str]) -> Column:
+    """Field or null for a short path; each looked-up value is bound once."""
+    if not steps:
+        return F.lit(None).cast("string")
+    rest = steps[1:]
+    if not rest:
+        return let(child(cur, steps[0]), leaf_text)
+    return let(child(cur, steps[0]), lambda x: F.when(is_object(x), _unrolled_field(x, rest))
+               .otherwise(F.coalesce(leaf_text(x), _unrolled_field(cur, rest))))
 
-def _unrolled(root: Column, steps: Sequence[str]) -> tuple[Column, Column]:
+
+def _unrolled(cur: Column, steps: Sequence[str]) -> tuple[Column, Column]:
     """(field or null, saw an unsupported value) for a short path."""
 
-    def rec(cur: Column, i: int) -> tuple[Column, Column]:
+    def rec(c: Column, i: int) -> Column:
         if i == len(steps):
-            return F.lit(None).cast("string"), F.lit(False)
-        x = child(cur, steps[i])
-        res_in, unsup_in = rec(x, i + 1)
-        res_stay, unsup_stay = rec(cur, i + 1)
-        leaf = leaf_text(x)
-        res = F.when(is_object(x), res_in).otherwise(F.coalesce(leaf, res_stay))
-        unsup = (F.when(is_object(x), unsup_in)
-                  .when(x.isNotNull() & leaf.isNull(), F.lit(True))
-                  .otherwise(unsup_stay))
-        return res, unsup
+            return F.struct(F.lit(None).cast("string").alias("res"), F.lit(False).alias("unsup"))
 
-    return rec(root, 0)
+        def node(x: Column) -> Column:
+            def not_object(leaf: Column) -> Column:
+                found = F.struct(leaf.alias("res"), F.lit(False).alias("unsup"))
+                stay = let(rec(c, i + 1), lambda st: F.struct(
+                    st["res"].alias("res"), (st["unsup"] | x.isNotNull()).alias("unsup")))
+                return F.when(leaf.isNotNull(), found).otherwise(stay)
+            return F.when(is_object(x), rec(x, i + 1)).otherwise(let(leaf_text(x), not_object))
+
+        return let(child(c, steps[i]), node)
+
+    out = rec(cur, 0)
+    return out["res"], out["unsup"]
 
 
 def _folded(root: Column, steps: Sequence[str]) -> tuple[Column, Column]:
@@ -130,7 +147,10 @@ def walk_variant(root: Column, path: str) -> tuple[Column, Column]:
 
 def field_of(root: Column, path: str) -> Column:
     """Field text of a parsed payload: never null, ``''`` when nothing is found."""
-    res, _ = walk_variant(root, path)
+    steps = split_path(path)
+    if len(steps) <= UNROLL_LIMIT:
+        return F.coalesce(_unrolled_field(root, steps), F.lit(""))
+    res, _ = _folded(root, steps)
     return F.coalesce(res, F.lit(""))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.rules import Rule, load_rules, require_valid
+from ..sources.spread import spread
 from ..sources.tables import read_records, read_table
 
 # The sensor topic most jobs work on, and the rules the service runs on it.
@@ -19,7 +20,8 @@ DEWPOINT_RULE = Rule.dropping("no_dewpoint_ids", HOME_TOPIC, "entity_id",
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_records(spark, tables_dir, "state_changes")
+    """Decoded sensor records, spread over all cores when the input is narrow."""
+    return spread(read_records(spark, tables_dir, "state_changes"))
 
 
 def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,7 +30,7 @@ def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_frames")
+    return spread(read_table(spark, tables_dir, "topic_frames"))
 
 
 def configured_rules(spark: SparkSession, tables_dir: str, validate: bool = True) -> list[Rule]:

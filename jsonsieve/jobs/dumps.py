@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.dumps import dump_audit, replay
 from ..plans.rules import Rule
 from ..session import run_dir
+from ..sources.spread import spread
 from ..sources.tables import read_table
 from .common import BATTERY_RULE, DEWPOINT_RULE
 
@@ -15,7 +16,7 @@ DUMP_RULES: dict[str, Rule] = {"battery_": BATTERY_RULE, "thermal_comfort_": DEW
 
 
 def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "dump_lines")
+    return spread(read_table(spark, tables_dir, "dump_lines"))
 
 
 def dump_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.regex import full_match
-from ..functions.walk import field_of, with_parsed
+from ..functions.walk import field_of, let, with_parsed
 from .rules import Rule, rule_chains
 
 # What a rule does with a record whose payload is null.
@@ -67,16 +67,31 @@ class RulePlan:
         return sorted({c[0].input_topic for c in self.chains if rule in c})
 
     def flags(self) -> Column:
-        """Struct with one boolean per rule (``r0``, ``r1``, …), one parse per row."""
+        """Struct with one boolean per rule (``r0``, ``r1``, …).
+
+        The payload is parsed once per row, each distinct path is walked once
+        (rules sharing a path share its field), and a rule is only evaluated on
+        rows of topics where one of its chains starts.
+        """
         topic, payload = F.col(self.topic), F.col(self.payload)
+        paths = sorted({r.field_path for r in self.rules})
+        slot = {p: f"p{j}" for j, p in enumerate(paths)}
+        path_guard = {p: sorted({t for r in self.rules if r.field_path == p for t in self._guard(r)})
+                      for p in paths}
 
-        def body(root: Column) -> Column:
-            fields = []
+        def with_fields(fields: Column) -> Column:
+            out = []
             for i, r in enumerate(self.rules):
-                guard = self._guard(r)
-                flag = null_policy(payload, rule_flag(root, r), self.on_null, r.name)
-                fields.append(F.when(topic.isin(guard), flag).otherwise(F.lit(False)).alias(f"r{i}"))
-            return F.struct(*fields)
+                matched = full_match(fields[slot[r.field_path]], r.filter_pattern)
+                flag = null_policy(payload, matched != F.lit(bool(r.drop)), self.on_null, r.name)
+                out.append(F.when(topic.isin(self._guard(r)), flag).otherwise(F.lit(False))
+                           .alias(f"r{i}"))
+            return F.struct(*out)
+
+        def body(root: Column) -> Column:
+            fields = F.struct(*[F.when(topic.isin(path_guard[p]), field_of(root, p)).alias(slot[p])
+                                for p in paths])
+            return let(fields, with_fields)
 
         return with_parsed(payload, body)
 

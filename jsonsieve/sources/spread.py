@@ -1,0 +1,19 @@
+"""Spreading a narrow input over all cores before per-row parsing.
+
+A file stored as one parquet row group is read by one task, which would leave
+the expensive JSON parse on a single core. When a scan yields fewer splits
+than the cluster has cores, the rows are dealt round-robin over the cores; a
+large input already arrives in many splits and is left as it is, so at scale
+this adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
