@@ -49,6 +49,19 @@ def full_match(text: Column, pattern: str) -> Column:
     return text.rlike(anchor(pattern))
 
 
+def check_patterns(spark: SparkSession, patterns: list[str]) -> list[tuple[bool, bool | None]]:
+    """:func:`check_pattern` for many patterns, in one constant query when all are valid."""
+    if not patterns:
+        return []
+    try:
+        row = spark.range(1).select(
+            *[F.lit("").rlike(p).alias(f"v{i}") for i, p in enumerate(patterns)],
+            *[F.lit("").rlike(anchor(p)).alias(f"e{i}") for i, p in enumerate(patterns)]).collect()[0]
+    except Exception:  # at least one pattern does not compile; find which
+        return [check_pattern(spark, p) for p in patterns]
+    return [(True, bool(row[f"e{i}"])) for i in range(len(patterns))]
+
+
 def check_pattern(spark: SparkSession, pattern: str) -> tuple[bool, bool | None]:
     """Compile ``pattern`` with the JVM's regex engine.
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.regex import check_pattern
+from ..functions.regex import check_patterns
 
 # The settings every rule must carry (an empty text is allowed, null is not).
 SETTINGS = ("input_topic", "output_topic", "field_path", "filter_pattern", "action_drop")
@@ -75,11 +75,11 @@ class Rule:
 
 def load_rules(rules_df: DataFrame) -> list[Rule]:
     """Collect a rules table (``rule_name`` plus the five settings) to the driver."""
-    n = rules_df.limit(MAX_RULES + 1).count()
-    if n > MAX_RULES:
-        raise RuleError(f"more than {MAX_RULES} rules; split the configuration")
     cols = ["rule_name", *SETTINGS]
-    return [Rule(*(r[c] for c in cols)) for r in rules_df.select(*cols).collect()]
+    rows = rules_df.select(*cols).limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise RuleError(f"more than {MAX_RULES} rules; split the configuration")
+    return [Rule(*(r[c] for c in cols)) for r in rows]
 
 
 def reachable_topics(rules: Iterable[Rule], start: str) -> dict[str, int]:
@@ -105,11 +105,14 @@ def reachable_topics(rules: Iterable[Rule], start: str) -> dict[str, int]:
 def rule_problems(spark: SparkSession, rules: Sequence[Rule]) -> dict[str, tuple[str | None, bool | None]]:
     """``rule_name -> (problem, matches_empty)`` for every rule; reads no data."""
     out: dict[str, tuple[str | None, bool | None]] = {}
+    complete = [r for r in rules if not r.missing]
+    checked = dict(zip([r.name for r in complete],
+                       check_patterns(spark, [r.filter_pattern for r in complete])))
     for r in rules:
         if r.missing:
             out[r.name] = (MISSING_SETTING, None)
             continue
-        valid, empty = check_pattern(spark, r.filter_pattern)
+        valid, empty = checked[r.name]
         if not valid:
             out[r.name] = (INVALID_PATTERN, None)
         elif r.input_topic in reachable_topics(rules, r.output_topic):
