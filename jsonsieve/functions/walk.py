@@ -97,8 +97,8 @@ def _unrolled_field(cur: Column, steps: Sequence[str]) -> Column:
                .otherwise(F.coalesce(leaf_text(x), _unrolled_field(cur, rest))))
 
 
-def _unrolled(cur: Column, steps: Sequence[str]) -> tuple[Column, Column]:
-    """(field or null, saw an unsupported value) for a short path."""
+def _unrolled(cur: Column, steps: Sequence[str]) -> Column:
+    """Struct ``<res: field or null, unsup: saw an unsupported value>`` for a short path."""
 
     def rec(c: Column, i: int) -> Column:
         if i == len(steps):
@@ -114,11 +114,10 @@ def _unrolled(cur: Column, steps: Sequence[str]) -> tuple[Column, Column]:
 
         return let(child(c, steps[i]), node)
 
-    out = rec(cur, 0)
-    return out["res"], out["unsup"]
+    return rec(cur, 0)
 
 
-def _folded(root: Column, steps: Sequence[str]) -> tuple[Column, Column]:
+def _folded(root: Column, steps: Sequence[str]) -> Column:
     """The same walk as :func:`_unrolled`, as one ``aggregate`` over the steps."""
     init = F.struct(root.alias("cur"), F.lit(None).cast("string").alias("res"),
                     F.lit(False).alias("unsup"))
@@ -134,11 +133,11 @@ def _folded(root: Column, steps: Sequence[str]) -> tuple[Column, Column]:
             (acc["unsup"] | (~done & ~obj & x.isNotNull() & leaf.isNull())).alias("unsup"))
 
     out = F.aggregate(F.array(*[F.lit(s) for s in steps]).cast("array<string>"), init, step)
-    return out["res"], out["unsup"]
+    return F.struct(out["res"].alias("res"), out["unsup"].alias("unsup"))
 
 
-def walk_variant(root: Column, path: str) -> tuple[Column, Column]:
-    """(field or null, unsupported flag) of a parsed payload at a dotted path."""
+def walk_variant(root: Column, path: str) -> Column:
+    """Struct ``<res, unsup>``: field or null, and whether an unsupported value was met."""
     steps = split_path(path)
     if len(steps) <= UNROLL_LIMIT:
         return _unrolled(root, steps)
@@ -150,17 +149,23 @@ def field_of(root: Column, path: str) -> Column:
     steps = split_path(path)
     if len(steps) <= UNROLL_LIMIT:
         return F.coalesce(_unrolled_field(root, steps), F.lit(""))
-    res, _ = _folded(root, steps)
-    return F.coalesce(res, F.lit(""))
+    return F.coalesce(_folded(root, steps)["res"], F.lit(""))
+
+
+def status_and_field(root: Column, path: str) -> Column:
+    """Struct ``<status, field>`` of a parsed, non-null payload, from one walk."""
+    def decide(w: Column) -> Column:
+        status = (F.when(~is_object(root), F.lit(MALFORMED))
+                   .when(w["res"].isNotNull(), F.lit(OK))
+                   .when(w["unsup"], F.lit(UNSUPPORTED))
+                   .otherwise(F.lit(MISSING)))
+        return F.struct(status.alias("status"), F.coalesce(w["res"], F.lit("")).alias("field"))
+    return let(walk_variant(root, path), decide)
 
 
 def status_of(root: Column, path: str) -> Column:
     """Status of a parsed payload at a path, for a payload that is not null."""
-    res, unsup = walk_variant(root, path)
-    return (F.when(~is_object(root), F.lit(MALFORMED))
-             .when(res.isNotNull(), F.lit(OK))
-             .when(unsup, F.lit(UNSUPPORTED))
-             .otherwise(F.lit(MISSING)))
+    return status_and_field(root, path)["status"]
 
 
 def strict_of(root: Column, path: str) -> Column:
@@ -193,8 +198,7 @@ def field_status(payload: Column | str, path: str) -> Column:
     another type and nothing was returned), else ``missing``.
     """
     payload = _col(payload)
-    inner = with_parsed(payload, lambda root: F.struct(
-        status_of(root, path).alias("status"), field_of(root, path).alias("field")))
+    inner = with_parsed(payload, lambda root: status_and_field(root, path))
     return F.when(payload.isNull(), F.struct(F.lit(NULL_PAYLOAD).alias("status"),
                                              F.lit("").alias("field"))).otherwise(inner)
 

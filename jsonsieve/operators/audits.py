@@ -1,5 +1,9 @@
 """Audits of payload quality: field status, walk differences, nulls and sizes.
 
+A struct built in one parse is always projected as one column before its
+fields are read: Spark does not share lambda expressions between references,
+so reading several fields straight from the expression would parse again.
+
 Audits "per record" count distinct (topic, partition, offset) coordinates:
 copies of a record are equal in every column, so derived columns are computed
 first (narrow) and only coordinates plus those small columns are de-duplicated.
@@ -20,8 +24,8 @@ from ..sources.tables import COORDINATES
 
 def status_rows(records: DataFrame, path: str, payload: str = "value") -> DataFrame:
     """``topic, partition, offset, status, field`` once per record."""
-    st = field_status(payload, path)
-    return (records.select(*COORDINATES, st["status"].alias("status"), st["field"].alias("field"))
+    st = records.select(*COORDINATES, field_status(payload, path).alias("_s"))
+    return (st.select(*COORDINATES, "_s.status", "_s.field")
             .dropDuplicates(list(COORDINATES)))
 
 
@@ -35,8 +39,8 @@ def status_counts(records: DataFrame, path: str, by: Sequence[str | F.Column] =
 def path_coverage(records: DataFrame, paths: Sequence[str], payload: str = "value") -> DataFrame:
     """Per topic and path, distinct records in each status, from one parse per row."""
     names = {f"p{i}": p for i, p in enumerate(paths)}
-    st = field_statuses(payload, names)
-    per_record = (records.select(*COORDINATES, *[st[n].alias(n) for n in names])
+    per_record = (records.select(*COORDINATES, field_statuses(payload, names).alias("_s"))
+                  .select(*COORDINATES, *[F.col("_s")[n].alias(n) for n in names])
                   .dropDuplicates(list(COORDINATES)))
     long = per_record.select("topic", F.inline(F.array(*[
         F.struct(F.lit(p).alias("path"), F.col(n).alias("status")) for n, p in names.items()])))
@@ -81,5 +85,5 @@ def field_profile(records: DataFrame, path: str, payload: str = "value") -> Data
 def fields(records: DataFrame, paths: Mapping[str, str], payload: str = "value",
            keep: Sequence[str] = COORDINATES) -> DataFrame:
     """``keep`` columns plus one lenient field per ``name -> path``, one parse per row."""
-    got = json_fields(payload, paths)
-    return records.select(*keep, *[got[n].alias(n) for n in paths])
+    got = records.select(*keep, json_fields(payload, paths).alias("_f"))
+    return got.select(*keep, *[F.col("_f")[n].alias(n) for n in paths])

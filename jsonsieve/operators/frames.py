@@ -48,5 +48,6 @@ def passthrough(frames: DataFrame, rule: Rule) -> DataFrame:
 
 def frame_fields(frames: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Coordinates plus lenient fields of the repaired payload text."""
-    got = json_fields(utf8_text(F.col("value")), paths)
-    return frames.select("topic", "partition", "offset", *[got[n].alias(n) for n in paths])
+    keep = ("topic", "partition", "offset")
+    got = frames.select(*keep, json_fields(utf8_text(F.col("value")), paths).alias("_f"))
+    return got.select(*keep, *[F.col("_f")[n].alias(n) for n in paths])
