@@ -51,3 +51,9 @@ def rules_named(rules: list[Rule], *names: str) -> list[Rule]:
     if missing:
         raise KeyError(f"rules not configured: {', '.join(missing)}")
     return [by_name[n] for n in names]
+
+
+def valid_subset(spark: SparkSession, rules: list[Rule]) -> list[Rule]:
+    """The rules a job runs, checked before any data is read."""
+    require_valid(spark, rules)
+    return rules

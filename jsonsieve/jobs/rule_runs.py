@@ -14,7 +14,8 @@ from ..plans.rules import Rule, rule_problems, reachable_topics, upstream_rules
 from ..session import run_dir
 from ..sources.sinks import read_output_topics, write_by_output_topic
 from ..sources.tables import RECORD_COLUMNS, read_table
-from .common import configured_rules, records, rules_named, rules_reading, HOME_TOPIC
+from .common import (HOME_TOPIC, configured_rules, records, rules_named, rules_reading,
+                     valid_subset)
 
 
 def routed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,17 +57,19 @@ def fan_out_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fan_in_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Survivors of the two rules writing ``home.clean``, duplicates kept."""
-    rules = rules_named(configured_rules(spark, tables_dir), "no_dewpoint", "garage_power")
+    rules = valid_subset(spark, rules_named(configured_rules(spark, tables_dir, validate=False),
+                                            "no_dewpoint", "garage_power"))
     return RulePlan(rules).route(records(spark, tables_dir)).drop("output_topic")
 
 
 def chained_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``clean_celsius`` over what reaches ``home.clean``; the middle topic is
     written too, as an output of its own rules."""
-    rules = configured_rules(spark, tables_dir)
+    rules = configured_rules(spark, tables_dir, validate=False)
     (last,) = rules_named(rules, "clean_celsius")
+    chain = valid_subset(spark, upstream_rules(rules, last))
     root = run_dir(spark, "chain")
-    write_by_output_topic(RulePlan(upstream_rules(rules, last)).route(records(spark, tables_dir)), root)
+    write_by_output_topic(RulePlan(chain).route(records(spark, tables_dir)), root)
     return (read_output_topics(spark, root).filter(F.col("rule_name") == last.name)
             .select(*RECORD_COLUMNS))
 

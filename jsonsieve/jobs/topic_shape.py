@@ -16,7 +16,7 @@ from ..session import run_dir
 from ..sources.sinks import merge_new_records, read_merged, read_output_topics, write_by_output_topic
 from ..sources.tables import RECORD_COLUMNS, read_table
 from .common import (DEWPOINT_RULE, HOME_TOPIC, configured_rules, frames, records, rules_named,
-                     rules_reading, topic)
+                     rules_reading, topic, valid_subset)
 
 # The application whose commits a restart resumes from.
 HOME_GROUP = "sieve-home"
@@ -102,7 +102,8 @@ def idempotent_sink_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_output_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compacted ``home.clean``: latest record per key, deletions applied, written
     as a table that each run replaces."""
-    rules = rules_named(configured_rules(spark, tables_dir), "no_dewpoint", "garage_power")
+    rules = valid_subset(spark, rules_named(configured_rules(spark, tables_dir, validate=False),
+                                            "no_dewpoint", "garage_power"))
     routed = RulePlan(rules).route(records(spark, tables_dir)).select(*RECORD_COLUMNS)
     path = run_dir(spark, "compacted")
     O.compacted(routed).write.mode("overwrite").parquet(path)
