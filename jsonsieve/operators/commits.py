@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import small_side
+
 PARTITION_KEYS = ("group_id", "topic", "partition")
 
 
@@ -26,12 +28,12 @@ def log_ends(*topics: DataFrame) -> DataFrame:
 
 def consumer_lag(commits: DataFrame, *topics: DataFrame) -> DataFrame:
     """Committed position, log end and lag per group and partition with a commit."""
-    return (latest_commits(commits).join(log_ends(*topics), ["topic", "partition"], "left")
+    return (latest_commits(commits).join(small_side(log_ends(*topics)), ["topic", "partition"], "left")
             .select(*PARTITION_KEYS, "committed", "log_end",
                     (F.col("log_end") - F.col("committed")).alias("lag")))
 
 
-def commit_rewinds(commits: DataFrame, bucket: str = "day") -> DataFrame:
+def commit_rewinds(commits: DataFrame, bucket: str = "hour") -> DataFrame:
     """Commits whose offset is smaller than that of the commit just before them.
 
     Distinct commits are ordered by time, then offset, per group and partition.
@@ -69,7 +71,7 @@ def resume_points(commits: DataFrame, records: DataFrame, group_id: str, topic:
 
 def remaining_records(commits: DataFrame, records: DataFrame, group_id: str, topic: str) -> DataFrame:
     """Records of ``topic`` at or after the group's resume point, with ``resume_offset``."""
-    points = resume_points(commits, records, group_id, topic)
+    points = small_side(resume_points(commits, records, group_id, topic))
     return (records.filter(F.col("topic") == topic)
             .join(points, ["topic", "partition"])
             .filter(F.col("offset") >= F.col("resume_offset"))

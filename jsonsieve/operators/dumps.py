@@ -17,6 +17,7 @@ from ..functions.text import BOM
 from ..functions.walk import is_object, parse_payload, with_parsed
 from ..plans.routing import rule_flag
 from ..plans.rules import Rule
+from .joins import small_side
 
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
@@ -57,8 +58,8 @@ def replay(lines: DataFrame, rules_by_prefix: Mapping[str, Rule]) -> DataFrame:
 
     forwarded = lines.filter(with_parsed("line", decide)).select(*LINE_COLUMNS)
     empty = F.length("line") == 0
-    last_text = (lines.filter(~empty).groupBy("file_name")
-                 .agg(F.max("line_no").alias("_last_text")))
+    last_text = small_side(lines.filter(~empty).groupBy("file_name")
+                           .agg(F.max("line_no").alias("_last_text")))
     inner_empty = (forwarded.filter(empty).join(last_text, "file_name")
                    .filter(F.col("line_no") < F.col("_last_text")).select(*LINE_COLUMNS))
     return forwarded.filter(~empty).unionByName(inner_empty)

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .joins import small_side
+
 # Theta sketch size: 2**14 entries, exact below that, about 0.8% error above.
 THETA_LG_ENTRIES = 14
 
@@ -34,7 +36,7 @@ def heavy_hitters(df: DataFrame, by: Sequence[str], item: Column, name: str,
     """
     cut = (report_share + ignore_share) / 2
     counts = df.groupBy(*by, item.alias(name)).agg(F.count(F.lit(1)).alias("approx_rows"))
-    totals = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_total"))
+    totals = small_side(df.groupBy(*by).agg(F.count(F.lit(1)).alias("_total")))
     return (counts.join(totals, list(by))
             .filter(F.col("approx_rows") >= F.col("_total") * F.lit(cut))
             .select(*by, name, "approx_rows"))

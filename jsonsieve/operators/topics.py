@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import COORDINATES
+from .joins import small_side
 
 # Offsets per block when an ordered scan of a partition is split up.
 OFFSET_BLOCK = 1 << 16
@@ -43,7 +44,7 @@ def partition_inventory(records: DataFrame) -> DataFrame:
 def key_skew(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys (null keys as one) holding at least ``min_share`` of their topic's rows."""
     per = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("rows"))
-    totals = records.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    totals = small_side(records.groupBy("topic").agg(F.count(F.lit(1)).alias("_total")))
     return (per.join(totals, "topic")
             .withColumn("share", F.col("rows") / F.col("_total"))
             .filter(F.col("share") >= F.lit(min_share))
