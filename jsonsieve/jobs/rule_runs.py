@@ -95,6 +95,37 @@ def filter_rates_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.windowed_rates(dec, "timestamp", "1 minute", 60)
 
 
+def _rule_status(rules: list[Rule]) -> F.Column:
+    """Status of each row's field at the path of its ``rule_name``, from one parse."""
+    def status(root):
+        out = None
+        for r in rules:
+            cond = F.col("rule_name") == r.name
+            st = status_of(root, r.field_path)
+            out = F.when(cond, st) if out is None else out.when(cond, st)
+        return out
+    return F.when(F.col("value").isNull(), F.lit(NULL_PAYLOAD)).otherwise(with_parsed("value", status))
+
+
+def rule_status_fate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule and field status of the rule's path: rows read, forwarded and
+    removed. Shows where unreadable or missing fields decide a record's fate."""
+    rules, dec = decisions(spark, tables_dir)
+    per = dec.select("rule_name", "forwarded", _rule_status(rules).alias("status"))
+    return C.counts_by(per, ["status"]).select("rule_name", "status", *C.COUNT_COLUMNS)
+
+
+def output_topic_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per output topic of a run of all rules: rows, null payloads, and the UTF-8
+    bytes of the payloads written (total and largest), to size the sinks."""
+    size = F.octet_length("value")
+    return routed_rows(spark, tables_dir).groupBy("output_topic").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("null_payloads"),
+        F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("payload_bytes"),
+        F.max(size).cast("int").alias("max_payload_bytes"))
+
+
 def drop_rule_leak_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop rule and field status, the records it forwards; anything but
     ``ok`` leaked through only because its field could not be read."""
@@ -102,16 +133,7 @@ def drop_rule_leak_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     dropping = [r for r in rules if r.drop]
     routed = RulePlan(rules).route(records(spark, tables_dir))
     routed = routed.filter(F.col("rule_name").isin([r.name for r in dropping]))
-
-    def status(root):
-        out = None
-        for r in dropping:
-            cond = F.col("rule_name") == r.name
-            out = F.when(cond, status_of(root, r.field_path)) if out is None \
-                else out.when(cond, status_of(root, r.field_path))
-        return out
-
-    st = F.when(F.col("value").isNull(), F.lit(NULL_PAYLOAD)).otherwise(with_parsed("value", status))
+    st = _rule_status(dropping)
     return routed.groupBy("rule_name", st.alias("status")).agg(F.count(F.lit(1)).alias("forwarded"))
 
 

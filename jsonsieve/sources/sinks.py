@@ -43,13 +43,10 @@ def merge_new_records(spark: SparkSession, records: DataFrame, table: str,
     those columns lets Spark prune the table's folders to the ones touched.
     Returns the number of rows inserted.
     """
-    fresh = records.dropDuplicates(list(keys))
-    try:
-        existing = spark.read.parquet(table).select(*keys)
-    except Exception:  # the table does not exist yet
-        existing = None
-    if existing is not None:
-        fresh = fresh.join(existing, list(keys), "left_anti")
+    # Create the table, empty, unless it exists; an existing table is left as it is.
+    records.limit(0).write.mode("ignore").partitionBy("topic", "partition").parquet(table)
+    existing = spark.read.schema(records.schema).parquet(table).select(*keys)
+    fresh = records.dropDuplicates(list(keys)).join(existing, list(keys), "left_anti")
     fresh = fresh.checkpoint() if spark.sparkContext.getCheckpointDir() else fresh
     added = fresh.count()
     if added:
