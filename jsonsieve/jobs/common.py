@@ -30,6 +30,7 @@ def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Binary catalogue frames, spread over all cores when the input is narrow."""
     return spread(read_table(spark, tables_dir, "topic_frames"))
 
 
@@ -42,10 +43,12 @@ def configured_rules(spark: SparkSession, tables_dir: str, validate: bool = True
 
 
 def rules_reading(rules: list[Rule], topic_name: str) -> list[Rule]:
+    """The rules whose input is ``topic_name``."""
     return [r for r in rules if r.input_topic == topic_name]
 
 
 def rules_named(rules: list[Rule], *names: str) -> list[Rule]:
+    """The rules with the given names, in that order; a missing name is an error."""
     by_name = {r.name: r for r in rules}
     missing = [n for n in names if n not in by_name]
     if missing:

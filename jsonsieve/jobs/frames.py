@@ -19,14 +19,20 @@ CATALOG_PATHS = {"item_id": "id", "image_width": "image.width",
 
 
 def read_topic_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue frames with key and payload decoded as text (bad bytes become
+    U+FFFD), coordinates, time and headers as stored."""
     return decode_frames(frames(spark, tables_dir))
 
 
 def frame_decode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: frames, null keys and values, invalid UTF-8,
+    byte-order marks and headers."""
     return FR.frame_audit(frames(spark, tables_dir))
 
 
 def invalid_utf8_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and values that are not valid UTF-8, with their repaired text and the
+    number of bytes replaced."""
     return FR.invalid_utf8(frames(spark, tables_dir))
 
 
@@ -38,6 +44,7 @@ def passthrough_binary_frames(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def catalog_field_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item id, image width, thumbnail height and URL of every catalogue frame."""
     got = FR.frame_fields(frames(spark, tables_dir), CATALOG_PATHS)
     return got.select("topic", "partition", "offset", "item_id", "image_width",
                       "thumbnail_height", "thumbnail_url")

@@ -111,41 +111,52 @@ _REPORT = ("outcome string, rows_written bigint, error string, null_partition in
 
 
 def payload_status_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and field of each record's friendly name: read, missing,
+    unsupported, unreadable or null."""
     return A.status_rows(records(spark, tables_dir), "attributes.friendly_name")
 
 
 def payload_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per topic and status of ``entity_id``, to audit a feed before filtering."""
     return A.status_counts(records(spark, tables_dir), "entity_id")
 
 
 def status_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per topic, hour of record time and status of ``entity_id``."""
     got = A.status_counts(records(spark, tables_dir), "entity_id",
                           by=["topic", F.date_trunc("hour", "timestamp").alias("hour")])
     return got.select("topic", "hour", "status", "rows")
 
 
 def path_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and candidate path, distinct records in each field status."""
     return A.path_coverage(records(spark, tables_dir), COVERAGE_PATHS).select(
         "topic", "path", "ok", "missing", "unsupported", "malformed", "null_payload")
 
 
 def lenient_vs_strict_walk_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and path, distinct records and those where the lenient walk and
+    an exact-path reading give different text."""
     return A.walk_differences(records(spark, tables_dir), DIFF_PATHS)
 
 
 def tombstone_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with a null payload (deletions), once each."""
     return A.tombstones(records(spark, tables_dir))
 
 
 def oversized_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose payload exceeds 8192 UTF-8 bytes, once each."""
     return A.oversized(records(spark, tables_dir), 8192)
 
 
 def field_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per topic and walked ``attributes.device_class`` value, to help write rules."""
     return A.field_profile(records(spark, tables_dir), "attributes.device_class")
 
 
 def distinct_entities_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct entity ids (from payloads) and keys per topic."""
     return distinct_entities(records(spark, tables_dir), json_field("value", "entity_id"))
 
 

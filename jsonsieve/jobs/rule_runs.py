@@ -24,6 +24,7 @@ def routed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decisions(spark: SparkSession, tables_dir: str) -> tuple[list[Rule], DataFrame]:
+    """The configured rules and one row per record and rule that reads it."""
     rules = configured_rules(spark, tables_dir)
     return rules, RulePlan(rules).decisions(records(spark, tables_dir))
 
@@ -75,22 +76,26 @@ def chained_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_counts_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In, out and filtered per rule, per output topic and overall."""
     rules, dec = decisions(spark, tables_dir)
     return C.counts_rollup(spark, C.counts_per_rule(spark, dec, rules), rules)
 
 
 def per_partition_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In, out and filtered per rule and source partition."""
     _, dec = decisions(spark, tables_dir)
     return C.counts_by(dec, ["topic", "partition"]).select(
         "rule_name", "topic", "partition", *C.COUNT_COLUMNS)
 
 
 def per_key_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In, out and filtered per rule and record key (null keys together)."""
     _, dec = decisions(spark, tables_dir)
     return C.counts_by(dec, ["key"]).select("rule_name", "key", *C.COUNT_COLUMNS)
 
 
 def filter_rates_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In, out and filtered per rule and minute of record time, with rates per second."""
     _, dec = decisions(spark, tables_dir)
     return C.windowed_rates(dec, "timestamp", "1 minute", 60)
 
@@ -170,15 +175,18 @@ def rule_overlap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_output_records_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source records written more than once into one output topic by a run of all rules."""
     return O.duplicate_outputs(routed_rows(spark, tables_dir))
 
 
 def sink_topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct source records and contributing rules per output topic."""
     rules = configured_rules(spark, tables_dir)
     return O.sink_summary(spark, RulePlan(rules).route(records(spark, tables_dir)), rules)
 
 
 def top_entities_forwarded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keys with most forwarded records in each output topic."""
     return O.top_keys(routed_rows(spark, tables_dir), 10)
 
 
@@ -212,6 +220,7 @@ def rule_chain_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The configured rules as a DataFrame."""
     return read_table(spark, tables_dir, "filter_rules")
 
 

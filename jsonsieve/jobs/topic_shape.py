@@ -23,18 +23,22 @@ HOME_GROUP = "sieve-home"
 
 
 def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per partition, share of the topic and rank, to plan parallelism."""
     return T.partition_skew(records(spark, tables_dir))
 
 
 def topic_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct records, offset and time range, null keys and values per partition."""
     return T.partition_inventory(records(spark, tables_dir))
 
 
 def key_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys holding at least 1% of their topic's rows."""
     return T.key_skew(records(spark, tables_dir), 0.01)
 
 
 def redelivered_duplicates_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates delivered more than once, with the number of copies."""
     return T.redelivered(records(spark, tables_dir))
 
 
@@ -49,29 +53,35 @@ def dedupe_redelivered_filter(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records older than an earlier record of their partition, with how late they are."""
     return T.late_records(records(spark, tables_dir))
 
 
 def header_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and header key: rows holding it, entries and null values."""
     both = records(spark, tables_dir).select("topic", "headers").unionByName(
         frames(spark, tables_dir).select("topic", "headers"))
     return T.header_profile(both)
 
 
 def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer-group commit log."""
     return read_table(spark, tables_dir, "committed_offsets")
 
 
 def consumer_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed position, log end and lag per group and partition."""
     return K.consumer_lag(commits(spark, tables_dir), records(spark, tables_dir),
                           frames(spark, tables_dir))
 
 
 def commit_rewind_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits that moved a group's position backwards, and how much they replay."""
     return K.commit_rewinds(commits(spark, tables_dir))
 
 
 def resume_from_committed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the home application still has to process after a restart."""
     return K.remaining_records(commits(spark, tables_dir), records(spark, tables_dir),
                                HOME_GROUP, HOME_TOPIC)
 

@@ -30,6 +30,7 @@ def rule_flag(root: Column, rule: Rule) -> Column:
 
 
 def null_policy(payload: Column, flag: Column, on_null: str, name: str) -> Column:
+    """Apply an ``on_null`` choice to a forwarding flag."""
     if on_null == "unreadable":
         return flag
     if on_null == "forward":

@@ -21,6 +21,7 @@ LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a table stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -27,10 +27,12 @@ METRICS_NAME = "rule_counts"
 
 
 def checkpoint_of(folder: str) -> str:
+    """Checkpoint folder kept inside an output folder."""
     return folder.rstrip("/") + "/_checkpoint"
 
 
 def folder_of(root: str, topic: str) -> str:
+    """Output folder of one topic under a run's root."""
     return f"{root.rstrip('/')}/{topic}"
 
 
