@@ -10,6 +10,7 @@ nor repeat rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,8 @@ def folder_of(root: str, topic: str) -> str:
 def append_to_folder(df: DataFrame, folder: str, name: str, once: bool = True,
                      partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Start appending a stream to a parquet folder, checkpoint kept with it."""
-    w = (df.writeStream.format("parquet").outputMode("append").queryName(name)
+    w = (df.writeStream.format("parquet").outputMode("append")
+         .queryName(f"{name}-{uuid.uuid4().hex[:8]}")
          .option("path", folder).option("checkpointLocation", checkpoint_of(folder)))
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -10,15 +10,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
-def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query has stopped; if one fails, stop the rest and raise."""
+def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query has stopped; if one fails, stop the rest and raise.
+
+    Only the given queries are watched, so other queries of the session do not
+    interfere.
+    """
     pending = list(queries)
     while pending:
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
-        failed = [q for q in pending if not q.isActive and q.exception() is not None]
+        for q in pending:
+            if q.isActive:
+                q.awaitTermination(poll_seconds)
+        failed = [q for q in queries if not q.isActive and q.exception() is not None]
         if failed:
-            for q in pending:
+            for q in queries:
                 if q.isActive:
                     q.stop()
             raise RuntimeError(f"query {failed[0].name} failed: {failed[0].exception()}")
