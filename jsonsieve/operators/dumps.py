@@ -41,13 +41,8 @@ def dump_audit(lines: DataFrame) -> DataFrame:
         F.max("line_no").alias("last_line_no"))
 
 
-def replay(lines: DataFrame, rules_by_prefix: Mapping[str, Rule]) -> DataFrame:
-    """Lines that the rule of their file (chosen by file-name prefix) forwards.
-
-    Non-empty lines are decided in one narrow pass. Only forwarded empty lines
-    need to know whether a non-empty line follows them, which a small per-file
-    aggregate answers.
-    """
+def forwarded_lines(lines: DataFrame, rules_by_prefix: Mapping[str, Rule]) -> DataFrame:
+    """Lines the rule of their file (chosen by file-name prefix) forwards, one parse each."""
     def decide(root: F.Column) -> F.Column:
         out = None
         for prefix, rule in rules_by_prefix.items():
@@ -56,10 +51,32 @@ def replay(lines: DataFrame, rules_by_prefix: Mapping[str, Rule]) -> DataFrame:
                    else out.when(cond, rule_flag(root, rule)))
         return out.otherwise(F.lit(False)) if out is not None else F.lit(False)
 
-    forwarded = lines.filter(with_parsed("line", decide)).select(*LINE_COLUMNS)
+    return lines.filter(with_parsed("line", decide)).select(*LINE_COLUMNS)
+
+
+def replay(lines: DataFrame, rules_by_prefix: Mapping[str, Rule]) -> DataFrame:
+    """Lines that the rule of their file (chosen by file-name prefix) forwards.
+
+    Non-empty lines are decided in one narrow pass. Only forwarded empty lines
+    need to know whether a non-empty line follows them, which a small per-file
+    aggregate answers.
+    """
+    forwarded = forwarded_lines(lines, rules_by_prefix)
     empty = F.length("line") == 0
     last_text = small_side(lines.filter(~empty).groupBy("file_name")
                            .agg(F.max("line_no").alias("_last_text")))
     inner_empty = (forwarded.filter(empty).join(last_text, "file_name")
                    .filter(F.col("line_no") < F.col("_last_text")).select(*LINE_COLUMNS))
     return forwarded.filter(~empty).unionByName(inner_empty)
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` from whole files; a line keeps its carriage return."""
+    lines = F.split(F.col("value"), "\n")
+    nonempty = F.transform(lines, lambda x: F.length(x) > 0)
+    last = F.size(lines) + 1 - F.coalesce(
+        F.nullif(F.array_position(F.reverse(nonempty), F.lit(True)), F.lit(0)),
+        F.size(lines) + 1)
+    return (files.select("file_name", last.alias("_last"), F.posexplode(lines).alias("_pos", "line"))
+            .select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "_last")
+            .filter(F.col("line_no") <= F.col("_last")).drop("_last"))

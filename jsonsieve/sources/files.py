@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..streaming.dumps import file_lines
+from ..operators.dumps import file_lines
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:

@@ -12,11 +12,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..plans.routing import rule_flag
+from ..operators.dumps import file_lines, forwarded_lines
 from ..plans.rules import Rule
-from ..functions.walk import with_parsed
 from .pipelines import append_to_folder
 from .runner import await_all
 
@@ -29,33 +27,10 @@ def read_dump_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
             .text(folder, wholetext=True))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``file_name, line_no, line`` from whole files; a line keeps its carriage return."""
-    lines = F.split(F.col("value"), "\n")
-    nonempty = F.transform(lines, lambda x: F.length(x) > 0)
-    last = F.size(lines) + 1 - F.coalesce(
-        F.nullif(F.array_position(F.reverse(nonempty), F.lit(True)), F.lit(0)),
-        F.size(lines) + 1)
-    return (files.select("file_name", last.alias("_last"), F.posexplode(lines).alias("_pos", "line"))
-            .select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "_last")
-            .filter(F.col("line_no") <= F.col("_last")).drop("_last"))
-
-
-def replay_lines(lines: DataFrame, rules_by_prefix: Mapping[str, Rule]) -> DataFrame:
-    """Lines the rule of their file (by file-name prefix) forwards; records only."""
-    def decide(root):
-        out = None
-        for prefix, rule in rules_by_prefix.items():
-            cond = F.col("file_name").startswith(prefix)
-            out = F.when(cond, rule_flag(root, rule)) if out is None else out.when(cond, rule_flag(root, rule))
-        return out.otherwise(F.lit(False))
-    return lines.filter(with_parsed("line", decide)).select("file_name", "line_no", "line")
-
-
 def replay_dump_folder(spark: SparkSession, folder: str, out: str,
                        rules_by_prefix: Mapping[str, Rule]) -> DataFrame:
     """Replay the dump files in ``folder`` that were not replayed before into
     ``out`` (checkpoint kept in ``out/_checkpoint``), then return all of ``out``."""
-    kept = replay_lines(file_lines(read_dump_folder_stream(spark, folder)), rules_by_prefix)
+    kept = forwarded_lines(file_lines(read_dump_folder_stream(spark, folder)), rules_by_prefix)
     await_all(spark, [append_to_folder(kept, out, "dump-replay")])
     return spark.read.schema("file_name string, line_no bigint, line string").parquet(out)

@@ -2,12 +2,12 @@
 
 import json
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jsonsieve.functions import field_status, json_field, split_path, strict_field
+from tests import model as reference_model
 
 # (payload, path, field)
 CASES = [
@@ -136,3 +136,19 @@ def test_walk_matches_model(spark, objects, path):
     got = {r.i: r.f for r in df.select("i", json_field("value", path).alias("f")).collect()}
     for i, p in enumerate(payloads):
         assert got[i] == model(p, path), (p, path)
+
+
+LONG_KEYS = st.sampled_from(["a", "b"])
+DEEP = st.recursive(LEAVES, lambda kids: st.dictionaries(LONG_KEYS, kids, max_size=2), max_leaves=12)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.dictionaries(LONG_KEYS, DEEP, max_size=2), min_size=20, max_size=30),
+       st.lists(LONG_KEYS, min_size=1, max_size=9).map(".".join))
+def test_status_matches_model_short_and_long_paths(spark, objects, path):
+    payloads = [json.dumps(o) for o in objects] + [None, "[1]", '{"a":1,"a":2}']
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, value string")
+    got = {r.i: (r.s.status, r.s.field)
+           for r in df.select("i", field_status("value", path).alias("s")).collect()}
+    for i, p in enumerate(payloads):
+        assert got[i] == reference_model.walk(p, path), (p, path)
