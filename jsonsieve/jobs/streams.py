@@ -16,7 +16,8 @@ from ..operators.frames import passthrough
 from ..plans.rules import require_valid, upstream_rules
 from ..session import run_dir
 from ..sources.sinks import ROUTED_COLUMNS, ROUTED_SCHEMA
-from ..sources.tables import FRAME_SCHEMA, RECORD_COLUMNS, read_folder_stream, read_records_stream
+from ..sources.tables import (FRAME_SCHEMA, RECORD_COLUMNS, read_folder_stream, read_records_stream,
+                               read_table_stream)
 from ..streaming.pipelines import (append_to_folder, checkpoint_of, folder_of, read_rule_folders,
                                    route_stream, run_rule_streams, windowed_rates_stream)
 from ..streaming.runner import await_all
@@ -58,8 +59,7 @@ def stream_binary_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame
     """Catalogue frames filtered as a stream; the sink holds the original key,
     value and header bytes, with the record time and its source coordinates
     kept apart in ``source`` (no routing columns reach the sink)."""
-    frames = (spark.readStream.schema(FRAME_SCHEMA).option("pathGlobFilter", "topic_frames.parquet")
-              .parquet(tables_dir))
+    frames = read_table_stream(spark, tables_dir, "topic_frames", FRAME_SCHEMA)
     kept = passthrough(frames, WIDTH_RULE).select(
         "key", "value", "headers", "timestamp",
         F.struct("topic", "partition", "offset").alias("source"))

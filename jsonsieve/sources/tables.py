@@ -35,13 +35,28 @@ def read_records(spark: SparkSession, folder: str, name: str = "state_changes")
     return read_table(spark, folder, name).select(*RECORD_COLUMNS)
 
 
-def read_records_stream(spark: SparkSession, folder: str, name: str = "state_changes",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same records as a file stream that starts from the earliest file."""
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
+def read_table_stream(spark: SparkSession, folder: str, name: str, schema: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a file stream that starts from the earliest file.
+
+    The table may be one file ``<folder>/<name>.parquet`` (streamed from its
+    folder with a file-name filter) or a folder of that name holding part files.
+    """
+    path = table_path(folder, name)
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if single:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
+
+
+def read_records_stream(spark: SparkSession, folder: str, name: str = "state_changes",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Decoded topic records as a file stream that starts from the earliest file."""
+    return read_table_stream(spark, folder, name, RECORD_SCHEMA, max_files_per_trigger)
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: str,
