@@ -14,8 +14,8 @@ from ..plans.rules import Rule, rule_problems, reachable_topics, upstream_rules
 from ..session import run_dir
 from ..sources.sinks import read_output_topics, write_by_output_topic
 from ..sources.tables import RECORD_COLUMNS, read_table
-from .common import (HOME_TOPIC, configured_rules, records, rules_named, rules_reading,
-                     valid_subset)
+from .common import (GARAGE_TOPIC, HOME_TOPIC, configured_rules, records, rules_named,
+                     rules_reading, valid_subset)
 
 
 def routed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +142,22 @@ def drop_rule_leak_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed.groupBy("rule_name", st.alias("status")).agg(F.count(F.lit(1)).alias("forwarded"))
 
 
+# Candidate rules tried on the garage topic before one is configured.
+DRY_RUN_CANDIDATES = [
+    Rule("c1", GARAGE_TOPIC, "dry.c1", "entity_id", "sensor\\..*_power", "false"),
+    Rule("c2", GARAGE_TOPIC, "dry.c2", "attributes.device_class", "energy|power", "true"),
+    Rule("c3", GARAGE_TOPIC, "dry.c3", "state", "unavailable|unknown", "true"),
+]
+
+
+def rule_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records of the garage topic each candidate rule would read,
+    forward and remove, all candidates evaluated in one read and one parse."""
+    rules = valid_subset(spark, DRY_RUN_CANDIDATES)
+    dec = RulePlan(rules).decisions(records(spark, tables_dir))
+    return C.counts_per_rule(spark, dec, rules).withColumnRenamed("rule_name", "candidate")
+
+
 def rule_overlap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair of rules on one input topic: distinct records forwarded by
     both, by one only, or by neither, from one parse per record."""
