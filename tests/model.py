@@ -123,3 +123,11 @@ def run_rules(rows, rules):
     for r in rules:
         feed(r, [row for row in rows if row["topic"] == r["input_topic"]])
     return out
+
+
+SETTINGS = ("input_topic", "output_topic", "field_path", "filter_pattern", "action_drop")
+
+
+def incomplete(rules):
+    """Names of rules with a missing setting."""
+    return [r["rule_name"] for r in rules if any(r[s] is None for s in SETTINGS)]

@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from jsonsieve.jobs import payloads, rule_runs, streams, topic_shape
+from jsonsieve.plans import RuleError
 from tests import model
 
 SF = "sf0.01"
 
 
-@pytest.fixture(scope="module")
-def tables_dir(data_dir):
-    return os.path.join(data_dir, SF)
+@pytest.fixture(scope="module", params=[SF, "odd"])
+def tables_dir(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +96,8 @@ def test_keep_and_drop_split_the_topic(spark, tables_dir, rows):
 
 
 def test_run_all_rules(spark, tables_dir, rows, rules):
+    if refuses(spark, rule_runs.run_filter_rules, tables_dir, rules):
+        return
     want = model.run_rules(rows, rules)
     want_rows = _multiset([{"rule_name": n, "output_topic": o, **r} for n, o, r in want],
                           ("rule_name", "output_topic") + COLS)
@@ -118,6 +121,7 @@ def test_run_all_rules(spark, tables_dir, rows, rules):
 
 
 def test_chain_and_fan_in(spark, tables_dir, rows, rules):
+    rules = [r for r in rules if r["rule_name"] in ("no_dewpoint", "garage_power", "clean_celsius")]
     want = model.run_rules(rows, rules)
     chained = [r for n, _, r in want if n == "clean_celsius"]
     got = [r.asDict() for r in rule_runs.chained_rules(spark, tables_dir).collect()]
@@ -162,8 +166,20 @@ def test_resume_and_restart(spark, tables_dir, rows, rules):
     assert all(r.offset >= r.resume_offset for r in got)
     remaining = [r.asDict() for r in got]
     home_rules = [r for r in rules if r["input_topic"] == "home.states.raw"]
+    if refuses(spark, topic_shape.restart_from_group_commits, tables_dir, home_rules):
+        return
     want = model.run_rules([{k: v for k, v in r.items() if k != "resume_offset"} for r in remaining],
                            home_rules)
     restarted = [r.asDict() for r in topic_shape.restart_from_group_commits(spark, tables_dir).collect()]
     assert _multiset(restarted, ("rule_name",) + COLS) == _multiset(
         [{"rule_name": n, **r} for n, _, r in want], ("rule_name",) + COLS)
+
+
+def refuses(spark, job, tables_dir, rules):
+    """True (after checking the job stops and names them) when some rule is incomplete."""
+    bad = model.incomplete(rules)
+    if not bad:
+        return False
+    with pytest.raises(RuleError, match=bad[0]):
+        job(spark, tables_dir)
+    return True
