@@ -121,6 +121,8 @@ class RulePlan:
         return out
 
     def entries(self, flags: Column, forwarded_only: bool) -> Column:
+        """Array of ``<rule_name, output_topic[, forwarded]>``, one per chain the row
+        passes (or reaches, when ``forwarded_only`` is false)."""
         items = []
         for c in self.chains:
             last = c[-1]
@@ -132,8 +134,8 @@ class RulePlan:
         return F.array_compact(F.array(*items))
 
     def _expand(self, records: DataFrame, forwarded_only: bool,
-                observation: Observation | None) -> DataFrame:
-        cols = [c for c in records.columns]
+                observation: Observation | str | None) -> DataFrame:
+        cols = list(records.columns)
         flagged = records.filter(self.source_filter()).withColumn("_flags", self.flags())
         if observation is not None:
             flagged = flagged.observe(observation, *self.metrics(F.col("_flags")))
@@ -142,8 +144,13 @@ class RulePlan:
         extra = ["_e.rule_name", "_e.output_topic"] + ([] if forwarded_only else ["_e.forwarded"])
         return out.select(*extra, *cols)
 
-    def route(self, records: DataFrame, observation: Observation | None = None) -> DataFrame:
-        """One row per record and rule chain it passes: ``rule_name, output_topic, *record``."""
+    def route(self, records: DataFrame, observation: Observation | str | None = None) -> DataFrame:
+        """One row per record and rule chain it passes: ``rule_name, output_topic, *record``.
+
+        With ``observation`` (an :class:`Observation` in batch, a metric name on
+        a stream), per-rule ``<rule>_in`` and ``<rule>_out`` are counted in the
+        same pass.
+        """
         return self._expand(records, True, observation)
 
     def decisions(self, records: DataFrame) -> DataFrame:

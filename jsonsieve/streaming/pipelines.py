@@ -63,12 +63,7 @@ def start_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[R
             plan = RulePlan(rules, outputs=[topic])
             if not plan.chains:
                 continue
-            flagged = source.filter(plan.source_filter()).withColumn("_flags", plan.flags())
-            if metered:
-                flagged = flagged.observe(METRICS_NAME, *plan.metrics(F.col("_flags")))
-            routed = flagged.select(F.explode(plan.entries(F.col("_flags"), True)).alias("_e"),
-                                    *RECORD_COLUMNS)
-            routed = routed.select("_e.rule_name", *RECORD_COLUMNS, "_e.output_topic")
+            routed = plan.route(source, METRICS_NAME if metered else None).select(*ROUTED_COLUMNS)
             started[topic] = append_to_folder(routed, folder_of(root, topic), f"rules-{topic}", once)
     except Exception:
         for q in started.values():
