@@ -48,13 +48,16 @@ class RulePlan:
     """Chains of a rule set and the columns that evaluate them on a feed.
 
     ``outputs`` keeps only the chains that end in those output topics, for a
-    query that feeds one output folder.
+    query that feeds one output folder. With ``fuse_chains=False`` every rule
+    reads only its own input topic, for sources (such as Kafka) where a rule's
+    output topic is read back as an input.
     """
 
     def __init__(self, rules: Sequence[Rule], payload: str = "value", topic: str = "topic",
-                 on_null: str = "unreadable", outputs: Collection[str] | None = None):
+                 on_null: str = "unreadable", outputs: Collection[str] | None = None,
+                 fuse_chains: bool = True):
         self.rules = list(rules)
-        chains = rule_chains(self.rules)
+        chains = rule_chains(self.rules) if fuse_chains else [(r,) for r in self.rules]
         if outputs is not None:
             chains = [c for c in chains if c[-1].output_topic in set(outputs)]
         self.chains = chains

@@ -14,6 +14,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.routing import RulePlan
+from ..plans.rules import require_valid
+from .frames import with_text
+
 
 def kafka_options(bootstrap_servers: str, settings: Mapping[str, str] | None = None) -> dict[str, str]:
     """Client settings prefixed ``kafka.``, as Spark's Kafka source and sink take them."""
@@ -45,3 +49,30 @@ def write_topic(df: DataFrame, topic: str, bootstrap_servers: str, checkpoint: s
     return (sink_columns(df).writeStream.format("kafka")
             .options(**kafka_options(bootstrap_servers, settings)).option("topic", topic)
             .option("checkpointLocation", checkpoint).outputMode("append").start())
+
+
+def routed_frames(frames: DataFrame, rules, on_null: str = "unreadable") -> DataFrame:
+    """What a Kafka sink receives from a rule set over binary frames.
+
+    Rules match on the repaired payload text; the sink gets the original key,
+    value and header bytes, and ``topic`` set to the rule's output topic, which
+    is how Spark's Kafka sink routes rows. Chains are not fused: a rule reading
+    another rule's output topic reads it back from Kafka.
+    """
+    plan = RulePlan(rules, payload="value_text", on_null=on_null, fuse_chains=False)
+    return (plan.route(with_text(frames))
+            .select("key", "value", "headers", F.col("output_topic").alias("topic")))
+
+
+def start_kafka_rules(spark: SparkSession, rules, bootstrap_servers: str, checkpoint: str,
+                      settings: Mapping[str, str] | None = None, on_null: str = "unreadable"):
+    """Run a rule set between Kafka topics: one query reads every input topic once
+    from the earliest offset and writes each survivor to its rule's output topic."""
+    require_valid(spark, rules)
+    topics = ",".join(sorted({r.input_topic for r in rules}))
+    source = (spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, settings))
+              .option("subscribe", topics).option("startingOffsets", "earliest")
+              .option("includeHeaders", "true").load())
+    return (routed_frames(source, rules, on_null).writeStream.format("kafka")
+            .options(**kafka_options(bootstrap_servers, settings))
+            .option("checkpointLocation", checkpoint).outputMode("append").start())

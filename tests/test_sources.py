@@ -51,3 +51,16 @@ def test_text_sink_keeps_lines(spark):
     write_dump_lines(lines, folder)
     text = spark.read.text(folder, wholetext=True).select("value").first()[0]
     assert text == '﻿x\n{"b":2}\r\n'
+
+
+def test_kafka_sink_frame_routes_by_topic(spark, data_dir):
+    from jsonsieve.sources.kafka import routed_frames
+    frames = spark.read.parquet(os.path.join(data_dir, "sf0.01", "topic_frames.parquet"))
+    rules = [Rule.keep("wide", "catalog.items.raw", "image.width", "200", "catalog.wide"),
+             Rule.keep("again", "catalog.wide", "id", ".*", "catalog.again")]
+    out = routed_frames(frames, rules)
+    assert out.columns == ["key", "value", "headers", "topic"]
+    got = out.groupBy("topic").count().collect()
+    assert {r.topic for r in got} == {"catalog.wide"}
+    kept = passthrough(frames, rules[0])
+    assert sorted(bytes(r.value) for r in out.collect()) == sorted(bytes(r.value) for r in kept.collect())
