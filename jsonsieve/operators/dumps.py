@@ -68,15 +68,3 @@ def replay(lines: DataFrame, rules_by_prefix: Mapping[str, Rule]) -> DataFrame:
     inner_empty = (forwarded.filter(empty).join(last_text, "file_name")
                    .filter(F.col("line_no") < F.col("_last_text")).select(*LINE_COLUMNS))
     return forwarded.filter(~empty).unionByName(inner_empty)
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """``file_name, line_no, line`` from whole files; a line keeps its carriage return."""
-    lines = F.split(F.col("value"), "\n")
-    nonempty = F.transform(lines, lambda x: F.length(x) > 0)
-    last = F.size(lines) + 1 - F.coalesce(
-        F.nullif(F.array_position(F.reverse(nonempty), F.lit(True)), F.lit(0)),
-        F.size(lines) + 1)
-    return (files.select("file_name", last.alias("_last"), F.posexplode(lines).alias("_pos", "line"))
-            .select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "_last")
-            .filter(F.col("line_no") <= F.col("_last")).drop("_last"))

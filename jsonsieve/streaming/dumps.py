@@ -1,10 +1,10 @@
 """Dump files that arrive in a folder, replayed through rules as a stream.
 
-Each file is read once (the file source remembers what it took in its
-checkpoint) as one text value, then split into lines in the same task, so
-line numbers are exact without ordering anything across tasks. Empty lines
-after the last non-empty one are not records; that is decided per file from
-its own lines, with no join.
+The file source takes each new file once (it remembers what it took in the
+checkpoint). Every micro-batch holds whole files, so each batch is numbered and
+replayed like a batch of dump files (:mod:`jsonsieve.sources.files`), with no
+task holding a whole file, and written to a folder of its own batch id: a batch
+run again after a failure replaces its folder instead of adding rows twice.
 """
 
 from __future__ import annotations
@@ -13,24 +13,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.dumps import file_lines, forwarded_lines
+from ..operators.dumps import LINE_COLUMNS, replay
 from ..plans.rules import Rule
-from .pipelines import append_to_folder
+from ..sources.files import number_lines, raw_lines
+from .pipelines import checkpoint_of
 from .runner import await_all
 
-DUMP_FOLDER_SCHEMA = "value string, file_name string"
-
-
-def read_dump_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Dump files under ``folder/file_name=<name>/`` as a stream, one row per file."""
-    return (spark.readStream.schema(DUMP_FOLDER_SCHEMA).option("basePath", folder)
-            .text(folder, wholetext=True))
-
 
 def replay_dump_folder(spark: SparkSession, folder: str, out: str,
-                       rules_by_prefix: Mapping[str, Rule]) -> DataFrame:
+                       rules_by_prefix: Mapping[str, Rule], named_folders: bool = True) -> DataFrame:
     """Replay the dump files in ``folder`` that were not replayed before into
     ``out`` (checkpoint kept in ``out/_checkpoint``), then return all of ``out``."""
-    kept = forwarded_lines(file_lines(read_dump_folder_stream(spark, folder)), rules_by_prefix)
-    await_all(spark, [append_to_folder(kept, out, "dump-replay")])
-    return spark.read.schema("file_name string, line_no bigint, line string").parquet(out)
+
+    def replay_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = replay(number_lines(batch), rules_by_prefix)
+        kept.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    q = (raw_lines(spark, folder, stream=True, named_folders=named_folders).writeStream
+         .foreachBatch(replay_batch).option("checkpointLocation", checkpoint_of(out))
+         .trigger(availableNow=True).start())
+    await_all(spark, [q])
+    return (spark.read.schema("file_name string, line_no bigint, line string, batch long")
+            .parquet(out).select(*LINE_COLUMNS))

@@ -12,6 +12,9 @@ from jsonsieve.sources.kafka import kafka_options, sink_columns
 
 
 def test_dump_files_keep_lines_as_stored(spark):
+    # many small splits, so line numbers must be stitched across splits
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(folder, "battery_a.json"), "wb") as f:
         f.write('﻿{"a":1}\r\n\r\n{"b":2}\r\n\n\n'.encode("utf-8"))
@@ -19,8 +22,10 @@ def test_dump_files_keep_lines_as_stored(spark):
         f.write(b'{"c":3}\n{"d":')
     got = sorted(tuple(r) for r in read_dump_files(spark, folder).collect())
     assert got == [("battery_a.json", 1, '﻿{"a":1}\r'), ("battery_a.json", 2, "\r"),
-                   ("battery_a.json", 3, '{"b":2}\r'),
+                   ("battery_a.json", 3, '{"b":2}\r'), ("battery_a.json", 4, ""), ("battery_a.json", 5, ""),
                    ("thermal_comfort_b.json", 1, '{"c":3}'), ("thermal_comfort_b.json", 2, '{"d":')]
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
 def test_kafka_shaped_frames_pass_through(spark):
@@ -64,3 +69,11 @@ def test_kafka_sink_frame_routes_by_topic(spark, data_dir):
     assert {r.topic for r in got} == {"catalog.wide"}
     kept = passthrough(frames, rules[0])
     assert sorted(bytes(r.value) for r in out.collect()) == sorted(bytes(r.value) for r in kept.collect())
+
+
+def test_dump_lines_round_trip_through_files(spark, data_dir):
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.01", "dump_lines.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/dumps"
+    write_dump_lines(lines, folder)
+    back = read_dump_files(spark, folder, named_folders=True)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in lines.collect())
