@@ -33,26 +33,31 @@ def consumer_lag(commits: DataFrame, *topics: DataFrame) -> DataFrame:
                     (F.col("log_end") - F.col("committed")).alias("lag")))
 
 
-def commit_rewinds(commits: DataFrame, bucket: str = "hour") -> DataFrame:
+def commit_rewinds(commits: DataFrame, blocks: int | None = None) -> DataFrame:
     """Commits whose offset is smaller than that of the commit just before them.
 
     Distinct commits are ordered by time, then offset, per group and partition.
-    The previous commit is found inside time buckets (a window per bucket) and
-    across bucket edges from the last commit of the previous bucket, so a long
-    commit history never sits in one task.
+    The ordered history is cut into ``blocks`` ranges of about equal size
+    (range partitioning on the full order, so one busy partition or hour is
+    spread over many blocks); the previous commit is found inside a block with
+    a window and across block edges from the last commit of the previous block.
     """
-    distinct = commits.select(*PARTITION_KEYS, "commit_time", "committed_offset").dropDuplicates()
-    b = distinct.withColumn("_bucket", F.date_trunc(bucket, "commit_time"))
+    spark = commits.sparkSession
     order = ["commit_time", "committed_offset"]
-    w = Window.partitionBy(*PARTITION_KEYS, "_bucket").orderBy(*order)
-    b = b.withColumn("_prev", F.lag("committed_offset").over(w))
-    lasts = b.groupBy(*PARTITION_KEYS, "_bucket").agg(
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = commits.select(*PARTITION_KEYS, *order).dropDuplicates()
+    ranged = (distinct.repartitionByRange(n, *PARTITION_KEYS, *order)
+              .withColumn("_block", F.spark_partition_id()))
+    if spark.sparkContext.getCheckpointDir():
+        ranged = ranged.checkpoint()
+    w = Window.partitionBy(*PARTITION_KEYS, "_block").orderBy(*order)
+    ranged = ranged.withColumn("_prev", F.lag("committed_offset").over(w))
+    lasts = ranged.groupBy(*PARTITION_KEYS, "_block").agg(
         F.max(F.struct(*order)).committed_offset.alias("_last"))
-    edge = Window.partitionBy(*PARTITION_KEYS).orderBy("_bucket")
-    lasts = lasts.select(*PARTITION_KEYS, "_bucket",
-                         F.lag("_last").over(edge).alias("_prev_bucket_last"))
-    joined = b.join(lasts, [*PARTITION_KEYS, "_bucket"])
-    prev = F.coalesce("_prev", "_prev_bucket_last")
+    edge = Window.partitionBy(*PARTITION_KEYS).orderBy("_block")
+    lasts = lasts.select(*PARTITION_KEYS, "_block", F.lag("_last").over(edge).alias("_prev_block_last"))
+    joined = ranged.join(lasts, [*PARTITION_KEYS, "_block"])
+    prev = F.coalesce("_prev", "_prev_block_last")
     return (joined.filter(F.col("committed_offset") < prev)
             .select(*PARTITION_KEYS, "commit_time", "committed_offset",
                     prev.alias("previous_offset"),

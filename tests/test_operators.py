@@ -36,14 +36,15 @@ def test_late_records_across_blocks(spark):
     assert got == want
 
 
-def test_commit_rewinds_across_buckets(spark):
+def test_commit_rewinds_across_blocks(spark):
     rows = [("g", "t", 0, ts(d * 86400 + 10), off, None) for d, off in
             [(0, 10), (0, 20), (1, 15), (1, 30), (1, 30), (2, 5), (2, 50)]]
     df = spark.createDataFrame(rows, "group_id string, topic string, partition int, "
                                      "commit_time timestamp, committed_offset bigint, metadata string")
-    got = sorted((r.committed_offset, r.previous_offset, r.replayed)
-                 for r in commits.commit_rewinds(df).collect())
-    assert got == [(5, 30, 25), (15, 20, 5)]
+    for blocks in (1, 3, 7):
+        got = sorted((r.committed_offset, r.previous_offset, r.replayed)
+                     for r in commits.commit_rewinds(df, blocks).collect())
+        assert got == [(5, 30, 25), (15, 20, 5)]
 
 
 def test_latest_commit_ties_take_larger_offset(spark):
