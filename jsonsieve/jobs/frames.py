@@ -48,3 +48,16 @@ def catalog_field_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     got = FR.frame_fields(frames(spark, tables_dir), CATALOG_PATHS)
     return got.select("topic", "partition", "offset", "item_id", "image_width",
                       "thumbnail_height", "thumbnail_url")
+
+
+# Reference SQL (DuckDB, tables as views) for the frame audit.
+FRAME_AUDIT_SQL = """
+SELECT topic, "partition", count(*) AS frames,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND try(decode(value)) IS NULL) AS invalid_utf8,
+       count(*) FILTER (WHERE starts_with(hex(value), 'EFBBBF')) AS with_bom,
+       count(*) FILTER (WHERE coalesce(len(headers), 0) > 0) AS with_headers,
+       CAST(coalesce(sum(coalesce(len(headers), 0)), 0) AS BIGINT) AS header_entries
+FROM topic_frames GROUP BY topic, "partition"
+"""

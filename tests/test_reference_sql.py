@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from jsonsieve.jobs import payloads, rule_runs, topic_shape
+from jsonsieve.jobs import frames, payloads, rule_runs, topic_shape
 
 TABLES = ("state_changes", "topic_frames", "committed_offsets", "filter_rules", "dump_lines")
 
@@ -24,6 +24,7 @@ CASES = [
     (payloads.tombstone_records, payloads.TOMBSTONES_SQL),
     (payloads.oversized_payload_report, payloads.OVERSIZED_SQL),
     (rule_runs.rule_chain_closure, rule_runs.CHAIN_CLOSURE_SQL),
+    (frames.frame_decode_audit, frames.FRAME_AUDIT_SQL),
 ]
 
 
