@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` dealt round-robin over the cores when it has fewer splits than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    """``df`` dealt round-robin over the cores when it has fewer splits than cores.
+
+    Sessions that expose no split count (such as remote clients) get ``df`` as it is.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # no access to the underlying splits in this session
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
