@@ -59,12 +59,6 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(table).select(*RECORD_COLUMNS)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a parquet table with ``df`` and return the table read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def text_lines(df: DataFrame, column: str) -> DataFrame:
     """One text column, ready for ``write.text``: one value per line."""
     return df.select(F.col(column).alias("value"))
