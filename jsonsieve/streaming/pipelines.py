@@ -50,17 +50,19 @@ def append_to_folder(df: DataFrame, folder: str, name: str, once: bool = True,
 
 
 def start_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[Rule], root: str,
-                       once: bool = True, metered: bool = False) -> dict[str, StreamingQuery]:
+                       once: bool = True, metered: bool = False,
+                       on_null: str = "unreadable") -> dict[str, StreamingQuery]:
     """Start one query per output topic of ``rules``; all rules are checked first.
 
     With ``metered``, each query observes per-rule in and out counts under
-    :data:`METRICS_NAME` in every micro-batch.
+    :data:`METRICS_NAME` in every micro-batch. ``on_null="fail"`` stops a query
+    at the first null payload (see :func:`jsonsieve.plans.routing.null_policy`).
     """
     require_valid(spark, rules)
     started: dict[str, StreamingQuery] = {}
     try:
         for topic in sorted({r.output_topic for r in rules}):
-            plan = RulePlan(rules, outputs=[topic])
+            plan = RulePlan(rules, outputs=[topic], on_null=on_null)
             if not plan.chains:
                 continue
             routed = plan.route(source, METRICS_NAME if metered else None).select(*ROUTED_COLUMNS)
@@ -73,7 +75,7 @@ def start_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[R
 
 
 def run_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[Rule], root: str,
-                     metered: bool = False) -> dict[str, int] | None:
+                     metered: bool = False, on_null: str = "unreadable") -> dict[str, int] | None:
     """Process everything available with every rule, then stop.
 
     Returns per-rule totals ``<rule>_in`` and ``<rule>_out`` summed over all
@@ -83,7 +85,7 @@ def run_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[Rul
     if totals:
         spark.streams.addListener(totals)
     try:
-        queries = start_rule_streams(spark, source, rules, root, True, metered)
+        queries = start_rule_streams(spark, source, rules, root, True, metered, on_null)
         await_all(spark, list(queries.values()))
         if totals:
             totals.wait_for(list(queries.values()))

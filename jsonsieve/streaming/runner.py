@@ -16,17 +16,23 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_secon
     Only the given queries are watched, so other queries of the session do not
     interfere.
     """
+    def stop_all(reason: str) -> None:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        raise RuntimeError(reason)
+
     pending = list(queries)
     while pending:
         for q in pending:
             if q.isActive:
-                q.awaitTermination(poll_seconds)
+                try:
+                    q.awaitTermination(poll_seconds)
+                except Exception as err:  # the query failed; the others must stop too
+                    stop_all(f"query {q.name} failed: {err}")
         failed = [q for q in queries if not q.isActive and q.exception() is not None]
         if failed:
-            for q in queries:
-                if q.isActive:
-                    q.stop()
-            raise RuntimeError(f"query {failed[0].name} failed: {failed[0].exception()}")
+            stop_all(f"query {failed[0].name} failed: {failed[0].exception()}")
         pending = [q for q in pending if q.isActive]
 
 
