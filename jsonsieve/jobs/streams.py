@@ -19,7 +19,7 @@ from ..sources.sinks import ROUTED_COLUMNS, ROUTED_SCHEMA
 from ..sources.tables import (FRAME_SCHEMA, RECORD_COLUMNS, read_folder_stream, read_records_stream,
                                read_table_stream)
 from ..streaming.pipelines import (append_to_folder, checkpoint_of, folder_of, read_rule_folders,
-                                   route_stream, run_rule_streams, windowed_rates_stream)
+                                   route_stream, run_rule_streams, run_windowed_rates)
 from ..streaming.runner import await_all
 from .common import HOME_TOPIC, configured_rules, rules_named, rules_reading
 from .frames import WIDTH_RULE
@@ -86,14 +86,12 @@ def stream_chained_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .select(*RECORD_COLUMNS)
 
 
-def filter_rates_stream_late(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-rule rates per minute over a stream; windows close ten minutes after
-    their end and later records are discarded (append output)."""
+def stream_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-rule rates per minute over the sensor topics as a stream; windows close
+    ten minutes after their end and later records are discarded (append output)."""
     rules = configured_rules(spark, tables_dir)
-    folder = run_dir(spark, "stream-rates")
-    rates = windowed_rates_stream(read_records_stream(spark, tables_dir), rules)
-    await_all(spark, [append_to_folder(rates, folder, "late-rates")])
-    return spark.read.parquet(folder)
+    return run_windowed_rates(spark, read_records_stream(spark, tables_dir), rules,
+                              run_dir(spark, "stream-rates"))
 
 
 def stream_payload_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

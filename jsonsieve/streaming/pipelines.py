@@ -117,13 +117,14 @@ def route_stream(spark: SparkSession, source: DataFrame, rules: Sequence[Rule],
 
 
 def windowed_rates_stream(source: DataFrame, rules: Sequence[Rule], every: str = "1 minute",
-                          seconds: int = 60, late_after: str = "10 minutes") -> DataFrame:
+                          seconds: int = 60, late_after: str = "10 minutes",
+                          on_null: str = "unreadable") -> DataFrame:
     """In, out and filtered counts and rates per rule and window of record time.
 
     The watermark lets a window close ``late_after`` past its end; records that
     arrive later than that are discarded rather than reopening closed windows.
     """
-    dec = RulePlan(rules).decisions(source.withWatermark("timestamp", late_after))
+    dec = RulePlan(rules, on_null=on_null).decisions(source.withWatermark("timestamp", late_after))
     got = (dec.groupBy("rule_name", F.window("timestamp", every).alias("w"))
            .agg(*count_columns(F.col("forwarded"))))
     return got.select("rule_name", F.col("w.start").alias("window_start"), "in_count", "out_count",
@@ -141,3 +142,13 @@ def run_rule_once(spark: SparkSession, source: DataFrame, rule: Rule, root: str)
     run_rule_streams(spark, source, [rule], root)
     folder = folder_of(root, rule.output_topic)
     return spark.read.schema(ROUTED_SCHEMA).parquet(folder).select(*RECORD_COLUMNS)
+
+
+def run_windowed_rates(spark: SparkSession, source: DataFrame, rules: Sequence[Rule], folder: str,
+                       late_after: str = "10 minutes") -> DataFrame:
+    """Windowed rates per rule over everything available, appended to ``folder``
+    as windows close; returns the closed windows."""
+    require_valid(spark, rules)
+    rates = windowed_rates_stream(source, rules, late_after=late_after)
+    await_all(spark, [append_to_folder(rates, folder, "late-rates")])
+    return spark.read.parquet(folder)
