@@ -20,7 +20,7 @@ from ..sources.tables import (FRAME_SCHEMA, RECORD_COLUMNS, read_folder_stream,
                                read_table_stream)
 from ..streaming.pipelines import (append_to_folder, checkpoint_of, folder_of, read_rule_folders,
                                    route_stream, run_rule_streams, run_windowed_rates)
-from ..streaming.runner import await_all
+from ..streaming.runner import await_all, start_stateful
 from .common import HOME_TOPIC, configured_rules, rules_named, rules_reading
 from .frames import WIDTH_RULE
 
@@ -106,7 +106,8 @@ def stream_payload_status_counts(spark: SparkSession, tables_dir: str) -> DataFr
     def replace_totals(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    q = (counts.writeStream.outputMode("complete").foreachBatch(replace_totals)
-         .option("checkpointLocation", checkpoint_of(folder)).trigger(availableNow=True).start())
+    q = start_stateful(spark, lambda: (
+        counts.writeStream.outputMode("complete").foreachBatch(replace_totals)
+        .option("checkpointLocation", checkpoint_of(folder)).trigger(availableNow=True).start()))
     await_all(spark, [q])
     return spark.read.parquet(table)

@@ -22,7 +22,7 @@ from ..plans.routing import RulePlan
 from ..plans.rules import Rule, require_valid
 from ..sources.sinks import ROUTED_COLUMNS, ROUTED_SCHEMA
 from ..sources.tables import RECORD_COLUMNS
-from .runner import MetricTotals, await_all
+from .runner import MetricTotals, await_all, start_stateful
 
 METRICS_NAME = "rule_counts"
 
@@ -150,5 +150,6 @@ def run_windowed_rates(spark: SparkSession, source: DataFrame, rules: Sequence[R
     as windows close; returns the closed windows."""
     require_valid(spark, rules)
     rates = windowed_rates_stream(source, rules, late_after=late_after)
-    await_all(spark, [append_to_folder(rates, folder, "late-rates")])
+    q = start_stateful(spark, lambda: append_to_folder(rates, folder, "late-rates"))
+    await_all(spark, [q])
     return spark.read.parquet(folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -86,3 +86,27 @@ class MetricTotals(StreamingQueryListener):
                     for k, v in metrics.get(name, {}).items():
                         out[k] = out.get(k, 0) + v
         return out
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a small streaming state: the session's shuffle partitions,
+    but no more than the cluster has cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+
+
+def start_stateful(spark: SparkSession, start: Callable[[], StreamingQuery],
+                   partitions: int | None = None) -> StreamingQuery:
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A streaming query keeps the shuffle partition count it first started with
+    (it is recorded in its checkpoint), so the session setting is changed only
+    while the query starts and then put back.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or state_partitions(spark)))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
