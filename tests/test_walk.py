@@ -53,6 +53,12 @@ CASES = [
     ('{"a":{"b":{"c":{"d":{"e":{"f":{"g":"deep"}}}}}}}', "a.b.c.d.e.f.g", "deep"),
     ('{"a":{"b":{"c":{"d":{"e":{"f":{"g":1.5}}}}}},"g":"up"}', "a.b.c.d.e.f.g", ""),
     ('{"g":"top"}', "a.b.c.d.e.f.g", "top"),
+    ('{"a`b":"q"}', "a`b", "q"),
+    ('{"a:b":"q"}', "a:b", "q"),
+    ('{"map<x>":"q"}', "map<x>", "q"),
+    ('{"with space":"q"}', "with space", "q"),
+    ('{"struct<a:int>":"q"}', "struct<a:int>", "q"),
+    ('{"ünï":{"k":"q"}}', "ünï.k", "q"),
 ]
 
 
