@@ -213,3 +213,18 @@ def test_key_skew_and_partition_skew(spark):
     assert skew == {"hot": 0.25, None: 0.25}
     ranks = {r.partition: (r.rows, r.rank) for r in topics.partition_skew(df).collect()}
     assert ranks == {0: (100, 1), 1: (100, 2)}
+
+
+@pytest.mark.parametrize("path,pattern", [("entity_id", "sensor.(.*)_thermal_comfort_dewpoint"),
+                                          ("attributes.friendly_name", ".*Battery"),
+                                          ("state", ""), ("context.parent_id", "\\s*")])
+def test_keep_and_drop_split_the_rows(spark, data_dir, path, pattern):
+    from collections import Counter
+    import os
+    from jsonsieve.sources.tables import read_records
+    recs = read_records(spark, os.path.join(data_dir, "odd"))
+    key = ("topic", "partition", "offset", "value")
+    keep = Counter(tuple(r) for r in filters.keep_matching(recs, path, pattern).select(*key).collect())
+    drop = Counter(tuple(r) for r in filters.drop_matching(recs, path, pattern).select(*key).collect())
+    whole = Counter(tuple(r) for r in recs.select(*key).collect())
+    assert keep + drop == whole and not (set(keep) & set(drop))
