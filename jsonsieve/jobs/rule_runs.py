@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.walk import NULL_PAYLOAD, status_of, with_parsed
 from ..operators import counts as C
 from ..operators import outputs as O
 from ..operators.sketches import approx_distinct
@@ -100,24 +99,12 @@ def filter_rates_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.windowed_rates(dec, "timestamp", "1 minute", 60)
 
 
-def _rule_status(rules: list[Rule]) -> F.Column:
-    """Status of each row's field at the path of its ``rule_name``, from one parse."""
-    def status(root):
-        out = None
-        for r in rules:
-            cond = F.col("rule_name") == r.name
-            st = status_of(root, r.field_path)
-            out = F.when(cond, st) if out is None else out.when(cond, st)
-        return out
-    return F.when(F.col("value").isNull(), F.lit(NULL_PAYLOAD)).otherwise(with_parsed("value", status))
-
-
 def rule_status_fate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rule and field status of the rule's path: rows read, forwarded and
     removed. Shows where unreadable or missing fields decide a record's fate."""
-    rules, dec = decisions(spark, tables_dir)
-    per = dec.select("rule_name", "forwarded", _rule_status(rules).alias("status"))
-    return C.counts_by(per, ["status"]).select("rule_name", "status", *C.COUNT_COLUMNS)
+    rules = configured_rules(spark, tables_dir)
+    dec = RulePlan(rules, with_status=True).decisions(records(spark, tables_dir))
+    return C.counts_by(dec, ["status"]).select("rule_name", "status", *C.COUNT_COLUMNS)
 
 
 def output_topic_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,11 +122,10 @@ def drop_rule_leak_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop rule and field status, the records it forwards; anything but
     ``ok`` leaked through only because its field could not be read."""
     rules = configured_rules(spark, tables_dir)
-    dropping = [r for r in rules if r.drop]
-    routed = RulePlan(rules).route(records(spark, tables_dir))
-    routed = routed.filter(F.col("rule_name").isin([r.name for r in dropping]))
-    st = _rule_status(dropping)
-    return routed.groupBy("rule_name", st.alias("status")).agg(F.count(F.lit(1)).alias("forwarded"))
+    dropping = [r.name for r in rules if r.drop]
+    routed = RulePlan(rules, with_status=True).route(records(spark, tables_dir))
+    return (routed.filter(F.col("rule_name").isin(dropping))
+            .groupBy("rule_name", "status").agg(F.count(F.lit(1)).alias("forwarded")))
 
 
 # Candidate rules tried on the garage topic before one is configured.

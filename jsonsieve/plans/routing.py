@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.regex import full_match
-from ..functions.walk import field_of, let, with_parsed
+from ..functions.walk import NULL_PAYLOAD, field_of, let, status_and_field, with_parsed
 from .rules import Rule, rule_chains
 
 # What a rule does with a record whose payload is null.
@@ -50,13 +50,15 @@ class RulePlan:
     ``outputs`` keeps only the chains that end in those output topics, for a
     query that feeds one output folder. With ``fuse_chains=False`` every rule
     reads only its own input topic, for sources (such as Kafka) where a rule's
-    output topic is read back as an input.
+    output topic is read back as an input. With ``with_status`` every decision
+    also carries the field status of the deciding rule's path, from the same walk.
     """
 
     def __init__(self, rules: Sequence[Rule], payload: str = "value", topic: str = "topic",
                  on_null: str = "unreadable", outputs: Collection[str] | None = None,
-                 fuse_chains: bool = True):
+                 fuse_chains: bool = True, with_status: bool = False):
         self.rules = list(rules)
+        self.with_status = with_status
         chains = rule_chains(self.rules) if fuse_chains else [(r,) for r in self.rules]
         if outputs is not None:
             chains = [c for c in chains if c[-1].output_topic in set(outputs)]
@@ -86,14 +88,22 @@ class RulePlan:
         def with_fields(fields: Column) -> Column:
             out = []
             for i, r in enumerate(self.rules):
-                matched = full_match(fields[slot[r.field_path]], r.filter_pattern)
+                found = fields[slot[r.field_path]]
+                field = found["field"] if self.with_status else found
+                matched = full_match(field, r.filter_pattern)
                 flag = null_policy(payload, matched != F.lit(bool(r.drop)), self.on_null, r.name)
                 out.append(F.when(topic.isin(self._guard(r)), flag).otherwise(F.lit(False))
                            .alias(f"r{i}"))
+                if self.with_status:
+                    status = F.when(payload.isNull(), F.lit(NULL_PAYLOAD)).otherwise(found["status"])
+                    out.append(status.alias(f"s{i}"))
             return F.struct(*out)
 
+        def walked(root: Column, p: str) -> Column:
+            return status_and_field(root, p) if self.with_status else field_of(root, p)
+
         def body(root: Column) -> Column:
-            fields = F.struct(*[F.when(topic.isin(path_guard[p]), field_of(root, p)).alias(slot[p])
+            fields = F.struct(*[F.when(topic.isin(path_guard[p]), walked(root, p)).alias(slot[p])
                                 for p in paths])
             return let(fields, with_fields)
 
@@ -133,6 +143,8 @@ class RulePlan:
             fields = [F.lit(last.name).alias("rule_name"), F.lit(last.output_topic).alias("output_topic")]
             if not forwarded_only:
                 fields.append(self._passed(flags, c).alias("forwarded"))
+            if self.with_status:
+                fields.append(flags[f"s{self._index[last.name]}"].alias("status"))
             items.append(F.when(cond, F.struct(*fields)))
         return F.array_compact(F.array(*items))
 
@@ -144,7 +156,8 @@ class RulePlan:
             flagged = flagged.observe(observation, *self.metrics(F.col("_flags")))
         entry = F.explode(self.entries(F.col("_flags"), forwarded_only)).alias("_e")
         out = flagged.select(entry, *cols)
-        extra = ["_e.rule_name", "_e.output_topic"] + ([] if forwarded_only else ["_e.forwarded"])
+        extra = (["_e.rule_name", "_e.output_topic"] + ([] if forwarded_only else ["_e.forwarded"])
+                 + (["_e.status"] if self.with_status else []))
         return out.select(*extra, *cols)
 
     def route(self, records: DataFrame, observation: Observation | str | None = None) -> DataFrame:
