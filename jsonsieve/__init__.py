@@ -8,3 +8,9 @@ came in, went out, were filtered or could not be read.
 """
 
 __version__ = "0.1.0"
+
+from .functions import field_status, full_match, json_field, json_fields, strict_field
+from .plans import Rule, RuleError, RulePlan, load_rules, require_valid
+
+__all__ = ["Rule", "RuleError", "RulePlan", "load_rules", "require_valid", "json_field", "json_fields",
+           "field_status", "strict_field", "full_match"]

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import utf8_size
-from ..functions.walk import (STATUSES, field_of, field_status, field_statuses, json_fields,
-                              strict_of, with_parsed)
+from ..functions.walk import (STATUSES, field_of, field_status, field_statuses, json_field,
+                              json_fields, strict_of, with_parsed)
 from ..sources.tables import COORDINATES
 
 
@@ -78,7 +78,7 @@ def oversized(records: DataFrame, limit_bytes: int, payload: str = "value") -> D
 
 def field_profile(records: DataFrame, path: str, payload: str = "value") -> DataFrame:
     """Rows per topic and walked field value ('' included)."""
-    return records.groupBy("topic", field_status(payload, path)["field"].alias("field")) \
+    return records.groupBy("topic", json_field(payload, path).alias("field")) \
                   .agg(F.count(F.lit(1)).alias("rows"))
 
 
