@@ -123,8 +123,9 @@ def payload_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic, hour of record time and status of ``entity_id``."""
+    utc_hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
     got = A.status_counts(records(spark, tables_dir), "entity_id",
-                          by=["topic", F.date_trunc("hour", "timestamp").alias("hour")])
+                          by=["topic", utc_hour.alias("hour")])
     return got.select("topic", "hour", "status", "rows")
 
 

@@ -228,3 +228,15 @@ def test_keep_and_drop_split_the_rows(spark, data_dir, path, pattern):
     drop = Counter(tuple(r) for r in filters.drop_matching(recs, path, pattern).select(*key).collect())
     whole = Counter(tuple(r) for r in recs.select(*key).collect())
     assert keep + drop == whole and not (set(keep) & set(drop))
+
+
+def test_hourly_counts_use_utc_hours_in_any_session_zone(spark, data_dir):
+    import os
+    from jsonsieve.jobs import payloads
+    folder = os.path.join(data_dir, "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hours = {r.hour for r in payloads.status_counts_hourly(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert hours and all(h.astimezone(dt.timezone.utc).minute == 0 for h in hours)
