@@ -185,3 +185,15 @@ OVERSIZED_SQL = """
 SELECT DISTINCT topic, "partition", "offset", key, CAST(strlen(value) AS INTEGER) AS value_bytes
 FROM state_changes WHERE strlen(value) > 8192
 """
+
+
+def entity_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest state per topic and entity id (from the payload), with its unit:
+    the record with the largest timestamp, then partition and offset. Records
+    without a readable entity id are left out; copies count once."""
+    got = A.fields(records(spark, tables_dir), {"entity_id": "entity_id", "state": "state",
+                                                "unit": "attributes.unit_of_measurement"},
+                   keep=("topic", "partition", "offset", "timestamp"))
+    latest = F.max(F.struct("timestamp", "partition", "offset", "state", "unit"))
+    return (got.filter(F.col("entity_id") != "").groupBy("topic", "entity_id").agg(latest.alias("_l"))
+            .select("topic", "entity_id", "_l.timestamp", "_l.partition", "_l.offset", "_l.state", "_l.unit"))
