@@ -26,3 +26,19 @@ def test_one_failing_query_stops_the_rest(spark):
         await_all(spark, list(queries.values()))
     assert not any(q.isActive for q in queries.values())
     assert os.path.isdir(os.path.join(root, "out.b"))
+
+
+def test_metered_counts_sum_over_micro_batches(spark, data_dir):
+    from jsonsieve.jobs import rule_runs
+    from jsonsieve.jobs.common import configured_rules
+    from jsonsieve.sources.tables import read_records
+    from jsonsieve.streaming.pipelines import run_rule_streams
+    folder = os.path.join(data_dir, "sf0.01")
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/inbox"
+    read_records(spark, folder).repartition(4).write.parquet(inbox)
+    rules = configured_rules(spark, folder)
+    source = read_folder_stream(spark, inbox, RECORD_SCHEMA, max_files_per_trigger=1)
+    got = run_rule_streams(spark, source, rules, tempfile.mkdtemp(prefix="run-", dir="/tmp"), metered=True)
+    want = {r.rule_name: (r.in_count, r.out_count)
+            for r in rule_runs.run_filter_rules_metered(spark, folder).collect()}
+    assert {n: (got.get(f"{n}_in", 0), got.get(f"{n}_out", 0)) for n in want} == want
