@@ -22,9 +22,11 @@ from ..plans.routing import RulePlan
 from ..plans.rules import Rule, require_valid
 from ..sources.sinks import ROUTED_COLUMNS, ROUTED_SCHEMA
 from ..sources.tables import RECORD_COLUMNS
-from .runner import MetricTotals, await_all, start_stateful
+from .runner import await_all, observed_totals, start_stateful, with_session_conf
 
 METRICS_NAME = "rule_counts"
+# Progress reports a metered run keeps per query, so that every batch's counts are summed.
+PROGRESS_KEPT = 1_000_000
 
 
 def checkpoint_of(folder: str) -> str:
@@ -81,19 +83,11 @@ def run_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[Rul
     Returns per-rule totals ``<rule>_in`` and ``<rule>_out`` summed over all
     micro-batches when ``metered``.
     """
-    totals = MetricTotals() if metered else None
-    if totals:
-        spark.streams.addListener(totals)
-    try:
-        queries = start_rule_streams(spark, source, rules, root, True, metered, on_null)
-        await_all(spark, list(queries.values()))
-        if totals:
-            totals.wait_for(list(queries.values()))
-            return totals.totals(METRICS_NAME)
-        return None
-    finally:
-        if totals:
-            spark.streams.removeListener(totals)
+    keep_all = {"spark.sql.streaming.numRecentProgressUpdates": str(PROGRESS_KEPT)}
+    queries = with_session_conf(spark, keep_all if metered else {}, lambda: start_rule_streams(
+        spark, source, rules, root, True, metered, on_null))
+    await_all(spark, list(queries.values()))
+    return observed_totals(list(queries.values()), METRICS_NAME) if metered else None
 
 
 def read_rule_folders(spark: SparkSession, root: str, topics: Sequence[str]) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import threading
-import time
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
+
+T = TypeVar("T")
 
 
 def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
@@ -36,56 +37,43 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_secon
         pending = [q for q in pending if q.isActive]
 
 
-class MetricTotals(StreamingQueryListener):
-    """Sums observed metrics of every micro-batch, per query and metric name.
+def observed_totals(queries: Sequence[StreamingQuery], name: str) -> dict[str, int]:
+    """Sum of the metrics observed as ``name`` over every micro-batch of ``queries``.
 
-    Each batch is counted once, by its id, and batches that read nothing carry
-    no metrics and add nothing. Use :meth:`wait_for` before reading totals:
-    progress events reach the listener asynchronously.
+    Read from each query's progress history, each batch once by its id; batches
+    that read nothing carry no metrics and add nothing. Start the queries with
+    :func:`with_session_conf` raising ``spark.sql.streaming.numRecentProgressUpdates``
+    so that the history holds every batch of the run.
     """
-
-    def __init__(self) -> None:
-        self._lock = threading.Lock()
-        self._seen: dict[str, dict[int, dict[str, dict[str, int]]]] = {}
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        got = {name: {k: int(v or 0) for k, v in row.asDict().items()}
-               for name, row in (p.observedMetrics or {}).items()}
-        with self._lock:
-            self._seen.setdefault(str(p.id), {})[p.batchId] = got
-
-    def wait_for(self, queries: Sequence[StreamingQuery], timeout: float = 60.0) -> None:
-        """Block until the listener has seen each query's last reported batch."""
-        deadline = time.time() + timeout
-        for q in queries:
-            last = q.lastProgress
-            if not last:
-                continue
-            while time.time() < deadline:
-                with self._lock:
-                    if last["batchId"] in self._seen.get(str(q.id), {}):
-                        break
-                time.sleep(0.05)
-
-    def totals(self, name: str) -> dict[str, int]:
-        """Sum over all batches and queries of the metrics observed as ``name``."""
-        out: dict[str, int] = {}
-        with self._lock:
-            for batches in self._seen.values():
-                for metrics in batches.values():
-                    for k, v in metrics.get(name, {}).items():
-                        out[k] = out.get(k, 0) + v
-        return out
+    out: dict[str, int] = {}
+    for q in queries:
+        seen: dict[int, dict[str, int]] = {}
+        for p in q.recentProgress:
+            row = (p.observedMetrics or {}).get(name)
+            if row is not None:
+                seen[p.batchId] = {k: int(v or 0) for k, v in row.asDict().items()}
+        for metrics in seen.values():
+            for k, v in metrics.items():
+                out[k] = out.get(k, 0) + v
+    return out
+
+
+def with_session_conf(spark: SparkSession, settings: dict[str, str], start: Callable[[], T]) -> T:
+    """Run ``start`` (which starts queries) with session settings changed, then put them back.
+
+    A streaming query takes such settings when it starts.
+    """
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return start()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -103,10 +91,5 @@ def start_stateful(spark: SparkSession, start: Callable[[], StreamingQuery],
     (it is recorded in its checkpoint), so the session setting is changed only
     while the query starts and then put back.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or state_partitions(spark)))
-    try:
-        return start()
-    finally:
-        spark.conf.set(key, before)
+    n = partitions or state_partitions(spark)
+    return with_session_conf(spark, {"spark.sql.shuffle.partitions": str(n)}, start)
