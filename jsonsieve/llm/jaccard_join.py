@@ -25,15 +25,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jsonsieve.llm.components import components
-from jsonsieve.llm.text import cut, slices
+from jsonsieve.llm.text import cut, slices, word_hashes
 from jsonsieve.operators.joins import small_side
 
 #: n-grams are ordered by how common they are; this many counters tell.
 COUNTERS = 1 << 18
 #: Rounds in which each set compares with one set of another group, before all that are left do.
 STAR_ROUNDS = 2
-#: Words whose hash one Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,27 +45,13 @@ def partner_sizes(n: int, percent: int) -> range:
     return range(-(-percent * n // 100), 100 * n // percent + 1)
 
 
-class _Hashes(dict):
-    """64-bit hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-_HASHES = _Hashes()
-
-
 def shingles(text: str | None, width: int) -> np.ndarray:
     """Distinct hashes of all ``width`` words in a row, sorted; of the whole text if it is
     shorter. Capitals A-Z count as small letters."""
-    found = (text or "").encode().lower().split()
-    if len(found) <= width:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(found))] if found else [], np.uint64).view(np.int64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
-    n, grams = len(found) - width + 1, np.zeros(len(found) - width + 1, np.uint64)
+    hashes = word_hashes(text)
+    if len(hashes) <= width:
+        return np.array([xxhash.xxh3_64_intdigest(hashes.tobytes())] if len(hashes) else [], np.uint64).view(np.int64)
+    n, grams = len(hashes) - width + 1, np.zeros(len(hashes) - width + 1, np.uint64)
     for i in range(width):
         grams = (grams ^ grams >> np.uint64(29)) * MIX + hashes[i:i + n]
     return np.unique(((grams ^ grams >> np.uint64(32)) * MIX).view(np.int64))

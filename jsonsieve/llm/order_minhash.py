@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jsonsieve.llm.text import cut, words
+from jsonsieve.llm.text import cut
 
 #: A packed pair holds 40 bits of hash above 23 bits of position.
 PLACE_BITS = 23
@@ -24,25 +24,28 @@ def _named(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _code(pair: Column) -> Column:
+    return F.shiftright(pair, PLACE_BITS)
+
+
 def _packed(value: Column, place: Column) -> Column:
     return F.shiftleft(F.shiftrightunsigned(value, PLACE_BITS + 1), PLACE_BITS).bitwiseOR(place)
 
 
 def _occurrences(kmers: Column) -> Column:
     """Packed (hash, position) of every k-mer, where equal k-mers differ by their occurrence number."""
-    hash_of = lambda x: F.shiftright(x, PLACE_BITS)
-    by_kmer = F.sort_array(F.transform(kmers, lambda h, i: _packed(h, i.cast("long"))))
+    by_kmer = F.sort_array(kmers)
+    jumps = F.array(*[F.lit(1 << b) for b in reversed(range(PLACE_BITS))])
 
     def numbered(pairs: Column) -> Column:
-        # Equal k-mers now stand in runs, in text order. Each run starts counting at 0.
-        starts = F.filter(F.transform(pairs, lambda x, i: F.when(
-            (i == 0) | (hash_of(x) != hash_of(F.get(pairs, i - 1))), i)), lambda i: i.isNotNull())
-        pair = lambda at, number: _packed(F.xxhash64(hash_of(F.get(pairs, at)), number),
-                                          F.get(pairs, at).bitwiseAND(F.lit(PLACES)))
-        return _named(starts, lambda starts: F.flatten(F.transform(starts, lambda start, run: _named(
-            F.coalesce(F.get(starts, run + 1), F.size(pairs)) - 1, lambda last: F.when(
-                start == last, F.array(pair(start, F.lit(0)))).otherwise(
-                F.transform(F.sequence(start, last), lambda at: pair(at, at - start)))))))
+        # Equal k-mers now stand in a run, in text order. Halving jumps find where it begins.
+        def later(x: Column, i: Column) -> Column:
+            begin = F.aggregate(jumps, i, lambda at, jump: F.when(
+                (at >= jump) & (_code(F.get(pairs, at - jump)) == _code(x)), at - jump).otherwise(at))
+            return _packed(F.xxhash64(_code(x), i - begin), x.bitwiseAND(F.lit(PLACES)))
+
+        return F.transform(pairs, lambda x, i: F.when(
+            _code(F.get(pairs, i - 1)) == _code(x), later(x, i)).otherwise(x))
 
     return F.sort_array(_named(by_kmer, numbered))
 
@@ -50,31 +53,28 @@ def _occurrences(kmers: Column) -> Column:
 def fingerprint(text: Column, k: int = 2, slots: int = 64) -> Column:
     """The fingerprint of a text as an array of ``slot:hash`` strings, in slot order.
 
-    Each slot holds the hash of its two smallest pairs in text order, or of the only one.
-    Slots without a pair are left out: a text without words has no slots. A text with fewer
-    than ``k`` words is one k-mer.
+    Words are what stands between single spaces. Each slot holds the hash of its two
+    smallest pairs in text order, or of the only one; slots without a pair are left out.
+    An empty text counts as one empty word, a text with fewer than ``k`` words as one k-mer.
     """
-    grams = lambda hashes: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(hashes) - (k - 1), F.lit(1))), lambda i: F.xxhash64(*[F.get(hashes, i + j - 1) for j in range(k)]))
-    kmers = lambda hashes: F.when(F.size(hashes) == 0, F.array().cast("array<bigint>")).otherwise(grams(hashes))
-    slot = lambda x: F.shiftright(x, 63 - slots.bit_length() + 1)
+    kmers = lambda found: F.transform(F.sequence(F.lit(0), F.greatest(F.size(found) - k, F.lit(0))), lambda i: _packed(
+        F.xxhash64(*[F.get(found, i + j) for j in range(k)]), i.cast("long")))
+    slot = lambda pair: F.shiftright(pair, 63 - slots.bit_length() + 1)
+    smallest = lambda pairs: F.filter(pairs, lambda x, i: (i < 2) | (slot(F.get(pairs, i - 2)) != slot(x)))
 
     def signature(pairs: Column) -> Column:
-        heads = F.filter(F.transform(pairs, lambda x, i: F.when((i == 0) | (slot(x) != slot(F.get(pairs, i - 1))), i)),
-                         lambda i: i.isNotNull())
-
-        def joined(i: Column) -> Column:
-            a, b = F.get(pairs, i), F.get(pairs, i + 1)
-            code = lambda x: F.shiftright(x, PLACE_BITS)
+        def joined(a: Column, i: Column) -> Column:
+            b = F.get(pairs, i + 1)
             early = a.bitwiseAND(F.lit(PLACES)) < b.bitwiseAND(F.lit(PLACES))
-            tuple_hash = F.when(b.isNull() | (slot(a) != slot(b)), F.xxhash64(code(a))).when(
-                early, F.xxhash64(code(a), code(b))).otherwise(F.xxhash64(code(b), code(a)))
-            return F.concat_ws(":", F.hex(slot(a)), F.substring(F.lpad(F.hex(tuple_hash), 16, "0"), 1, 8))
+            tuple_hash = F.when(b.isNull() | (slot(a) != slot(b)), F.xxhash64(_code(a))).when(
+                early, F.xxhash64(_code(a), _code(b))).otherwise(F.xxhash64(_code(b), _code(a)))
+            return F.when(i.eqNullSafe(F.lit(0)) | (slot(F.get(pairs, i - 1)) != slot(a)), F.concat(
+                F.hex(slot(a)), F.lit(":"), F.hex(F.shiftrightunsigned(tuple_hash, 32))))
 
-        return F.transform(heads, joined)
+        return F.filter(F.transform(pairs, joined), lambda x: x.isNotNull())
 
-    return _named(F.transform(words(text), lambda w: F.xxhash64(w)), lambda hashes: _named(
-        _occurrences(kmers(hashes)), signature))
+    pairs = _named(F.split(text, " "), lambda found: _occurrences(kmers(found)))
+    return _named(_named(pairs, smallest), signature)
 
 
 def likeness(a: Column, b: Column) -> Column:

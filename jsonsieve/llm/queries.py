@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jsonsieve.llm import (
     bpe,
     jaccard_join,
+    katz,
     language_id,
     line_chunks,
     mixing,
@@ -66,6 +67,13 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (~training_rows(F.col("doc_id"), 4)).alias("held_out"), "lang_pred", "score")
 
 
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a word-pair model; a seventh is held out of training."""
+    trains = training_rows(F.col("doc_id"), 7)
+    return katz.score_documents(documents(spark, tables_dir), trains).select(
+        "doc_id", (~trains).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def encoded_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of each document's token ids and decoded text."""
     encoded = bpe.encode_documents(documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json").decode())

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from jsonsieve.session import run_dir
 
 #: A word is a run of characters other than the ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+REMEMBERED = 1_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -21,17 +23,30 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def words(text: Column) -> Column:
-    """The words in order; an empty array for a null text."""
-    plain = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", "     ")
-    return F.filter(F.split(plain, " "), lambda w: w != "")
-
-
 def training_rows(doc_id: Column, folds: int, held_out: int = 2) -> Column:
     """False for the fold of documents that is kept out of training."""
     return F.crc32(doc_id.cast("string")) % folds != held_out
 
 
+class _Hashes(dict):
+    """64-bit hashes of words, remembered by a Python worker up to REMEMBERED words."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
+_HASHES = _Hashes()
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash for each word of a text, in order. Capitals A-Z count as small letters."""
+    found = (text or "").encode().lower().split()
+    return np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from a table in the shared checkpoint folder.
 
