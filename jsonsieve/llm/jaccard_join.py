@@ -31,7 +31,7 @@ from jsonsieve.operators.joins import small_side
 #: n-grams are ordered by how common they are; this many counters tell.
 COUNTERS = 1 << 18
 #: Rounds in which each set compares with one set of another group, before all that are left do.
-STAR_ROUNDS = 2
+STAR_ROUNDS = 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -163,8 +163,12 @@ def _fitting(a: str, b: str, percent: int) -> Column:
 
 def leading_pairs(labelled: DataFrame, percent: int) -> DataFrame:
     """For each set the one it meets most often among the first sets of its lists, if that
-    is of another group."""
-    first = labelled.groupBy("gram").agg(F.min(F.struct("n", "node", "label")).alias("first"))
+    is of another group.
+
+    The first set of a list is the one that meets the most others in all its lists: the
+    text that others were copied from, as each copy's own changes meet nobody."""
+    meeting = labelled.groupBy("node").agg(F.sum("k").alias("meets"))
+    first = labelled.join(meeting, "node").groupBy("gram").agg(F.max(F.struct("meets", "node", "n", "label")).alias("first"))
     meetings = labelled.join(first, "gram").where((F.col("label") != F.col("first.label")) & _fitting("n", "first.n", percent))
     return meetings.groupBy("node", F.col("first.node").alias("other")).count().groupBy("node").agg(
         F.max_by("other", F.struct("count", "other")).alias("other")).select(
@@ -209,10 +213,11 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     # A fixed share of the documents sets the order of n-grams, not what is compared.
     commonness = common_grams(sets_of(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0), width))
     light = light_size(width, percent)
-    links = cut(subset_links(sets.where((F.col("n") > 0) & (F.col("n") <= light)), percent, light))
+    few = small_side(rows.where((F.col("n") > 0) & (F.col("n") <= light)).select("doc_id").distinct())
+    links = cut(subset_links(cut(sets_of(documents.join(few, "doc_id", "left_semi"), width)), percent, light))
 
     lists = listed(sets, percent, commonness, -(-percent * light // 100))
-    met = cut(lists.withColumn("k", F.count("*").over(Window.partitionBy("gram"))).where("k > 1").drop("k"))
+    met = cut(lists.withColumn("k", F.count("*").over(Window.partitionBy("gram"))).where("k > 1"))
     concerned = rows.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     concerned = small_side(concerned.withColumnRenamed("node", "concerned"))
     compared = cut(sets_of(documents.join(concerned.select("doc_id"), "doc_id", "left_semi"), width).join(
