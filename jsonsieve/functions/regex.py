@@ -9,6 +9,7 @@ flag, group number and back-reference of the original pattern.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,12 @@ def full_match(text: Column, pattern: str) -> Column:
     return text.rlike(anchor(pattern))
 
 
+def _require_pattern_error(err: PySparkException) -> None:
+    """Raise ``err`` again unless it says that a pattern does not compile."""
+    if "INVALID_PARAMETER_VALUE.PATTERN" not in str(err) and "PatternSyntaxException" not in str(err):
+        raise err
+
+
 def check_patterns(spark: SparkSession, patterns: list[str]) -> list[tuple[bool, bool | None]]:
     """:func:`check_pattern` for many patterns, in one constant query when all are valid."""
     if not patterns:
@@ -57,7 +64,8 @@ def check_patterns(spark: SparkSession, patterns: list[str]) -> list[tuple[bool,
         row = spark.range(1).select(
             *[F.lit("").rlike(p).alias(f"v{i}") for i, p in enumerate(patterns)],
             *[F.lit("").rlike(anchor(p)).alias(f"e{i}") for i, p in enumerate(patterns)]).collect()[0]
-    except Exception:  # at least one pattern does not compile; find which
+    except PySparkException as err:
+        _require_pattern_error(err)  # at least one pattern does not compile; find which
         return [check_pattern(spark, p) for p in patterns]
     return [(True, bool(row[f"e{i}"])) for i in range(len(patterns))]
 
@@ -72,7 +80,8 @@ def check_pattern(spark: SparkSession, pattern: str) -> tuple[bool, bool | None]
     """
     try:
         spark.range(1).select(F.lit("").rlike(pattern)).collect()
-    except Exception:  # any compile error of the JVM regex engine
+    except PySparkException as err:
+        _require_pattern_error(err)
         return False, None
     empty = spark.range(1).select(F.lit("").rlike(anchor(pattern))).collect()[0][0]
     return True, bool(empty)

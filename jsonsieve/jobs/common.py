@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans.rules import Rule, load_rules, require_valid
-from ..sources.spread import spread
 from ..sources.tables import read_records, read_table
 
 # The sensor topic most jobs work on, and the rules the service runs on it.
@@ -20,18 +20,18 @@ DEWPOINT_RULE = Rule.dropping("no_dewpoint_ids", HOME_TOPIC, "entity_id",
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded sensor records, spread over all cores when the input is narrow."""
-    return spread(read_records(spark, tables_dir, "state_changes"))
+    """Decoded sensor records."""
+    return read_records(spark, tables_dir, "state_changes")
 
 
 def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Rows of one topic; the predicate reaches the parquet scan."""
-    return records(spark, tables_dir).filter(f"topic = '{name}'")
+    return records(spark, tables_dir).filter(F.col("topic") == name)
 
 
 def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Binary catalogue frames, spread over all cores when the input is narrow."""
-    return spread(read_table(spark, tables_dir, "topic_frames"))
+    """Binary catalogue frames."""
+    return read_table(spark, tables_dir, "topic_frames")
 
 
 def configured_rules(spark: SparkSession, tables_dir: str, validate: bool = True) -> list[Rule]:

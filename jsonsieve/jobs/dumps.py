@@ -8,7 +8,6 @@ from ..operators.dumps import dump_audit, replay
 from ..plans.rules import Rule
 from ..session import run_dir
 from ..sources.files import write_dump_lines
-from ..sources.spread import spread
 from ..sources.tables import read_table
 from .common import BATTERY_RULE, DEWPOINT_RULE
 
@@ -17,8 +16,8 @@ DUMP_RULES: dict[str, Rule] = {"battery_": BATTERY_RULE, "thermal_comfort_": DEW
 
 
 def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of the topic dumps, spread over all cores when the input is narrow."""
-    return spread(read_table(spark, tables_dir, "dump_lines"))
+    """Lines of the topic dumps."""
+    return read_table(spark, tables_dir, "dump_lines")
 
 
 def dump_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,12 +36,12 @@ def json_field_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The friendly name of every record by the lenient walk."""
     recs = records(spark, tables_dir)
     return (recs.select(*COORDINATES, json_field("value", "attributes.friendly_name").alias("field"))
-            .dropDuplicates(list(COORDINATES)))
+            .distinct())
 
 
 def json_field_multi_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven fields per record from one parse."""
-    return A.fields(records(spark, tables_dir), MULTI_PATHS).dropDuplicates(list(COORDINATES))
+    return A.fields(records(spark, tables_dir), MULTI_PATHS).distinct()
 
 
 def field_full_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def field_full_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (records(spark, tables_dir)
             .select(*COORDINATES, got["field"].alias("field"))
             .select(*COORDINATES, "field", full_match(F.col("field"), "[0-9]{1,2}").alias("matched"))
-            .dropDuplicates(list(COORDINATES)))
+            .distinct())
 
 
 def keep_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def rule_change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = Rule.dropping("new", HOME_TOPIC, "entity_id", "sensor\\..*_dewpoint")
     got = with_parsed("value", lambda root: F.struct(field_of(root, "entity_id").alias("field")))
     per = (topic(spark, tables_dir, HOME_TOPIC).select(*COORDINATES, got["field"].alias("field"))
-           .dropDuplicates(list(COORDINATES)))
+           .distinct())
     old_fwd = ~full_match(F.col("field"), old.filter_pattern)
     new_fwd = ~full_match(F.col("field"), new.filter_pattern)
     change = F.when(new_fwd & ~old_fwd, "gained").when(old_fwd & ~new_fwd, "lost")

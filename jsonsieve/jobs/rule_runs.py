@@ -157,23 +157,22 @@ def rule_overlap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     topics = sorted({a.input_topic for a, _ in pairs})
     per = (records(spark, tables_dir).filter(F.col("topic").isin(topics))
            .select("topic", "partition", "offset", plan.flags().alias("f"))
-           .dropDuplicates(["topic", "partition", "offset"]))
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        on = F.col("topic") == a.input_topic
-        fa, fb = F.col("f")[f"r{idx[a.name]}"], F.col("f")[f"r{idx[b.name]}"]
-        aggs += [F.count_if(on & fa & fb).alias(f"both{k}"), F.count_if(on & fa & ~fb).alias(f"a{k}"),
-                 F.count_if(on & ~fa & fb).alias(f"b{k}"), F.count_if(on & ~fa & ~fb).alias(f"n{k}")]
+           .distinct())
+    # Records fall into few combinations of flags, so pairs are formed from those, not from records.
+    combinations = per.groupBy("topic", "f").agg(F.count(F.lit(1)).alias("n"))
+    schema = "input_topic string, rule_a string, rule_b string"
+    listed = spark.createDataFrame([(a.input_topic, a.name, b.name) for a, b in pairs], schema)
     if not pairs:
-        return spark.createDataFrame([], "input_topic string, rule_a string, rule_b string, "
-                                         "both bigint, only_a bigint, only_b bigint, neither bigint")
-    got = per.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a.input_topic).alias("input_topic"), F.lit(a.name).alias("rule_a"),
-                              F.lit(b.name).alias("rule_b"), F.col(f"both{k}").alias("both"),
-                              F.col(f"a{k}").alias("only_a"), F.col(f"b{k}").alias("only_b"),
-                              F.col(f"n{k}").alias("neither"))
-                     for k, (a, b) in enumerate(pairs)])
-    return got.select(F.inline(rows))
+        return listed.selectExpr("*", *[f"0L AS {c}" for c in ("both", "only_a", "only_b", "neither")])
+    flags = F.array(*[F.struct(
+        F.lit(a.name).alias("rule_a"), F.lit(b.name).alias("rule_b"), F.lit(a.input_topic).alias("input_topic"),
+        F.col("f")[f"r{idx[a.name]}"].alias("fa"), F.col("f")[f"r{idx[b.name]}"].alias("fb")) for a, b in pairs])
+    found = combinations.select("topic", "n", F.inline(flags)).where("topic = input_topic")
+    rows = lambda fate: F.coalesce(F.sum(F.when(fate, F.col("n"))), F.lit(0))
+    return (listed.join(found.drop("topic"), ["input_topic", "rule_a", "rule_b"], "left")
+            .groupBy("input_topic", "rule_a", "rule_b")
+            .agg(rows(F.col("fa") & F.col("fb")).alias("both"), rows(F.col("fa") & ~F.col("fb")).alias("only_a"),
+                 rows(~F.col("fa") & F.col("fb")).alias("only_b"), rows(~F.col("fa") & ~F.col("fb")).alias("neither")))
 
 
 def duplicate_output_records_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def status_rows(records: DataFrame, path: str, payload: str = "value") -> DataFr
     """``topic, partition, offset, status, field`` once per record."""
     st = records.select(*COORDINATES, field_status(payload, path).alias("_s"))
     return (st.select(*COORDINATES, "_s.status", "_s.field")
-            .dropDuplicates(list(COORDINATES)))
+            .distinct())
 
 
 def status_counts(records: DataFrame, path: str, by: Sequence[str | F.Column] = ("topic",),
@@ -41,7 +41,7 @@ def path_coverage(records: DataFrame, paths: Sequence[str], payload: str = "valu
     names = {f"p{i}": p for i, p in enumerate(paths)}
     per_record = (records.select(*COORDINATES, field_statuses(payload, names).alias("_s"))
                   .select(*COORDINATES, *[F.col("_s")[n].alias(n) for n in names])
-                  .dropDuplicates(list(COORDINATES)))
+                  .distinct())
     long = per_record.select("topic", F.inline(F.array(*[
         F.struct(F.lit(p).alias("path"), F.col(n).alias("status")) for n, p in names.items()])))
     return (long.groupBy("topic", "path")
@@ -55,7 +55,7 @@ def walk_differences(records: DataFrame, paths: Sequence[str], payload: str = "v
         (field_of(root, p) != strict_of(root, p)).alias(n) for n, p in names.items()]))
     per_record = (records.select(*COORDINATES, diff.alias("d"))
                   .select(*COORDINATES, *[F.col("d")[n].alias(n) for n in names])
-                  .dropDuplicates(list(COORDINATES)))
+                  .distinct())
     long = per_record.select("topic", F.inline(F.array(*[
         F.struct(F.lit(p).alias("path"), F.col(n).alias("differs")) for n, p in names.items()])))
     return (long.groupBy("topic", "path")
@@ -65,7 +65,7 @@ def walk_differences(records: DataFrame, paths: Sequence[str], payload: str = "v
 def tombstones(records: DataFrame, payload: str = "value") -> DataFrame:
     """Records whose payload is null, once each, with key and timestamp."""
     return (records.filter(F.col(payload).isNull())
-            .select(*COORDINATES, "key", "timestamp").dropDuplicates(list(COORDINATES)))
+            .select(*COORDINATES, "key", "timestamp").distinct())
 
 
 def oversized(records: DataFrame, limit_bytes: int, payload: str = "value") -> DataFrame:
@@ -73,7 +73,7 @@ def oversized(records: DataFrame, limit_bytes: int, payload: str = "value") -> D
     size = utf8_size(F.col(payload))
     return (records.filter(size > limit_bytes)
             .select(*COORDINATES, "key", size.cast("int").alias("value_bytes"))
-            .dropDuplicates(list(COORDINATES)))
+            .distinct())
 
 
 def field_profile(records: DataFrame, path: str, payload: str = "value") -> DataFrame:

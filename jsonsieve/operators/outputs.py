@@ -46,7 +46,7 @@ def top_keys(routed: DataFrame, k: int = 10) -> DataFrame:
 def compacted(records: DataFrame) -> DataFrame:
     """Latest record per non-null key (timestamp, then coordinates); null payloads delete."""
     latest = F.max(F.struct("timestamp", "topic", "partition", "offset", "value"))
-    return (records.filter(F.col("key").isNotNull()).dropDuplicates(list(COORDINATES))
+    return (records.filter(F.col("key").isNotNull())
             .groupBy("key").agg(latest.alias("_l"))
             .filter(F.col("_l.value").isNotNull())
             .select("key", "_l.topic", "_l.partition", "_l.offset", "_l.timestamp", "_l.value"))

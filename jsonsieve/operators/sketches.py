@@ -23,7 +23,9 @@ def approx_distinct(df: DataFrame, by: Sequence[str], item: Column | str,
     A theta sketch counts exactly until it holds ``2**lg_entries`` values, so
     small answers are exact and large ones are within a few per mille.
     """
-    sketch = F.theta_sketch_agg(item, lg_entries)
+    item = F.col(item) if isinstance(item, str) else item
+    # The sketch passes over empty text, so every item gets a character in front.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), item.cast("string")), lg_entries)
     return df.groupBy(*by).agg(F.theta_sketch_estimate(sketch).cast("long").alias("approx_keys"))
 
 
@@ -71,6 +73,6 @@ def size_quantiles(df: DataFrame, by: Sequence[str], size: Column,
     """Approximate quantiles (rank error about ``1/accuracy``) and the exact maximum."""
     q = F.percentile_approx(size, list(quantiles), accuracy)
     names = [f"p{int(round(x * 100))}" for x in quantiles]
-    got = df.filter(size.isNotNull()).groupBy(*by).agg(q.alias("_q"), F.max(size).alias("max_bytes"))
+    got = df.groupBy(*by).agg(q.alias("_q"), F.max(size).alias("max_bytes"))
     return got.select(*by, *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(names)],
                       F.col("max_bytes").cast("int"))

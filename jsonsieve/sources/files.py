@@ -6,7 +6,8 @@ file's earlier splits, found from a small per-split summary (one row per
 split) with a running sum; no task ever holds a whole file. Lines are split on
 line feeds only, so a trailing carriage return stays part of the line. The line
 reader drops a byte-order mark at the start of a file; it is put back on line
-1 when the file's size shows three bytes more than its lines hold.
+1 when the file's size shows three bytes more than its lines hold. The size of a
+compressed file says nothing about its text, so its lines stay as the reader gives them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from ..functions.text import BOM
 from ..operators.joins import small_side
 
 LINE_COLUMNS = ("file_name", "line_no", "line")
+# Endings by which the reader knows compressed text.
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
 def raw_lines(spark: SparkSession, path: str, stream: bool = False,
@@ -56,8 +59,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     splits = splits.select(
         "_path", "_block", "_first_id",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        ((F.first("_size").over(per_file) - F.sum("_bytes").over(per_file)
-          - F.sum("_n").over(per_file)) >= 2).alias("_bom"))
+        (((F.first("_size").over(per_file) - F.sum("_bytes").over(per_file)
+          - F.sum("_n").over(per_file)) >= 2)
+         & ~F.col("_path").rlike(COMPRESSED)).alias("_bom"))
     numbered = with_id.join(small_side(splits), ["_path", "_block"])
     line_no = F.col("_before") + F.col("_id") - F.col("_first_id") + 1
     line = F.when((line_no == 1) & F.col("_bom"), F.concat(F.lit(BOM), "line")).otherwise(F.col("line"))

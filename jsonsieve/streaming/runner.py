@@ -76,20 +76,14 @@ def with_session_conf(spark: SparkSession, settings: dict[str, str], start: Call
                 spark.conf.set(k, v)
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a small streaming state: the session's shuffle partitions,
-    but no more than the cluster has cores."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, spark.sparkContext.defaultParallelism))
-
-
 def start_stateful(spark: SparkSession, start: Callable[[], StreamingQuery],
                    partitions: int | None = None) -> StreamingQuery:
-    """Start a stateful query with ``partitions`` state partitions.
+    """Start a stateful query with ``partitions`` state partitions, by default as many as
+    the session's shuffles have.
 
     A streaming query keeps the shuffle partition count it first started with
     (it is recorded in its checkpoint), so the session setting is changed only
     while the query starts and then put back.
     """
-    n = partitions or state_partitions(spark)
-    return with_session_conf(spark, {"spark.sql.shuffle.partitions": str(n)}, start)
+    settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    return with_session_conf(spark, settings, start)
