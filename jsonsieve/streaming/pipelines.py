@@ -17,16 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.counts import count_columns
+from ..operators.counts import count_columns, counts_per_rule
 from ..plans.routing import RulePlan
 from ..plans.rules import Rule, require_valid
 from ..sources.sinks import ROUTED_COLUMNS, ROUTED_SCHEMA
 from ..sources.tables import RECORD_COLUMNS
-from .runner import await_all, observed_totals, start_stateful, with_session_conf
+from .runner import await_all, start_stateful
 
-METRICS_NAME = "rule_counts"
-# Progress reports a metered run keeps per query, so that every batch's counts are summed.
-PROGRESS_KEPT = 1_000_000
+COUNT_SCHEMA = "rule_name string, in_count bigint, out_count bigint, filtered_count bigint"
 
 
 def checkpoint_of(folder: str) -> str:
@@ -52,13 +50,11 @@ def append_to_folder(df: DataFrame, folder: str, name: str, once: bool = True,
 
 
 def start_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[Rule], root: str,
-                       once: bool = True, metered: bool = False,
-                       on_null: str = "unreadable") -> dict[str, StreamingQuery]:
+                       once: bool = True, on_null: str = "unreadable") -> dict[str, StreamingQuery]:
     """Start one query per output topic of ``rules``; all rules are checked first.
 
-    With ``metered``, each query observes per-rule in and out counts under
-    :data:`METRICS_NAME` in every micro-batch. ``on_null="fail"`` stops a query
-    at the first null payload (see :func:`jsonsieve.plans.routing.null_policy`).
+    ``on_null="fail"`` stops a query at the first null payload (see
+    :func:`jsonsieve.plans.routing.null_policy`).
     """
     require_valid(spark, rules)
     started: dict[str, StreamingQuery] = {}
@@ -67,7 +63,7 @@ def start_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[R
             plan = RulePlan(rules, outputs=[topic], on_null=on_null)
             if not plan.chains:
                 continue
-            routed = plan.route(source, METRICS_NAME if metered else None).select(*ROUTED_COLUMNS)
+            routed = plan.route(source).select(*ROUTED_COLUMNS)
             started[topic] = append_to_folder(routed, folder_of(root, topic), f"rules-{topic}", once)
     except Exception:
         for q in started.values():
@@ -80,14 +76,43 @@ def run_rule_streams(spark: SparkSession, source: DataFrame, rules: Sequence[Rul
                      metered: bool = False, on_null: str = "unreadable") -> dict[str, int] | None:
     """Process everything available with every rule, then stop.
 
-    Returns per-rule totals ``<rule>_in`` and ``<rule>_out`` summed over all
-    micro-batches when ``metered``.
+    With ``metered``, returns the totals of :func:`counted_totals`, earlier runs on the
+    same ``root`` included.
     """
-    keep_all = {"spark.sql.streaming.numRecentProgressUpdates": str(PROGRESS_KEPT)}
-    queries = with_session_conf(spark, keep_all if metered else {}, lambda: start_rule_streams(
-        spark, source, rules, root, True, metered, on_null))
-    await_all(spark, list(queries.values()))
-    return observed_totals(list(queries.values()), METRICS_NAME) if metered else None
+    queries = list(start_rule_streams(spark, source, rules, root, True, on_null).values())
+    counts = f"{root.rstrip('/')}/_counts"
+    if metered:
+        queries.append(count_stream(source, rules, counts, on_null=on_null))
+    await_all(spark, queries)
+    return counted_totals(spark, counts) if metered else None
+
+
+def count_stream(source: DataFrame, rules: Sequence[Rule], folder: str, once: bool = True,
+                 on_null: str = "unreadable") -> StreamingQuery:
+    """Start counting what each rule reads, forwards and removes, from one parse per record.
+
+    Every micro-batch has its own folder, named by its id, which a repeated batch
+    replaces. The counts last as long as the checkpoint beside them and can be read
+    while the query runs.
+    """
+    plan = RulePlan(rules, on_null=on_null)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (counts_per_rule(batch.sparkSession, plan.decisions(batch), rules).select("rule_name", "in_count", "out_count", "filtered_count")
+         .write.mode("overwrite").parquet(f"{folder}/batch={batch_id}"))
+
+    trigger = {"availableNow": True} if once else {"processingTime": "10 seconds"}
+    return (source.writeStream.foreachBatch(store).queryName(f"counts-{uuid.uuid4().hex[:8]}")
+            .option("checkpointLocation", checkpoint_of(folder)).trigger(**trigger).start())
+
+
+def counted_totals(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Totals ``<rule>_in`` and ``<rule>_out`` over all micro-batches that a
+    :func:`count_stream` has finished, in this run and earlier ones."""
+    spark.createDataFrame([], COUNT_SCHEMA).write.mode("ignore").parquet(f"{folder}/batch=-1")  # for a run without input
+    rows = spark.read.schema(COUNT_SCHEMA).parquet(folder).groupBy("rule_name").agg(
+        F.sum("in_count").alias("n_in"), F.sum("out_count").alias("n_out")).collect()
+    return {f"{r.rule_name}_{side}": r[f"n_{side}"] for r in rows for side in ("in", "out")}
 
 
 def read_rule_folders(spark: SparkSession, root: str, topics: Sequence[str]) -> DataFrame:

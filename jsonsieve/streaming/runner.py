@@ -1,4 +1,4 @@
-"""Running groups of streaming queries and summing their observed metrics."""
+"""Running groups of streaming queries."""
 
 from __future__ import annotations
 
@@ -37,27 +37,6 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_secon
         pending = [q for q in pending if q.isActive]
 
 
-def observed_totals(queries: Sequence[StreamingQuery], name: str) -> dict[str, int]:
-    """Sum of the metrics observed as ``name`` over every micro-batch of ``queries``.
-
-    Read from each query's progress history, each batch once by its id; batches
-    that read nothing carry no metrics and add nothing. Start the queries with
-    :func:`with_session_conf` raising ``spark.sql.streaming.numRecentProgressUpdates``
-    so that the history holds every batch of the run.
-    """
-    out: dict[str, int] = {}
-    for q in queries:
-        seen: dict[int, dict[str, int]] = {}
-        for p in q.recentProgress:
-            row = (p.observedMetrics or {}).get(name)
-            if row is not None:
-                seen[p.batchId] = {k: int(v or 0) for k, v in row.asDict().items()}
-        for metrics in seen.values():
-            for k, v in metrics.items():
-                out[k] = out.get(k, 0) + v
-    return out
-
-
 def with_session_conf(spark: SparkSession, settings: dict[str, str], start: Callable[[], T]) -> T:
     """Run ``start`` (which starts queries) with session settings changed, then put them back.
 

@@ -8,7 +8,7 @@ import pytest
 
 from jsonsieve.plans import Rule
 from jsonsieve.sources.tables import RECORD_SCHEMA, read_folder_stream
-from jsonsieve.streaming.pipelines import start_rule_streams
+from jsonsieve.streaming.pipelines import run_rule_streams, start_rule_streams
 from jsonsieve.streaming.runner import await_all
 
 
@@ -32,7 +32,6 @@ def test_metered_counts_sum_over_micro_batches(spark, data_dir):
     from jsonsieve.jobs import rule_runs
     from jsonsieve.jobs.common import configured_rules
     from jsonsieve.sources.tables import read_records
-    from jsonsieve.streaming.pipelines import run_rule_streams
     folder = os.path.join(data_dir, "sf0.01")
     inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/inbox"
     read_records(spark, folder).repartition(4).write.parquet(inbox)
@@ -42,3 +41,19 @@ def test_metered_counts_sum_over_micro_batches(spark, data_dir):
     want = {r.rule_name: (r.in_count, r.out_count)
             for r in rule_runs.run_filter_rules_metered(spark, folder).collect()}
     assert {n: (got.get(f"{n}_in", 0), got.get(f"{n}_out", 0)) for n in want} == want
+
+
+def test_counts_carry_on_after_a_restart(spark):
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    inbox, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") + x for x in ("/inbox", "/out"))
+    rules = [Rule.keep("only_x", "a", "e", "x", "out.a")]
+
+    def run(offset):
+        rows = [("a", 0, offset + i, t, None, f'{{"e":"{e}"}}', []) for i, e in enumerate("xxy")]
+        spark.createDataFrame(rows, RECORD_SCHEMA).write.mode("append").parquet(inbox)
+        return run_rule_streams(spark, read_folder_stream(spark, inbox, RECORD_SCHEMA), rules, root, metered=True)
+
+    assert run(0) == {"only_x_in": 3, "only_x_out": 2}
+    assert run(3) == {"only_x_in": 6, "only_x_out": 4}
+    assert run_rule_streams(spark, read_folder_stream(spark, inbox, RECORD_SCHEMA), rules, root, metered=True) == {
+        "only_x_in": 6, "only_x_out": 4}  # nothing new
