@@ -142,7 +142,7 @@ def listed(sets: DataFrame, percent: int, commonness: np.ndarray, smallest: int)
                                        pa.array(sizes[row[kept]]), pa.array(place[kept])], ["gram", "node", "n", "place"])
 
     return sets.where(F.col("n") >= smallest).select("node", "n", "grams").mapInArrow(
-        postings, "gram long, node long, n long, place long").distinct()
+        postings, "gram long, node long, n long, place long").repartition("gram").distinct()
 
 
 def light_size(width: int, percent: int) -> int:
@@ -197,7 +197,7 @@ def similar(pairs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
             for side in "ab")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     return pairs.join(a, "a").join(b, "b").where(
-        (100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+        (100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
 
 
 def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -221,7 +221,7 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     concerned = rows.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     concerned = small_side(concerned.withColumnRenamed("node", "concerned"))
     compared = cut(sets_of(documents.join(concerned.select("doc_id"), "doc_id", "left_semi"), width).join(
-        concerned, ["doc_id"]).where("node = concerned").select("node", "n", "grams").dropDuplicates(["node"]))
+        concerned, ["doc_id"]).where("node = concerned").select("node", "n", "grams"))
 
     tested = None
     groups = components(links)
