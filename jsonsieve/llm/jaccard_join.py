@@ -45,10 +45,9 @@ def partner_sizes(n: int, percent: int) -> range:
     return range(-(-percent * n // 100), 100 * n // percent + 1)
 
 
-def shingles(text: str | None, width: int) -> np.ndarray:
+def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     """Distinct hashes of all ``width`` words in a row, sorted; of the whole text if it is
-    shorter. Capitals A-Z count as small letters."""
-    hashes = word_hashes(text)
+    shorter. Takes the hashes of the words."""
     if len(hashes) <= width:
         return np.array([xxhash.xxh3_64_intdigest(hashes.tobytes())] if len(hashes) else [], np.uint64).view(np.int64)
     n, grams = len(hashes) - width + 1, np.zeros(len(hashes) - width + 1, np.uint64)
@@ -61,7 +60,8 @@ def sets_of(documents: DataFrame, width: int, with_grams: bool = True) -> DataFr
     """``doc_id``, ``node`` (the set's name), ``n`` (its size) and ``grams`` of every document."""
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [shingles(t, width) for t in batch.column("text").to_pylist()]
+            hashes, counts = word_hashes(batch.column("text").to_pylist())
+            sets = [shingles(h, width) for h in np.split(hashes, np.cumsum(counts)[:-1])]
             names = np.array([xxhash.xxh3_64_intdigest(g.tobytes()) for g in sets], np.uint64).view(np.int64)
             out = {"doc_id": batch.column("doc_id"), "node": pa.array(names), "n": pa.array([len(g) for g in sets], pa.int64())}
             if with_grams:
@@ -211,7 +211,7 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     sets = sets_of(documents, width)
     rows = cut(sets_of(documents, width, with_grams=False))
     # A fixed share of the documents sets the order of n-grams, not what is compared.
-    commonness = common_grams(sets_of(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0), width))
+    commonness = common_grams(sets_of(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(32)) == 0), width))
     light = light_size(width, percent)
     few = small_side(rows.where((F.col("n") > 0) & (F.col("n") <= light)).select("doc_id").distinct())
     links = cut(subset_links(cut(sets_of(documents.join(few, "doc_id", "left_semi"), width)), percent, light))

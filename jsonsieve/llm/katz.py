@@ -64,8 +64,8 @@ def count_words(training: DataFrame) -> Words:
     """Counts over all texts of ``training``, each with one end token."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=32 << 20):
-            hashes = [word_hashes(t) for t in batch.column("text").to_pylist()]
-            found, n = np.unique(np.concatenate([*hashes, np.full(len(hashes), END)]), return_counts=True)
+            hashes, counts = word_hashes(batch.column("text").to_pylist())
+            found, n = np.unique(np.concatenate([hashes, np.full(len(counts), END)]), return_counts=True)
             yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
     counts = cut(training.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
@@ -86,10 +86,9 @@ def pairs_of(documents: DataFrame, parts: int, hot: np.ndarray) -> DataFrame:
     """
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=32 << 20):
-            hashes = [word_hashes(t) for t in batch.column("text").to_pylist()]
-            sizes = np.array([len(h) + 1 for h in hashes])
-            ends = np.cumsum(sizes)
-            second = np.concatenate([x for h in hashes for x in (h, [END])]).astype(np.uint64)
+            hashes, counts = word_hashes(batch.column("text").to_pylist())
+            sizes, ends = counts + 1, np.cumsum(counts + 1)
+            second = np.insert(hashes, np.cumsum(counts), END)
             first = np.concatenate([[START], second[:-1]]).astype(np.uint64)
             first[ends[:-1]] = START
             doc = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)

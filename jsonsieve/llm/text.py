@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,6 @@ from jsonsieve.session import run_dir
 
 #: A word is a run of characters other than the ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-REMEMBERED = 1_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -28,23 +26,42 @@ def training_rows(doc_id: Column, folds: int, held_out: int = 2) -> Column:
     return F.crc32(doc_id.cast("string")) % folds != held_out
 
 
-class _Hashes(dict):
-    """64-bit hashes of words, remembered by a Python worker up to REMEMBERED words."""
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Well-mixed 64-bit numbers, the same everywhere (the splitmix finaliser)."""
+    x = (numbers.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
 
+#: A number for each byte, with capitals A-Z as small letters and 0 for white space; and one for each place in a word.
+_BYTES = scrambled(np.frombuffer(bytes(range(256)).lower(), np.uint8))
+_BYTES[[9, 10, 11, 12, 13, 32]] = 0
+_PLACES = scrambled(np.arange(4096) + 1000) | np.uint64(1)
 
-_HASHES = _Hashes()
 
+def word_hashes(texts: list[str | None], most: int = 2 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word of all texts, in order, and the number of words of each text.
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash for each word of a text, in order. Capitals A-Z count as small letters."""
-    found = (text or "").encode().lower().split()
-    return np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+    Capitals A-Z count as small letters. A hash is the sum of the word's bytes, each
+    weighted by its place, so all words of about ``most`` bytes are hashed at once.
+    """
+    raw = [(t or "").encode() for t in texts]
+    groups = np.cumsum([len(r) for r in raw]) // most
+    bounds = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(raw)]
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for a, b in zip(bounds, bounds[1:], strict=False):
+        data = np.frombuffer(b" " + b" ".join(raw[a:b]) + b" ", np.uint8)
+        values = _BYTES[data]
+        inner = values != 0
+        starts = np.flatnonzero(inner[1:] & ~inner[:-1]) + 1
+        if len(starts):
+            place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
+            values *= _PLACES[place & 4095] + (place >> 12 << 1).astype(np.uint64)
+            hashes.append(np.add.reduceat(values, starts))
+        ends = np.cumsum([0, *(len(r) + 1 for r in raw[a:b])]) + 1
+        counts.append(np.diff(np.searchsorted(starts, ends)))
+    return np.concatenate(hashes), np.concatenate(counts)
 
 
 def cut(df: DataFrame) -> DataFrame:
