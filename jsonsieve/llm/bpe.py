@@ -20,7 +20,7 @@ from jsonsieve.llm.text import slices
 
 NONE = np.iinfo(np.int32).max
 #: Words remembered by one Python worker before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 ENCODED = "doc_id long, ids binary, decoded string"
 
 

@@ -31,7 +31,7 @@ DISCOUNTED = 5
 #: Words with at least this share of all tokens keep their own probability when a pair is
 #: unseen; rarer and unknown words share theirs evenly.
 LEAST_SHARE = 1e-5
-PAIRS_PER_PART = 4_000_000
+PAIRS_PER_PART = 2_000_000
 SUMS = [f"s{i}" for i in range(DISCOUNTED + 3)]
 TABLE = "part long, docs binary, first binary, second binary, doc binary"
 DOCS = np.dtype([("row", "<i8"), ("doc_id", "<i8"), ("trains", "?")])
@@ -63,7 +63,7 @@ class Words:
 def count_words(training: DataFrame) -> Words:
     """Counts over all texts of ``training``, each with one end token."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=32 << 20):
+        for batch in slices(batches, most=16 << 20):
             hashes, counts = word_hashes(batch.column("text").to_pylist())
             found, n = np.unique(np.concatenate([hashes, np.full(len(counts), END)]), return_counts=True)
             yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
@@ -85,7 +85,7 @@ def pairs_of(documents: DataFrame, parts: int, hot: np.ndarray) -> DataFrame:
     words and of the document's place in the block, packed with zstd.
     """
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=32 << 20):
+        for batch in slices(batches, most=16 << 20):
             hashes, counts = word_hashes(batch.column("text").to_pylist())
             sizes, ends = counts + 1, np.cumsum(counts + 1)
             second = np.insert(hashes, np.cumsum(counts), END)
