@@ -113,7 +113,7 @@ class Part:
     def __init__(self, table: pa.Table, words: Words):
         read = lambda name, kind: [np.frombuffer(zstandard.decompress(x), kind) for x in table.column(name).to_pylist()]
         docs, doc = read("docs", DOCS), read("doc", np.uint32)
-        starts = np.cumsum([0, *map(len, docs)])
+        self.starts = starts = np.cumsum([0, *map(len, docs)])
         self.docs = np.concatenate(docs)
         first, second = (np.concatenate(read(name, np.uint64)) for name in ("first", "second"))
         order = np.lexsort((second, first))
@@ -147,7 +147,7 @@ def discounts(seen: np.ndarray) -> np.ndarray:
 
 
 def score_parts(pairs: DataFrame, words: Words, hot: np.ndarray) -> DataFrame:
-    """What each document gets from each part: ``row``, ``doc_id`` and sums over its tokens."""
+    """The sums of every document: what its block gets from each part, added up block by block."""
     shared = pairs.sparkSession.sparkContext.broadcast((words, hot))
 
     def summed(table: pa.Table) -> pa.Table:
@@ -177,15 +177,23 @@ def score_parts(pairs: DataFrame, words: Words, hot: np.ndarray) -> DataFrame:
         own = np.where(part.firsts == START, words.end_count, count)
         of_token = part.first[part.pair]
         add = lambda values: np.bincount(part.doc, values, len(part.docs))
-        out = {"row": part.docs["row"], "doc_id": part.docs["doc_id"], "n_tokens": np.bincount(part.doc, minlength=len(part.docs)),
-               "n_known": add((own > 0)[of_token] * 1.0).astype(np.int64), "base": add(np.log10(own + 1)[of_token]),
-               "score": add(pair[part.pair])}
-        return pa.table(out).filter(pa.array(out["n_tokens"] > 0))
+        sums = np.stack([add(np.ones(len(part.doc))), add((own > 0)[of_token] * 1.0), add(np.log10(own + 1)[of_token]),
+                         add(pair[part.pair])])
+        blocks = list(zip(part.starts, part.starts[1:], strict=False))
+        return pa.table({"block": [int(part.docs["row"][a]) for a, _ in blocks], "docs": table.column("docs"),
+                         "sums": [zstandard.compress(sums[:, a:b].tobytes(), 1) for a, b in blocks]})
+
+    def added(table: pa.Table) -> pa.Table:
+        docs = np.frombuffer(zstandard.decompress(table.column("docs")[0].as_py()), DOCS)
+        sums = sum(np.frombuffer(zstandard.decompress(x.as_py())) for x in table.column("sums")).reshape(4, -1)
+        return pa.table([pa.array(docs["doc_id"]), *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])],
+                        ["doc_id", "n_tokens", "n_known", "base", "score"])
 
     totals = pairs.groupBy("part").applyInArrow(summed, "key long, " + ", ".join(f"{s} double" for s in SUMS)).groupBy(
         "key").agg(*[F.sum(s).alias(s) for s in SUMS]).agg(F.collect_list(F.struct("key", *SUMS)).alias("totals"))
     return pairs.withColumn("totals", totals.scalar()).groupBy("part").applyInArrow(
-        scored, "row long, doc_id long, n_tokens long, n_known long, base double, score double")
+        scored, "block long, docs binary, sums binary").groupBy("block").applyInArrow(
+        added, "doc_id long, n_tokens long, n_known long, base double, score double")
 
 
 def score_documents(documents: DataFrame, trains: Column) -> DataFrame:
@@ -205,7 +213,6 @@ def score_documents(documents: DataFrame, trains: Column) -> DataFrame:
     hot = np.append(hot[hot != END], START)
     pairs = pairs_of(rows, parts, hot).repartition(parts, "part")
     total = F.col("n_tokens") * F.log10(F.lit(float(words.tokens + words.distinct + 1)))
-    return score_parts(pairs, words, hot).groupBy("row", "doc_id").agg(
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]).select(
+    return score_parts(pairs, words, hot).select(
         F.when(F.col("doc_id") != NULL_ID, F.col("doc_id")).alias("doc_id"), "n_tokens", "n_known",
         F.lit(words.tokens).cast("long").alias("train_tokens"), (F.col("base") - total).alias("base_score"), "score")
