@@ -3,6 +3,7 @@
 Documents are cut into chunks at places that the lines themselves choose: a chunk ends
 where a rolling hash over the last lines' hashes is divisible by a number. A passage
 copied into another document is cut at the same places there, whatever stands before it.
+A long line is a passage of its own and always one chunk, so it is found next to any other.
 Chunks found again anywhere are removed after a comparison of their text; the first one
 stays.
 """
@@ -17,39 +18,43 @@ from jsonsieve.llm.text import word_count
 ROW = ["doc_id", "version"]
 
 
-def chunks_of(text: Column, divisor: int, window: int) -> Column:
-    """Chunks of a text as an array of (``start`` line, ``lines``, ``body``).
+def chunks_of(text: Column, divisor: int, window: int, long_line: int) -> Column:
+    """Chunks of a text as an array of (``start`` line, ``lines``, ``long``, ``body``).
 
     Every line belongs to exactly one chunk. A line ends its chunk when the hash over it
-    and the ``window - 1`` lines before it is divisible by ``divisor``.
+    and the ``window - 1`` lines before it is divisible by ``divisor``. Lines of
+    ``long_line`` words or more are chunks by themselves, marked as ``long``.
     """
     lines = F.split(text, "\n", -1)
+    # A line of n words has 2 * n - 1 characters at least, so words of short lines need no count.
+    is_long = lambda x: (F.octet_length(x) >= 2 * long_line - 1) & (word_count(x) >= long_line)
 
-    def cut_up(lines: Column, hashes: Column) -> Column:
-        rolling = lambda i: F.xxhash64(*[F.get(hashes, i - back) for back in range(window)])
+    def cut_up(lines: Column, marked: Column) -> Column:
+        rolling = lambda i: F.xxhash64(*[F.get(marked, i - back)["hash"] for back in range(window)])
         last = F.size(lines) - 1
-        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (F.pmod(rolling(i), F.lit(divisor)) == 0) | (i == last))
+        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | F.get(marked, i)["long"] | F.get(
+            marked, i + 1)["long"] | (F.pmod(rolling(i), F.lit(divisor)) == 0))
         starts = F.concat(F.array(F.lit(0)), F.transform(ends, lambda e: e + 1))
         return F.zip_with(starts, ends, lambda a, b: F.struct(
-            a.alias("start"), (b - a + 1).alias("lines"),
+            a.alias("start"), (b - a + 1).alias("lines"), F.get(marked, a)["long"].alias("long"),
             F.array_join(F.transform(F.sequence(a, b), lambda i: F.get(lines, i)), "\n").alias("body")))
 
     # The single-element arrays give the lines and their hashes a name, so each is computed once.
     found = F.transform(F.array(lines), lambda ls: F.transform(
-        F.array(F.transform(ls, lambda x: F.xxhash64(x))), lambda hs: F.filter(cut_up(ls, hs), lambda c: c["lines"].isNotNull())))
+        F.array(F.transform(ls, lambda x: F.struct(F.xxhash64(x).alias("hash"), is_long(x).alias("long")))),
+        lambda marked: F.filter(cut_up(ls, marked), lambda c: c["lines"].isNotNull())))
     return F.flatten(F.flatten(found))
 
 
 def repeated_chunks(documents: DataFrame, divisor: int = 3, window: int = 2, long_line: int = 50) -> DataFrame:
     """Chunks that repeat an earlier one: ``doc_id``, ``version``, ``start`` and ``lines``.
 
-    A chunk counts when it has two lines with words, or ``long_line`` words, which is a
-    passage written as one line. Earlier means a smaller ``doc_id``, then an earlier line.
+    A chunk counts when it has two lines with words or is a line of ``long_line`` words. Earlier means a smaller ``doc_id``, then an earlier line.
     """
     chunks = documents.select("doc_id", F.xxhash64("text").alias("version"), F.explode(
-        chunks_of(F.col("text"), divisor, window)).alias("chunk")).select(*ROW, "chunk.*")
+        chunks_of(F.col("text"), divisor, window, long_line)).alias("chunk")).select(*ROW, "chunk.*")
     worded = F.size(F.filter(F.split("body", "\n", -1), lambda x: F.trim(F.translate(x, "\t\x0b\f\r", "    ")) != ""))
-    chunks = chunks.where((worded >= 2) | (word_count(F.col("body")) >= long_line)).withColumn("hash", F.xxhash64("body"))
+    chunks = chunks.where(F.col("long") | (worded >= 2)).withColumn("hash", F.xxhash64("body"))
     again = chunks.groupBy("hash").count().where("count > 1").select("hash")
     likely = chunks.join(again, "hash", "left_semi")
     # Grouping by the text itself is the comparison: chunks that only share a hash stay apart.

@@ -119,6 +119,13 @@ def test_repeated_passage_goes_and_first_stays(spark):
         assert set(got[i].text.split("\n")) <= set(texts[i].split("\n"))
 
 
+def test_long_repeated_line_goes_whatever_stands_beside_it(spark):
+    line = prose(40, 60)
+    docs = [(i, f"{prose(200 + i, 9)}\n{line}\n{prose(300 + i, 9)}", "", "", "", "") for i in range(30)]
+    got = line_chunks.remove_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t if i == 0 else t.replace(line + "\n", "") for i, t, *_ in docs}
+
+
 def test_groups_match_all_pairs(spark):
     rng, texts = random.Random(3), []
     for g in range(12):  # copies with ever more changes, light and heavy
