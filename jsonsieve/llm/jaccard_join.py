@@ -224,14 +224,14 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
         concerned, ["doc_id"]).where("node = concerned").select("node", "n", "grams"))
 
     tested = None
-    groups = components(links)
+    groups = links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     for last in [False] * STAR_ROUNDS + [True]:
         labelled = met.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
         pairs = other_pairs(labelled, percent) if last else leading_pairs(labelled, percent)
         pairs = cut(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs)
         found = cut(similar(pairs, compared, percent))
         tested = tested.union(pairs) if tested else pairs
-        if not found.isEmpty():
+        if not last or not found.isEmpty():
             links = links.union(found)
             groups = components(links)
 
