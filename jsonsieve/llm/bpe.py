@@ -156,7 +156,7 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = _merger(shared.value)
-        for batch in slices(batches):
+        for batch in slices(batches, most=1 << 20):
             ids = merger.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary()),
                                    pa.array([merger.decode(i) for i in ids], pa.string())], ["doc_id", "ids", "decoded"])

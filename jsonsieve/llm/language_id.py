@@ -138,7 +138,7 @@ def identify_language(documents: DataFrame, known: LanguageFilter) -> DataFrame:
     schema = rows.selectExpr("*", "'' AS lang_pred", "0D AS score").schema
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=1 << 20):
             names, scores = shared.value.predict([t or "" for t in batch.column("text").to_pylist()])
             yield pa.record_batch([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                   [*batch.schema.names, "lang_pred", "score"])
