@@ -78,7 +78,9 @@ def common_grams(sets: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            counts += np.bincount(_cell(batch.column("grams").flatten().to_numpy()), minlength=COUNTERS)
+            for start in range(0, batch.num_rows, 1000):
+                grams = batch.column("grams").slice(start, 1000).flatten().to_numpy()
+                counts += np.bincount(_cell(grams), minlength=COUNTERS)
         cells = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
