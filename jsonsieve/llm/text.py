@@ -75,7 +75,7 @@ def cut(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 256 << 10) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about ``most`` bytes of text, so that a batch of long
     texts does not multiply a task's memory. A longer text is a piece of its own."""
     for batch in batches:
