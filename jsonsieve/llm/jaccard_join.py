@@ -14,7 +14,7 @@ its pairs. Sets are named by a 64-bit hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb
 
@@ -56,8 +56,8 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.unique(((grams ^ grams >> np.uint64(32)) * MIX).view(np.int64))
 
 
-def sets_of(documents: DataFrame, width: int, with_grams: bool = True) -> DataFrame:
-    """``doc_id``, ``node`` (the set's name), ``n`` (its size) and ``grams`` of every document."""
+def set_builder(width: int, with_grams: bool = True) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches of ``doc_id`` and ``text`` into small batches of :func:`sets_of`."""
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, counts = word_hashes(batch.column("text").to_pylist())
@@ -69,22 +69,26 @@ def sets_of(documents: DataFrame, width: int, with_grams: bool = True) -> DataFr
                 out["grams"] = pa.ListArray.from_arrays(ends, np.concatenate(sets))
             yield pa.record_batch(list(out.values()), list(out))
 
+    return built
+
+
+def sets_of(documents: DataFrame, width: int, with_grams: bool = True) -> DataFrame:
+    """``doc_id``, ``node`` (the set's name), ``n`` (its size) and ``grams`` of every document."""
     return documents.select("doc_id", "text").mapInArrow(
-        built, "doc_id long, node long, n long" + ", grams array<long>" * with_grams)
+        set_builder(width, with_grams), "doc_id long, node long, n long" + ", grams array<long>" * with_grams)
 
 
-def common_grams(sets: DataFrame) -> np.ndarray:
+def common_grams(documents: DataFrame, width: int) -> np.ndarray:
     """How common n-grams are, on a log scale, by the top bits of their hash."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                grams = batch.column("grams").slice(start, 1000).flatten().to_numpy()
-                counts += np.bincount(_cell(grams), minlength=COUNTERS)
+        for batch in set_builder(width)(batches):
+            np.add.at(counts, _cell(batch.column("grams").flatten().to_numpy()), 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
-    found = sets.select("grams").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = documents.select("doc_id", "text").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")).toPandas()
     scale = np.zeros(COUNTERS, np.uint8)
     scale[found["cell"].to_numpy(int)] = 4 * np.log2(found["n"].to_numpy(float) + 1)
     return scale
@@ -122,29 +126,27 @@ def subset_links(light: DataFrame, percent: int, largest: int) -> DataFrame:
         many.select("small", "large")).where("a != b").distinct()
 
 
-def listed(sets: DataFrame, percent: int, commonness: np.ndarray, smallest: int) -> DataFrame:
-    """Inverted lists (``gram``, ``node``, ``n``, ``place``) of each set's rarest n-grams.
+def listed(documents: DataFrame, width: int, percent: int, commonness: np.ndarray, smallest: int) -> DataFrame:
+    """Inverted lists (``gram``, ``node``, ``n``) of the rarest n-grams of each set of ``smallest`` or more.
 
     Linked sets of size n share at least ``percent`` of n, so they meet among the first
     ``n - percent * n / 100 + 1`` n-grams of any common order.
     """
-    shared = sets.sparkSession.sparkContext.broadcast(commonness)  # COUNTERS bytes
+    shared = documents.sparkSession.sparkContext.broadcast(commonness)  # COUNTERS bytes
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
-                grams = batch.column("grams").flatten().to_numpy()
-                sizes = batch.column("n").to_numpy().astype(np.int64)
-                row = np.repeat(np.arange(len(sizes)), sizes)
-                order = np.lexsort((grams, shared.value[_cell(grams)], row))
-                place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                kept = place <= (sizes - -(-percent * sizes // 100))[row]
-                yield pa.record_batch([pa.array(grams[order][kept]), pa.array(batch.column("node").to_numpy()[row[kept]]),
-                                       pa.array(sizes[row[kept]]), pa.array(place[kept])], ["gram", "node", "n", "place"])
-
-    return sets.where(F.col("n") >= smallest).select("node", "n", "grams").mapInArrow(
-        postings, "gram long, node long, n long, place long").repartition("gram").distinct()
+        for batch in set_builder(width)(batches):
+            grams = batch.column("grams").flatten().to_numpy()
+            sizes = batch.column("n").to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((grams, shared.value[_cell(grams)], row))
+            place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = (place <= (sizes - -(-percent * sizes // 100))[row]) & (sizes >= smallest)[row]
+            yield pa.record_batch([pa.array(grams[order][kept]), pa.array(batch.column("node").to_numpy()[row[kept]]),
+                                   pa.array(sizes[row[kept]])], ["gram", "node", "n"])
+
+    return documents.select("doc_id", "text").mapInArrow(
+        postings, "gram long, node long, n long").repartition("gram").distinct()
 
 
 def light_size(width: int, percent: int) -> int:
@@ -210,15 +212,14 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     nothing. Repeated rows each give a row. Other columns are not carried. An empty table
     gives an empty result.
     """
-    sets = sets_of(documents, width)
     rows = cut(sets_of(documents, width, with_grams=False))
     # A fixed share of the documents sets the order of n-grams, not what is compared.
-    commonness = common_grams(sets_of(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(32)) == 0), width))
+    commonness = common_grams(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(32)) == 0), width)
     light = light_size(width, percent)
     few = small_side(rows.where((F.col("n") > 0) & (F.col("n") <= light)).select("doc_id").distinct())
     links = cut(subset_links(cut(sets_of(documents.join(few, "doc_id", "left_semi"), width)), percent, light))
 
-    lists = listed(sets, percent, commonness, -(-percent * light // 100))
+    lists = listed(documents, width, percent, commonness, -(-percent * light // 100))
     met = cut(lists.withColumn("k", F.count("*").over(Window.partitionBy("gram"))).where("k > 1"))
     concerned = rows.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     concerned = small_side(concerned.withColumnRenamed("node", "concerned"))
