@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jsonsieve.llm.text import word_count
+from jsonsieve.llm.text import WORD_PATTERN
 
 ROW = ["doc_id", "version"]
 
@@ -26,8 +26,9 @@ def chunks_of(text: Column, divisor: int, window: int, long_line: int) -> Column
     ``long_line`` words or more are chunks by themselves, marked as ``long``.
     """
     lines = F.split(text, "\n", -1)
-    # A line of n words has 2 * n - 1 characters at least, so words of short lines need no count.
-    is_long = lambda x: (F.octet_length(x) >= 2 * long_line - 1) & (word_count(x) >= long_line)
+    # Reads a line up to its word number ``long_line`` only.
+    gap = r"[\x20\x09-\x0D]"
+    is_long = lambda x: x.rlike(f"^{gap}*+(?:{WORD_PATTERN}+{gap}++){{{long_line - 1}}}{WORD_PATTERN}")
 
     def cut_up(lines: Column, marked: Column) -> Column:
         rolling = lambda i: F.xxhash64(*[F.get(marked, i - back)["hash"] for back in range(window)])
