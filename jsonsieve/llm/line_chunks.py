@@ -1,85 +1,148 @@
 """Remove passages of several lines that other documents repeat.
 
-Documents are cut into chunks at places that the lines themselves choose: a chunk ends
-where a rolling hash over the last lines' hashes is divisible by a number. A passage
-copied into another document is cut at the same places there, whatever stands before it.
-A long line is a passage of its own and always one chunk, so it is found next to any other.
-Chunks found again anywhere are removed after a comparison of their text; the first one
-stays.
+Two kinds of passages are looked at. Runs are the shortest ones of at least ``long_line``
+words that begin or end at a line: whatever stands around a repeated passage of that many
+words, runs inside it cover all of its lines. Chunks find many shorter passages. They are
+cut at places that the lines themselves choose, where a rolling hash over the last lines'
+hashes is divisible by a number, so a copied passage is cut at the same places. Passages
+found again anywhere are removed after a comparison of their text; the first one stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jsonsieve.llm.text import WORD_PATTERN
+from jsonsieve.llm.text import cut, slices
 
 ROW = ["doc_id", "version"]
+SPAN = [*ROW, "start", "lines"]
+#: Bytes of passages that a task holds at once.
+BODY_BYTES = 1 << 20
 
 
-def chunks_of(text: Column, divisor: int, window: int, long_line: int) -> Column:
-    """Chunks of a text as an array of (``start`` line, ``lines``, ``long``, ``body``).
+def chunk_ends(lines: list[bytes], is_long: np.ndarray, divisor: int, window: int) -> list[int]:
+    """The last line of each chunk; every line belongs to exactly one.
 
-    Every line belongs to exactly one chunk. A line ends its chunk when the hash over it
-    and the ``window - 1`` lines before it is divisible by ``divisor``. Lines of
-    ``long_line`` words or more are chunks by themselves, marked as ``long``.
+    A line ends its chunk when the hash over it and the ``window - 1`` lines before it is
+    divisible by ``divisor``. Long lines are chunks by themselves.
+    """
+    hashes = [xxhash.xxh64_digest(x, 42)[::-1] for x in lines]
+    rolling = np.empty(len(lines), np.uint64)
+    for i in range(len(lines)):
+        mixed = 42
+        for back in range(min(window, i + 1)):
+            mixed = xxhash.xxh64_intdigest(hashes[i - back], mixed)
+        rolling[i] = mixed
+    ends = rolling.view(np.int64) % divisor == 0
+    ends |= is_long
+    ends[:-1] |= is_long[1:]
+    ends[-1] = True
+    return np.flatnonzero(ends).tolist()
+
+
+def runs(words: list[int], least: int) -> set[tuple[int, int]]:
+    """First and last line of the shortest runs of ``least`` words that begin or end at each line with words."""
+    worded = np.flatnonzero(words)
+    before = np.cumsum([0, *(words[i] for i in worded)])
+    last = np.searchsorted(before, before[:-1] + least) - 1
+    first = np.searchsorted(before, before[1:] - least, "right") - 1
+    n = np.arange(len(worded))
+    begin, end = last < len(worded), first >= 0
+    return {*zip(worded[n[begin]].tolist(), worded[last[begin]].tolist(), strict=True),
+            *zip(worded[first[end]].tolist(), worded[n[end]].tolist(), strict=True)}
+
+
+def passages(text: str, divisor: int, window: int, long_line: int) -> Iterator[tuple[int, int, int, int]]:
+    """Runs and chunks of a text as ``start`` line, ``lines``, ``skip`` and ``hash``.
+
+    A chunk counts when it has two lines with words. ``skip`` first lines belong to an equal
+    passage that begins earlier in the text, as where one line is repeated over and over.
     """
-    lines = F.split(text, "\n", -1)
-    # Reads a line up to its word number ``long_line`` only.
-    gap = r"[\x20\x09-\x0D]"
-    is_long = lambda x: x.rlike(f"^{gap}*+(?:{WORD_PATTERN}+{gap}++){{{long_line - 1}}}{WORD_PATTERN}")
-
-    def cut_up(lines: Column, marked: Column) -> Column:
-        rolling = lambda i: F.xxhash64(*[F.get(marked, i - back)["hash"] for back in range(window)])
-        last = F.size(lines) - 1
-        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | F.get(marked, i)["long"] | F.get(
-            marked, i + 1)["long"] | (F.pmod(rolling(i), F.lit(divisor)) == 0))
-        starts = F.concat(F.array(F.lit(0)), F.transform(ends, lambda e: e + 1))
-        return F.zip_with(starts, ends, lambda a, b: F.struct(
-            a.alias("start"), (b - a + 1).alias("lines"), F.get(marked, a)["long"].alias("long"),
-            F.array_join(F.transform(F.sequence(a, b), lambda i: F.get(lines, i)), "\n").alias("body")))
-
-    # The single-element arrays give the lines and their hashes a name, so each is computed once.
-    found = F.transform(F.array(lines), lambda ls: F.transform(
-        F.array(F.transform(ls, lambda x: F.struct(F.xxhash64(x).alias("hash"), is_long(x).alias("long")))),
-        lambda marked: F.filter(cut_up(ls, marked), lambda c: c["lines"].isNotNull())))
-    return F.flatten(F.flatten(found))
-
-
-def repeated_chunks(documents: DataFrame, divisor: int = 3, window: int = 2, long_line: int = 50) -> DataFrame:
-    """Chunks that repeat an earlier one: ``doc_id``, ``version``, ``start`` and ``lines``.
-
-    A chunk counts when it has two lines with words or is a line of ``long_line`` words. Earlier means a smaller ``doc_id``, then an earlier line.
+    lines = text.encode().split(b"\n")
+    words = [len(x.split(None, long_line - 1)) for x in lines]  # counts up to long_line
+    spans = runs(words, long_line)
+    a = 0
+    for b in chunk_ends(lines, np.array(words) == long_line, divisor, window):
+        if sum(n > 0 for n in words[a:b + 1]) >= 2:
+            spans.add((a, b))
+        a = b + 1
+    first_end: dict[int, int] = {}
+    for a, b in sorted(spans):
+        name = xxhash.xxh3_64_intdigest(b"\n".join(lines[a:b + 1]))
+        yield a, b - a + 1, max(0, first_end.get(name, 0) - a), name
+        first_end.setdefault(name, b + 1)
+
+
+def repeated_passages(documents: DataFrame, divisor: int = 3, window: int = 2, long_line: int = 50) -> DataFrame:
+    """Lines of passages that repeat an earlier one: ``doc_id``, ``version``, ``start`` and ``lines``.
+
+    Earlier means a smaller ``doc_id``, then an earlier line. No line is in two rows.
     """
-    chunks = documents.select("doc_id", F.xxhash64("text").alias("version"), F.explode(
-        chunks_of(F.col("text"), divisor, window, long_line)).alias("chunk")).select(*ROW, "chunk.*")
-    worded = F.size(F.filter(F.split("body", "\n", -1), lambda x: F.trim(F.translate(x, "\t\x0b\f\r", "    ")) != ""))
-    chunks = chunks.where(F.col("long") | (worded >= 2)).withColumn("hash", F.xxhash64("body"))
-    again = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    likely = chunks.join(again, "hash", "left_semi")
-    # Grouping by the text itself is the comparison: chunks that only share a hash stay apart.
-    first = likely.groupBy("hash", "body").agg(F.min(F.struct(*ROW, "start")).alias("first")).select("first.*")
-    same = [likely[c].eqNullSafe(first[c]) for c in (*ROW, "start")]
-    return likely.join(first, same, "left_anti").select(*ROW, "start", "lines")
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            of = [list(passages(t, divisor, window, long_line)) if t else [] for t in batch.column("text").to_pylist()]
+            row = np.repeat(np.arange(len(of)), [len(x) for x in of])
+            start, lines, skip, name = np.array([p for x in of for p in x], np.uint64).reshape(-1, 4).T
+            yield pa.record_batch([*(batch.column(c).take(pa.array(row)) for c in ROW), *(
+                pa.array(x.astype(np.int32)) for x in (start, lines, skip)), pa.array(name.astype(np.int64))], names)
+
+    def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for i, (text, spans) in enumerate(zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)):
+                lines, bodies, size = text.encode().split(b"\n"), [], 0
+                for k, s in enumerate(spans, 1):
+                    bodies.append(b"\n".join(lines[s["start"]:s["start"] + s["lines"]]))
+                    size += len(bodies[-1])
+                    if size >= BODY_BYTES or k == len(spans):
+                        own = spans[k - len(bodies):k]
+                        yield pa.record_batch([*(batch.column(c).take(pa.array([i] * len(own))) for c in ROW), *(
+                            pa.array([s[c] for s in own], pa.int32()) for c in ("start", "lines")), pa.array(bodies)], [*SPAN, "body"])
+                        bodies, size = [], 0
+
+    names = [*SPAN, "skip", "hash"]
+    key = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, version long, start int, lines int"
+    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    every = cut(texts.mapInArrow(found, f"{key}, skip int, hash long"))
+    again = every.groupBy("hash").count().where("count > 1").select("hash")
+    likely = cut(every.join(again, "hash", "left_semi").drop("hash").distinct())
+    # Grouping by the text itself is the comparison: passages that only share a hash stay apart.
+    spans = likely.groupBy(*ROW).agg(F.collect_list(F.struct("start", "lines")).alias("spans")).select(
+        F.col("doc_id").alias("its_id"), F.col("version").alias("its_version"), "spans")
+    bodies = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("version") == F.col("its_version"))).select(
+        *ROW, "text", "spans").mapInArrow(with_text, f"{key}, body binary")
+    first = bodies.groupBy("body").agg(F.min(F.struct(*SPAN)).alias("first")).select("first.*")
+    gone = likely.join(first, [likely[c].eqNullSafe(first[c]) for c in SPAN], "left_anti")
+    start, end = F.col("start") + F.col("skip"), F.col("start") + F.col("lines")
+    before = F.max("end").over(Window.partitionBy(*ROW).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
+    return gone.select(*ROW, start.alias("start"), end.alias("end")).withColumn(
+        "start", F.greatest("start", before)).where("start < end").select(*ROW, "start", (F.col("end") - F.col("start")).alias("lines"))
 
 
 def remove_repeated_lines(documents: DataFrame, divisor: int = 3, window: int = 2, long_line: int = 50) -> DataFrame:
-    """``documents`` with repeated chunks taken out of ``text``.
+    """``documents`` with repeated passages taken out of ``text``.
 
     Adds ``removed_lines``; an input column of this name is replaced. All other columns
     and all rows stay, also those whose text becomes empty. A null text stays null. Rows
     equal in ``doc_id`` and ``text`` are one document and are treated alike. An empty
     table gives an empty result.
     """
-    gone = repeated_chunks(documents, divisor, window, long_line).distinct().groupBy(*ROW).agg(
-        F.collect_list(F.struct("start", "lines")).alias("gone")).select(
-        F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"), "gone")
+    gone = cut(repeated_passages(documents, divisor, window, long_line).groupBy(*ROW).agg(
+        F.sort_array(F.collect_list(F.struct("start", "lines"))).alias("gone")).select(
+        F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"), "gone"))
     kept = [c for c in documents.columns if c != "removed_lines"]
     rows = documents.select(*kept).join(
         gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_version")), "left")
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.exists(
-        "gone", lambda g: (i >= g["start"]) & (i < g["start"] + g["lines"]))), "\n")
+    end = lambda i: F.coalesce(F.get("gone", i)["start"] + F.get("gone", i)["lines"], F.lit(0))
+    # What stands before each removed passage, and after the last one. The single-element array names the lines.
+    between = lambda lines: F.flatten(F.transform(F.sequence(F.lit(0), F.size("gone")), lambda i: F.slice(
+        lines, end(i - 1) + 1, F.coalesce(F.get("gone", i)["start"], F.size(lines)) - end(i - 1))))
+    left = F.array_join(F.flatten(F.transform(F.array(F.split("text", "\n", -1)), between)), "\n")
     removed = F.coalesce(F.aggregate("gone", F.lit(0), lambda n, g: n + g["lines"]), F.lit(0))
     return rows.select(*[F.when(F.col("gone").isNull(), F.col(c)).otherwise(left).alias(c) if c == "text" else F.col(c)
                          for c in kept], removed.alias("removed_lines"))

@@ -126,6 +126,21 @@ def test_long_repeated_line_goes_whatever_stands_beside_it(spark):
     assert {r.doc_id: r.text for r in got} == {i: t if i == 0 else t.replace(line + "\n", "") for i, t, *_ in docs}
 
 
+@pytest.mark.parametrize("n", range(2, 9))
+def test_repeated_short_lines_go_whole_whatever_stands_beside_them(spark, n):
+    passages = [[prose(1000 * n + 10 * p + i, 60 // n + 1) for i in range(n)] for p in range(10)]
+    docs = [(i, "\n".join([prose(200 + i, 9), *passages[i % 10], prose(300 + i, 9)]), "", "", "", "") for i in range(30)]
+    got = line_chunks.remove_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got} == {
+        i: (t, 0) if i < 10 else (f"{prose(200 + i, 9)}\n{prose(300 + i, 9)}", n) for i, t, *_ in docs}
+
+
+def test_one_passage_of_a_line_repeated_over_and_over_stays(spark):
+    docs = [(i, "\n".join([prose(5, 10)] * 40), "", "", "", "") for i in range(2)]
+    got = {r.doc_id: r for r in line_chunks.remove_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert got[0].text == "\n".join([prose(5, 10)] * 5) and got[1].text == "" and got[1].removed_lines == 40
+
+
 def test_groups_match_all_pairs(spark):
     rng, texts = random.Random(3), []
     for g in range(12):  # copies with ever more changes, light and heavy
