@@ -187,10 +187,44 @@ def test_continuations_add_up_to_one(spark):
     assert 0 < total < 1 and all(np.isfinite(r.score) for r in got.values())
 
 
-def test_word_pair_distribution_is_normalised():
-    words = katz.Words(20, 4, 3, np.array([2, 10, 11], np.uint64), np.array([3, 8, 6]))
-    others = words.distinct + 1 - 3
-    assert math.isclose(words.probability[:3].sum() + others * words.probability[3], 1.0)
+def word_pair_model(training):
+    """Plain word-pair probabilities with back-off: a function of two words, and its words."""
+    pairs = Counter(p for t in training for p in zip([0, *t.split()], [*t.split(), None], strict=True))
+    single = Counter()
+    for (_, w), n in pairs.items():
+        single[w] += n
+    kept = np.append(katz.discounts(np.array([sum(n == r for n in pairs.values()) for r in range(1, 7)])), 1.0)
+    p1 = lambda w: (single[w] + 1) / (sum(single.values()) + len(single) + 1)
+    after = defaultdict(dict)
+    for (h, w), n in pairs.items():
+        after[h][w] = n
+
+    def p(h, w):
+        seen = after.get(h, {})
+        if not seen:
+            return p1(w)
+        freed = sum(n * (1 - kept[min(n, 6) - 1]) for n in seen.values())
+        whole = sum(seen.values()) + (freed == 0)
+        return seen[w] * kept[min(seen[w], 6) - 1] / whole if w in seen else (
+            (freed or 1) / whole / (1 - sum(map(p1, seen))) * p1(w))
+
+    return p, [*single, "unknown"]
+
+
+@pytest.mark.parametrize("per_part", [2_000_000, 20_000])
+def test_scores_equal_a_plain_word_pair_model(spark, monkeypatch, per_part):
+    monkeypatch.setattr(katz, "PAIRS_PER_PART", per_part)
+    # One word makes up most of the text, so rare words are below one in 100,000.
+    training = ["tick " * 150_000 + "tock", *["tick " * 500] * 20, "rare tick other", "seldom seldom tick", *(prose(i, 80) for i in range(30))]
+    tried = ["tick rare", "tick seldom", "tick never", "other other", "tick tick tick", prose(99, 50), ""]
+    p, words = word_pair_model(training)
+    assert all(math.isclose(sum(p(h, w) for w in words), 1) for h in ("tick", "rare", "seldom", 0, "never"))
+    rows = [(i, t, "", "", "", "") for i, t in enumerate([*training, *tried])]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    got = {r.doc_id: r for r in katz.score_documents(frame, F.col("doc_id") < len(training)).collect()}
+    for i, t in enumerate([*training, *tried]):
+        expected = sum(math.log10(p(*x)) * n for x, n in Counter(zip([0, *t.split()], [*t.split(), None], strict=True)).items())
+        assert math.isclose(got[i].score, expected, rel_tol=1e-9), t[:40]
 
 
 def test_encoding_equals_the_tokenizer_and_decodes_back():
