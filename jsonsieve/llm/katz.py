@@ -9,7 +9,8 @@ All pairs of the corpus, with the texts they stand in, are dealt to partitions b
 first word. A partition counts its pairs, weighs them and adds up what each text gets from
 them, so neither texts nor counts are gathered anywhere whole. It asks for the counts of
 its second words, which are kept by word. First words with a large part of all pairs are
-spread over all partitions by their second word; only their sums meet.
+spread over all partitions by their second word, and pairs with a large part by the texts
+they stand in; only their sums meet.
 """
 
 from __future__ import annotations
@@ -85,6 +86,29 @@ def pair_names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return ((first ^ first >> np.uint64(29)) * MIX + second) * MIX
 
 
+def frequent_pairs(documents: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names, sorted, and first words of all pairs that are a quarter of a part or more; at most ``8 * parts``.
+
+    Such a pair is as frequent in some blocks. What the blocks leave out as rare is less
+    than half of it.
+    """
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=16 << 20):
+            first, second, _ = pair_tokens(batch)
+            names, at, n = np.unique(pair_names(first, second), return_index=True, return_counts=True)
+            often = n * 8 * parts > len(first)
+            yield pa.record_batch([pa.array(np.append(names[often], np.uint64(0)).view(np.int64)), pa.array(
+                np.append(first[at[often]], np.uint64(0)).view(np.int64)), pa.array(np.append(n[often], len(first)))], ["name", "first", "n"])
+
+    found = cut(documents.select("text").mapInArrow(frequent, "name long, first long, n long").groupBy("name", "first").agg(
+        F.sum("n").alias("n")))
+    tokens = found.where("first = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    pairs = found.where((F.col("first") != 0) & (F.col("n") * 8 * parts > tokens)).orderBy("name").toPandas()
+    names, firsts = (pairs[c].to_numpy(np.int64).view(np.uint64) for c in ("name", "first"))
+    order = np.argsort(names)
+    return names[order], firsts[order]
+
+
 def pairs_of(documents: DataFrame, parts: int, hot: np.ndarray, hot_pairs: np.ndarray) -> DataFrame:
     """All word pairs by the part that counts them; ``documents`` has ``trains``.
 
@@ -276,9 +300,9 @@ def score_documents(documents: DataFrame, trains: Column) -> DataFrame:
     words = count_words(rows.where("trains"))
     # Training tokens tell the size of the table near enough to set the number of parts.
     parts = words.tokens // PAIRS_PER_PART + 1
-    hot_pairs = np.zeros(0, np.uint64)
+    hot_pairs, firsts = frequent_pairs(rows, parts)
     often = words.counts.where((F.col("n") * 4 * parts > words.tokens) & (F.col("word") != int(END))).toPandas()
-    hot = np.unique(np.concatenate([often["word"].to_numpy(np.int64).view(np.uint64), [START]]).astype(np.uint64))
+    hot = np.unique(np.concatenate([often["word"].to_numpy(np.int64).view(np.uint64), firsts, [START]]).astype(np.uint64))
     pairs = pairs_of(rows, parts, hot, hot_pairs).repartition(parts, "part")
     total = F.col("n_tokens") * F.log10(F.lit(float(words.total)))
     return score_parts(pairs, words, parts, hot, hot_pairs).select(

@@ -227,6 +227,14 @@ def test_scores_equal_a_plain_word_pair_model(spark, monkeypatch, per_part):
         assert math.isclose(got[i].score, expected, rel_tol=1e-9), t[:40]
 
 
+def test_a_pair_repeated_over_and_over_is_spread_over_parts(spark):
+    rows = spark.createDataFrame([(i, i, "tick " * 1000, True) for i in range(64)], "row long, doc_id long, text string, trains boolean")
+    names, firsts = katz.frequent_pairs(rows, 8)
+    parts = katz.pairs_of(rows.repartition(16), 8, np.append(firsts, katz.START), names).toPandas()
+    tick = [sum(map(len, katz.unpacked(katz.pa.table({"n": [n]}), "n", np.uint32))) for n in parts["n"]]
+    assert parts["part"].nunique() > 3 and sum(tick) == 64 * 3
+
+
 def test_encoding_equals_the_tokenizer_and_decodes_back():
     definition = tokenizer_file("word_bpe_49k.json").decode()
     theirs, ours = Tokenizer.from_str(definition), bpe.PairMerger(definition)
