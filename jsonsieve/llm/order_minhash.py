@@ -17,6 +17,8 @@ from jsonsieve.llm.text import cut
 #: A packed pair holds 40 bits of hash above 23 bits of position.
 PLACE_BITS = 23
 PLACES = (1 << PLACE_BITS) - 1
+#: Longer words are taken character by character, as in scripts without spaces.
+LONGEST_WORD = 32
 
 
 def _named(value: Column, use) -> Column:
@@ -50,11 +52,19 @@ def _occurrences(kmers: Column) -> Column:
     return F.sort_array(_named(by_kmer, numbered))
 
 
+def _words(text: Column) -> Column:
+    """What stands between white space, with the characters of very long words one by one."""
+    words = F.split(text, r"[\x20\x09-\x0D]+")
+    return F.when(text.rlike(rf"[^\x20\x09-\x0D]{{{LONGEST_WORD + 1}}}"), F.flatten(F.transform(words, lambda w: F.when(
+        F.char_length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))).otherwise(words)
+
+
 def fingerprint(text: Column, k: int = 2, slots: int = 64) -> Column:
     """The fingerprint of a text as an array of ``slot:hash`` strings, in slot order.
 
-    Words are what stands between single spaces. Each slot holds the hash of its two
-    smallest pairs in text order, or of the only one; slots without a pair are left out.
+    Words are what stands between white space; of words of more than ``LONGEST_WORD``
+    characters each character counts as one. Each slot holds the hash of its two smallest
+    pairs in text order, or of the only one; slots without a pair are left out.
     An empty text counts as one empty word, a text with fewer than ``k`` words as one k-mer.
     """
     kmers = lambda found: F.transform(F.sequence(F.lit(0), F.greatest(F.size(found) - k, F.lit(0))), lambda i: _packed(
@@ -73,7 +83,7 @@ def fingerprint(text: Column, k: int = 2, slots: int = 64) -> Column:
 
         return F.filter(F.transform(pairs, joined), lambda x: x.isNotNull())
 
-    pairs = _named(F.split(text, " "), lambda found: _occurrences(kmers(found)))
+    pairs = _named(_words(text), lambda found: _occurrences(kmers(found)))
     return _named(_named(pairs, smallest), signature)
 
 

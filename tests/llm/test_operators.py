@@ -257,6 +257,17 @@ def test_fingerprints_see_order_and_next_document(spark):
     assert got[14].near_next > 0.8 > got[0].near_next > got[21].near_next  # cut short, turned round, unrelated
 
 
+def test_fingerprints_see_likeness_without_spaces(spark):
+    # Random characters, made up for the test.
+    signs = [chr(0x4E00 + random.Random(i).randrange(3000)) for i in range(600)]
+    pairs = [("".join(signs), "".join([*signs[:300], "😀", *signs[301:]]), "".join(reversed(signs))),
+             (prose(3, 400).replace(" ", "\n"), (prose(3, 399) + " new").replace(" ", "\n"), prose(4, 400).replace(" ", "\n"))]
+    a, b, c = (order_minhash.fingerprint(F.col(x)) for x in "abc")
+    for r in spark.createDataFrame(pairs, "a string, b string, c string").select(
+            order_minhash.likeness(a, b).alias("near"), order_minhash.likeness(a, c).alias("far")).collect():
+        assert r.near > 0.8 and r.far < 0.3
+
+
 def test_shards_are_even_whole_and_gapless(spark):
     docs = spark.createDataFrame([(i, prose(i % 900, i % 50 + 1), "", "", "", "") for i in range(1500)], SCHEMA)
     rows, texts = sharding.shard_documents(docs, 4).collect(), {r.doc_id: r.text for r in docs.collect()}
