@@ -1,4 +1,4 @@
-"""Byte and text helpers: UTF-8 repair byte by byte, byte-order marks, sizes."""
+"""Byte and text helpers: UTF-8 repair, byte-order marks, sizes."""
 
 from __future__ import annotations
 
@@ -20,28 +20,16 @@ _VALID_SEQUENCE = (
     "|[\\xF1-\\xF3][\\x80-\\xBF]{3}"
     "|\\xF4[\\x80-\\x8F][\\x80-\\xBF]{2}"
 )
-# The replacement character U+FFFD as its three UTF-8 bytes in the Latin-1 view.
-_REPLACEMENT_BYTES = "ï¿½"
-
-
-def _per_byte_repair(raw: Column) -> Column:
-    latin = F.decode(raw, "ISO-8859-1")
-    pieces = F.regexp_extract_all(latin, F.lit(f"({_VALID_SEQUENCE})|[\\x80-\\xFF]"), 0)
-    fixed = F.transform(pieces, lambda p: F.when(p.rlike(f"\\A(?:{_VALID_SEQUENCE})\\z"), p)
-                        .otherwise(F.lit(_REPLACEMENT_BYTES)))
-    return F.encode(F.array_join(fixed, ""), "ISO-8859-1").cast("string")
 
 
 def utf8_text(raw: Column) -> Column:
-    """Text of binary ``raw`` decoded as UTF-8, each invalid byte becoming U+FFFD.
+    """Text of binary ``raw`` decoded as UTF-8.
 
-    Valid bytes, a byte-order mark included, keep their characters; null stays
-    null. Only values that are not valid UTF-8 take the slower repair branch.
+    The longest run of bytes that begins a valid sequence but does not complete it becomes
+    one U+FFFD, and so does each other invalid byte. Valid bytes, a byte-order mark included,
+    keep their characters; null stays null.
     """
-    as_text = raw.cast("string")
-    return F.when(raw.isNull(), F.lit(None).cast("string")) \
-            .when(F.is_valid_utf8(as_text), as_text) \
-            .otherwise(_per_byte_repair(raw))
+    return F.make_valid_utf8(raw.cast("string"))
 
 
 def is_valid_utf8(raw: Column) -> Column:
@@ -49,9 +37,9 @@ def is_valid_utf8(raw: Column) -> Column:
     return F.is_valid_utf8(raw.cast("string"))
 
 
-def invalid_byte_count(raw: Column, repaired: Column) -> Column:
-    """Number of bytes of ``raw`` replaced in ``repaired`` (three bytes for one)."""
-    return ((F.octet_length(repaired) - F.octet_length(raw)) / 2).cast("int")
+def invalid_byte_count(raw: Column) -> Column:
+    """Number of bytes of ``raw`` that belong to no valid UTF-8 sequence."""
+    return F.length(F.regexp_replace(F.decode(raw, "ISO-8859-1"), _VALID_SEQUENCE, ""))
 
 
 def starts_with_bom(raw: Column) -> Column:

@@ -8,7 +8,6 @@ from ..operators import frames as FR
 from ..plans.rules import Rule
 from ..session import run_dir
 from ..sources.frames import decode_frames
-from ..sources.kafka import sink_columns
 from .common import frames
 
 CATALOG_TOPIC = "catalog.items.raw"
@@ -19,7 +18,7 @@ CATALOG_PATHS = {"item_id": "id", "image_width": "image.width",
 
 
 def read_topic_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalogue frames with key and payload decoded as text (bad bytes become
+    """Catalogue frames with key and payload decoded as text (invalid bytes become
     U+FFFD), coordinates, time and headers as stored."""
     return decode_frames(frames(spark, tables_dir))
 
@@ -37,9 +36,12 @@ def invalid_utf8_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passthrough_binary_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frames with a 200-wide image, original bytes; the sink gets key, value, headers."""
-    kept = FR.passthrough(frames(spark, tables_dir), WIDTH_RULE)
-    sink_columns(kept).write.parquet(run_dir(spark, "catalog-sink"))
+    """Frames with a 200-wide image, original bytes, with where each came from. The topic's
+    folder gets key, value, headers and timestamp."""
+    root = run_dir(spark, "catalog")
+    FR.passthrough(frames(spark, tables_dir), WIDTH_RULE).write.parquet(root + "/survivors")
+    kept = spark.read.parquet(root + "/survivors")
+    kept.select("key", "value", "headers", "timestamp").write.parquet(root + "/topic")
     return kept
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.regex import full_match
 from ..functions.walk import json_field, with_parsed, field_of
@@ -85,29 +87,22 @@ def null_payload_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_null_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the dew-point rule strictly: a null payload fails the whole run.
+    """How a strict run of the dew-point rule ended: a null payload fails the whole run.
 
-    Returns a run report: ``outcome`` is ``completed`` or ``failed``; a failed
-    run names the rule and the first null record of the topic.
+    A completed run says how many records it forwarded, a failed one names the first null record.
     """
     home = topic(spark, tables_dir, HOME_TOPIC)
     out = run_dir(spark, "strict")
+    schema = "outcome string, partition int, offset bigint, forwarded_count bigint"
     try:
         apply_rule(home, DEWPOINT_RULE, on_null="fail").write.parquet(out)
-        written = spark.read.parquet(out).count()
-        return spark.createDataFrame([("completed", written, None, None, None)], _REPORT)
-    except Exception as err:  # the run stops, as the rule demands
+    except PySparkException as err:
         if "null payload" not in str(err):
             raise
-        first = (home.filter(F.col("value").isNull())
-                 .agg(F.min(F.struct("partition", "offset")).alias("m")).first()["m"])
-        return spark.createDataFrame(
-            [("failed", 0, f"rule {DEWPOINT_RULE.name}: null payload", first["partition"],
-              first["offset"])], _REPORT)
-
-
-_REPORT = ("outcome string, rows_written bigint, error string, null_partition int, "
-           "null_offset bigint")
+        first = home.where("value IS NULL").agg(F.min(F.struct("partition", "offset")).alias("record"))
+        return first.select(F.lit("failed").alias("outcome"), "record.partition", "record.offset",
+                            F.lit(0).cast("long").alias("forwarded_count")).to(StructType.fromDDL(schema))
+    return spark.createDataFrame([("completed", None, None, spark.read.parquet(out).count())], schema)
 
 
 def payload_status_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from ..operators import counts as C
 from ..operators import outputs as O
 from ..operators.sketches import approx_distinct
 from ..plans.routing import RulePlan, observed_counts
-from ..plans.rules import Rule, rule_problems, reachable_topics, upstream_rules
+from ..plans.rules import Rule, chain_closure, rule_report, upstream_rules
 from ..session import run_dir
-from ..sources.sinks import read_output_topics, write_by_output_topic
+from ..sources.sinks import ROUTED_SCHEMA, read_output_topics, write_by_output_topic
 from ..sources.tables import RECORD_COLUMNS, read_table
 from .common import (GARAGE_TOPIC, HOME_TOPIC, configured_rules, records, rules_named,
                      rules_reading, valid_subset)
@@ -48,6 +48,15 @@ def run_filter_rules_metered(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "filtered_count bigint")
 
 
+def run_rules_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rules over readable payloads only. Records without one are set aside with the reason
+    in a folder of their own, in the same pass."""
+    plan, root = RulePlan(configured_rules(spark, tables_dir), quarantine=True), run_dir(spark, "quarantine")
+    write_by_output_topic(plan.route(records(spark, tables_dir)), root)
+    return spark.read.schema(f"{ROUTED_SCHEMA}, reason string, folder string").parquet(root).select(
+        "rule_name", "output_topic", "reason", *RECORD_COLUMNS)
+
+
 def fan_out_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rule reading the home topic, from one read: a record appears once per
     rule that accepts it."""
@@ -201,28 +210,12 @@ def approx_distinct_entities_per_rule(spark: SparkSession, tables_dir: str) -> D
 
 def validate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problems that would stop a run, per configured rule; reads no topic data."""
-    rules = configured_rules(spark, tables_dir, validate=False)
-    found = rule_problems(spark, rules)
-    return spark.createDataFrame(
-        [(r.name, found[r.name][0], r.drop, found[r.name][1]) for r in rules],
-        "rule_name string, problem string, drop boolean, matches_empty boolean")
+    return rule_report(read_table(spark, tables_dir, "filter_rules"))
 
 
 def rule_chain_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topics each rule's survivors can reach through chains of rules, and after
-    how many rules (breadth-first over the rule graph)."""
-    rules = configured_rules(spark, tables_dir, validate=False)
-    linked = [r for r in rules if r.input_topic is not None and r.output_topic is not None]
-    rows = []
-    for r in linked:
-        for t, d in reachable_topics(linked, r.output_topic).items():
-            rows.append((r.name, t, d + 1))
-    return spark.createDataFrame(rows, "rule_name string, reachable_topic string, depth int")
-
-
-def rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The configured rules as a DataFrame."""
-    return read_table(spark, tables_dir, "filter_rules")
+    """Topics each rule's survivors can reach through chains of rules, and after how many rules."""
+    return chain_closure(read_table(spark, tables_dir, "filter_rules"))
 
 
 # Reference SQL (DuckDB): topics reachable from each rule, by breadth of chains.

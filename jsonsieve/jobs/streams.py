@@ -1,106 +1,92 @@
-"""Streaming jobs: the rule service run continuously over growing feeds.
+"""Streaming jobs: the filter service run continuously over growing feeds.
 
-Each job processes everything available (``availableNow``), stops, and
-returns what its sinks hold, so a run can be checked against the batch job of
-the same name.
+Each job processes everything available, stops, and returns what its sinks hold, so a run
+can be checked against the batch job of the same name.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.walk import field_status
-from ..operators.filters import apply_rule
-from ..operators.frames import passthrough
-from ..plans.rules import require_valid, upstream_rules
+from ..operators.frames import PASSTHROUGH_COLUMNS, passthrough
+from ..plans.rules import upstream_rules
 from ..session import run_dir
-from ..sources.sinks import ROUTED_COLUMNS, ROUTED_SCHEMA
-from ..sources.tables import (FRAME_SCHEMA, RECORD_COLUMNS, read_folder_stream, read_records_stream,
-                               read_table_stream)
-from ..streaming.pipelines import (append_to_folder, checkpoint_of, folder_of, read_rule_folders,
-                                   route_stream, run_rule_streams, run_windowed_rates)
+from ..sources.arrivals import ARRIVAL_SCHEMA
+from ..sources.tables import FRAME_SCHEMA, RECORD_COLUMNS, read_folder_stream, read_records_stream, read_table_stream
+from ..streaming.late_rates import late_rates, start_late_rates
 from ..streaming.runner import await_all, start_stateful
+from ..streaming.service import append_to_folder, checkpoint_of, run_service
 from .common import HOME_TOPIC, configured_rules, rules_named, rules_reading
 from .frames import WIDTH_RULE
+from .service_runs import UTC, replay
+
+#: Where the runs over late arrivals are cut.
+WEEKS = [dt.datetime(2026, 3, day, tzinfo=UTC) for day in (8, 15, 22, 29)]
 
 
 def stream_filter_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All rules over the sensor topics as a stream, one query per output folder."""
+    """All rules over the sensor topics as a stream; what every output topic's folder then holds."""
     rules = configured_rules(spark, tables_dir)
-    root = run_dir(spark, "stream-rules")
-    run_rule_streams(spark, read_records_stream(spark, tables_dir), rules, root)
-    return read_rule_folders(spark, root, sorted({r.output_topic for r in rules}))
+    return run_service(spark, read_records_stream(spark, tables_dir), rules, run_dir(spark, "stream-rules")).outputs()
 
 
 def stream_metered_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-rule in, out and filtered counts observed in every micro-batch, summed."""
+    """Per-rule in, out and filtered counts of the same run, added up batch by batch."""
     rules = configured_rules(spark, tables_dir)
-    got = run_rule_streams(spark, read_records_stream(spark, tables_dir), rules,
-                           run_dir(spark, "stream-metered"), metered=True) or {}
-    rows = []
-    for r in rules:
-        n_in, n_out = got.get(f"{r.name}_in", 0), got.get(f"{r.name}_out", 0)
-        rows.append((r.name, n_in, n_out, n_in - n_out))
-    return spark.createDataFrame(rows, "rule_name string, in_count bigint, out_count bigint, "
-                                       "filtered_count bigint")
+    return run_service(spark, read_records_stream(spark, tables_dir), rules, run_dir(spark, "stream-metered")).totals()
 
 
 def stream_fan_out_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The home topic's rules fed by one read of the stream, a folder per output."""
     rules = rules_reading(configured_rules(spark, tables_dir), HOME_TOPIC)
-    root = run_dir(spark, "stream-fan-out")
-    q = route_stream(spark, read_records_stream(spark, tables_dir), rules, root)
-    await_all(spark, [q])
-    return spark.read.schema(ROUTED_SCHEMA).parquet(root).select(*ROUTED_COLUMNS)
-
-
-def stream_binary_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalogue frames filtered as a stream; the sink holds the original key,
-    value and header bytes, with the record time and its source coordinates
-    kept apart in ``source`` (no routing columns reach the sink)."""
-    frames = read_table_stream(spark, tables_dir, "topic_frames", FRAME_SCHEMA)
-    kept = passthrough(frames, WIDTH_RULE).select(
-        "key", "value", "headers", "timestamp",
-        F.struct("topic", "partition", "offset").alias("source"))
-    folder = run_dir(spark, "stream-catalog")
-    await_all(spark, [append_to_folder(kept, folder, "catalog-passthrough")])
-    return spark.read.parquet(folder).select(
-        "source.topic", "source.partition", "source.offset", "timestamp", "key", "value", "headers")
+    return run_service(spark, read_records_stream(spark, tables_dir), rules, run_dir(spark, "stream-fan-out")).outputs()
 
 
 def stream_chained_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``home.clean`` is streamed into its folder by its rules; ``clean_celsius``
-    reads that folder back as a stream and writes ``home.clean.celsius``."""
+    """``home.clean`` is streamed into its folder by its rules, while ``clean_celsius`` reads
+    that folder as it grows and writes ``home.clean.celsius``."""
     rules = configured_rules(spark, tables_dir, validate=False)
     (last,) = rules_named(rules, "clean_celsius")
-    middle = [r for r in upstream_rules(rules, last) if r.name != last.name]
-    require_valid(spark, middle + [last])
-    root = run_dir(spark, "stream-chain")
-    run_rule_streams(spark, read_records_stream(spark, tables_dir), middle, root)
-    clean = read_folder_stream(spark, folder_of(root, last.input_topic), ROUTED_SCHEMA)
-    out = (apply_rule(clean, last).select(F.lit(last.name).alias("rule_name"), *RECORD_COLUMNS,
-                                          F.lit(last.output_topic).alias("output_topic")))
-    await_all(spark, [append_to_folder(out, folder_of(root, last.output_topic), "chain-last")])
-    return spark.read.schema(ROUTED_SCHEMA).parquet(folder_of(root, last.output_topic)) \
-                .select(*RECORD_COLUMNS)
-
-
-def stream_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-rule rates per minute over the sensor topics as a stream; windows close
-    ten minutes after their end and later records are discarded (append output)."""
+    service = run_service(spark, read_records_stream(spark, tables_dir), upstream_rules(rules, last), run_dir(spark, "stream-chain"))
+    return service.outputs([last.output_topic]).select(*RECORD_COLUMNS)
+
+
+def stream_binary_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue frames filtered as a stream, as written to the topic, with where each came from.
+
+    The topic's folder receives key, value, headers and timestamp only. It is fed from a
+    folder beside it that keeps every survivor's source coordinates.
+    """
+    root = run_dir(spark, "stream-catalog")
+    survivors, sink = root + "/survivors", root + "/topic"
+    kept = passthrough(read_table_stream(spark, tables_dir, "topic_frames", FRAME_SCHEMA), WIDTH_RULE)
+    await_all(spark, [append_to_folder(kept, survivors, "catalog-survivors")])
+    sent = read_folder_stream(spark, survivors, kept.schema).select("key", "value", "headers", "timestamp")
+    await_all(spark, [append_to_folder(sent, sink, "catalog-topic")])
+    return spark.read.schema(kept.schema).parquet(survivors).select(*PASSTHROUGH_COLUMNS)
+
+
+def filter_rates_stream_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-rule rates per minute over the sensor topics as they arrived; records behind the
+    watermark of their day of arrival are left out. A run takes a week of arrivals."""
     rules = configured_rules(spark, tables_dir)
-    return run_windowed_rates(spark, read_records_stream(spark, tables_dir), rules,
-                              run_dir(spark, "stream-rates"))
+    arriving, root = replay(spark, tables_dir), run_dir(spark, "stream-rates")
+    for moment in (*WEEKS, None):
+        arriving.advance(moment)
+        feed = spark.readStream.schema(ARRIVAL_SCHEMA).parquet(arriving.feed)
+        await_all(spark, [start_late_rates(feed, rules, root)])
+    return late_rates(spark, root)
 
 
-def stream_payload_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running counts per topic and status of ``entity_id``; the totals live in
-    the query's state store and each batch replaces the totals table."""
-    folder = run_dir(spark, "stream-status")
+def status_totals(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+    """Running counts per topic and status of ``entity_id``. They live in the state kept in
+    ``folder``, so a later call with the same folder adds only what is new in the feed."""
     table = folder + "/totals"
-    counts = (read_records_stream(spark, tables_dir)
-              .groupBy("topic", field_status("value", "entity_id")["status"].alias("status"))
+    counts = (feed.groupBy("topic", field_status("value", "entity_id")["status"].alias("status"))
               .agg(F.count(F.lit(1)).alias("rows")))
 
     def replace_totals(batch: DataFrame, batch_id: int) -> None:
@@ -111,3 +97,8 @@ def stream_payload_status_counts(spark: SparkSession, tables_dir: str) -> DataFr
         .option("checkpointLocation", checkpoint_of(folder)).trigger(availableNow=True).start()))
     await_all(spark, [q])
     return spark.read.parquet(table)
+
+
+def stream_payload_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload status counts of the sensor topics, kept up over a stream."""
+    return status_totals(spark, read_records_stream(spark, tables_dir), run_dir(spark, "stream-status"))

@@ -5,20 +5,26 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import commits as K
 from ..operators import outputs as O
 from ..operators import topics as T
+from ..operators.applications import ENTRY, read_commit_log, run_application, start_commit_log
 from ..operators.filters import drop_matching
 from ..plans.routing import RulePlan
+from ..plans.rules import Rule
 from ..session import run_dir
-from ..sources.sinks import merge_new_records, read_merged, read_output_topics, write_by_output_topic
-from ..sources.tables import RECORD_COLUMNS, read_table
+from ..sources.arrivals import with_arrival
+from ..sources.sinks import merge_new_records, read_merged, read_output_topics
+from ..sources.tables import COORDINATES, RECORD_COLUMNS, read_table
 from .common import (DEWPOINT_RULE, HOME_TOPIC, configured_rules, frames, records, rules_named,
                      rules_reading, topic, valid_subset)
 
 # The application whose commits a restart resumes from.
 HOME_GROUP = "sieve-home"
+#: When its first run was started.
+HALFWAY = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 
 def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,16 +91,46 @@ def resume_from_committed(spark: SparkSession, tables_dir: str) -> DataFrame:
                                HOME_GROUP, HOME_TOPIC)
 
 
-def restart_from_group_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restart the home application from its commits: run its rules on what
-    remains, write the outputs, then commit the new positions."""
+def _home_application(spark: SparkSession, tables_dir: str, until: dt.datetime | None = None) -> tuple[list[Rule], DataFrame, str, str]:
+    """Rules, topic, commit log and output folder of the home application, which starts from
+    its latest commit ``until`` then."""
     rules = rules_reading(configured_rules(spark, tables_dir), HOME_TOPIC)
-    remaining = resume_from_committed(spark, tables_dir).drop("resume_offset")
-    root = run_dir(spark, "restart")
-    write_by_output_topic(RulePlan(rules).route(remaining), root + "/topics")
-    K.next_commits(remaining, HOME_GROUP, dt.datetime.now(dt.timezone.utc)) \
-        .write.mode("append").parquet(root + "/commits")
-    return read_output_topics(spark, root + "/topics")
+    home, root = topic(spark, tables_dir, HOME_TOPIC), run_dir(spark, "application")
+    own = commits(spark, tables_dir).where((F.col("group_id") == HOME_GROUP) & (F.col("topic") == HOME_TOPIC))
+    partitions = home.groupBy("topic", "partition").agg(F.min("offset").alias("earliest"))
+    start_commit_log(partitions, own.where(F.col("commit_time") < until) if until else own, root + "/commits")
+    return rules, home, root + "/commits", root + "/topics"
+
+
+def restart_from_group_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the home application forwards after a restart from its committed positions."""
+    rules, home, log, topics = _home_application(spark, tables_dir)
+    run_application(home, rules, log, topics)
+    return read_output_topics(spark, topics)
+
+
+def commit_and_resume_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two runs of the home application, on 16 March and after the month: where each started
+    and ended, and what it read and forwarded. The second starts where the first ended."""
+    rules, home, log, topics = _home_application(spark, tables_dir, HALFWAY)
+    arriving = with_arrival(home, read_table(spark, tables_dir, "log_appends").where(F.col("topic") == HOME_TOPIC))
+    run_application(arriving.where(F.col("arrived") < HALFWAY).drop("arrived"), rules, log, topics)
+    run_application(home, rules, log, topics)
+    return read_commit_log(spark, log).where("run > 0").select("run", *[c for c in ENTRY if c != "topic"])
+
+
+def end_to_end_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, topic and day: how long records took from their producer until the group had
+    processed them."""
+    every = records(spark, tables_dir).select(*COORDINATES, "timestamp").unionByName(
+        frames(spark, tables_dir).select(*COORDINATES, "timestamp"))
+    return K.daily_latency(K.time_to_processing(every, commits(spark, tables_dir)))
+
+
+def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each group was behind the end of its topics at every full hour of March."""
+    return K.lag_history(commits(spark, tables_dir), read_table(spark, tables_dir, "log_appends"),
+                         dt.datetime(2026, 3, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc))
 
 
 def idempotent_sink_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,14 +145,14 @@ def idempotent_sink_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_output_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compacted ``home.clean``: latest record per key, deletions applied, written
-    as a table that each run replaces."""
+    """Compacted ``home.clean``: latest record per key, deletions applied, kept in a table
+    that later runs bring up to date."""
     rules = valid_subset(spark, rules_named(configured_rules(spark, tables_dir, validate=False),
                                             "no_dewpoint", "garage_power"))
     routed = RulePlan(rules).route(records(spark, tables_dir)).select(*RECORD_COLUMNS)
     path = run_dir(spark, "compacted")
-    O.compacted(routed).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("key", "topic", "partition", "offset", "timestamp", "value")
+    O.merge_latest(routed, path)
+    return O.read_latest(spark, path)
 
 
 # Reference SQL (DuckDB, tables as views) stating what the jobs above return.

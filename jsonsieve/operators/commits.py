@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .joins import small_side
 
 PARTITION_KEYS = ("group_id", "topic", "partition")
@@ -48,8 +51,8 @@ def commit_rewinds(commits: DataFrame, blocks: int | None = None) -> DataFrame:
     distinct = commits.select(*PARTITION_KEYS, *order).dropDuplicates()
     ranged = (distinct.repartitionByRange(n, *PARTITION_KEYS, *order)
               .withColumn("_block", F.spark_partition_id()))
-    if spark.sparkContext.getCheckpointDir():
-        ranged = ranged.checkpoint()
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     w = Window.partitionBy(*PARTITION_KEYS, "_block").orderBy(*order)
     ranged = ranged.withColumn("_prev", F.lag("committed_offset").over(w))
     lasts = ranged.groupBy(*PARTITION_KEYS, "_block").agg(
@@ -83,9 +86,64 @@ def remaining_records(commits: DataFrame, records: DataFrame, group_id: str, top
             .select(*records.columns, "resume_offset"))
 
 
-def next_commits(processed: DataFrame, group_id: str, at) -> DataFrame:
-    """Commits that move ``group_id`` past every processed record, per partition."""
-    return (processed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-            .select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
-                    F.lit(at).cast("timestamp").alias("commit_time"),
-                    F.lit(None).cast("string").alias("metadata")))
+def time_to_processing(records: DataFrame, commits: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Every record once per group that commits on its partition, with ``processed_at``: the
+    first commit time past the record's offset, null while there is none. Rewinds change nothing.
+
+    Records and commits are sorted together by offset and cut into ``blocks`` ranges. A running
+    minimum from the end of a range finds the earliest commit in it, and the minimum of the
+    later ranges, one row each, continues it; so no task holds a whole partition.
+    """
+    spark = commits.sparkSession
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = commits.select(*PARTITION_KEYS).distinct()
+    read = records.select("topic", "partition", "offset", "timestamp").dropDuplicates(["topic", "partition", "offset"]).join(
+        small_side(groups), ["topic", "partition"])
+    # A commit at offset n covers the offsets below n.
+    done = commits.groupBy(*PARTITION_KEYS, (F.col("committed_offset") - 1).alias("offset")).agg(F.min("commit_time").alias("done_at"))
+    events = read.unionByName(done, allowMissingColumns=True).repartitionByRange(n, *PARTITION_KEYS, "offset").withColumn(
+        "block", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    events = events.checkpoint()
+    later = Window.partitionBy(*PARTITION_KEYS).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    after = events.groupBy(*PARTITION_KEYS, "block").agg(F.min("done_at").alias("first")).select(
+        *PARTITION_KEYS, "block", F.min("first").over(later).alias("done_later"))
+    within = Window.partitionBy(*PARTITION_KEYS, "block").orderBy(F.desc("offset"))  # a range: equal offsets count together
+    return events.withColumn("done_here", F.min("done_at").over(within)).where("timestamp IS NOT NULL").join(
+        small_side(after), [*PARTITION_KEYS, "block"]).select(
+        *PARTITION_KEYS, "offset", "timestamp", F.least("done_here", "done_later").alias("processed_at"))
+
+
+def daily_latency(processed: DataFrame) -> DataFrame:
+    """Latency in microseconds per group, topic and day of :func:`time_to_processing` rows.
+
+    The 95th percentile is a latency whose rank is within 0.1 % of the exact one."""
+    took = F.unix_micros("processed_at") - F.unix_micros("timestamp")
+    return processed.groupBy("group_id", "topic", F.to_date("timestamp").alias("day")).agg(
+        F.count("*").alias("records"), F.count_if(F.col("processed_at").isNull()).alias("pending"),
+        F.percentile_approx(took, 0.95, 1000).alias("p95_us"), F.max(took).alias("max_us"))
+
+
+def lag_history(commits: DataFrame, appends: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """How far each group was behind its topics at every full hour from ``first`` to ``last``.
+
+    Commits and appends are first reduced to the last of each hour, so what is carried from
+    hour to hour is one row per partition and hour, whatever the size of the logs.
+    """
+    def by_hour(log: DataFrame, time: str) -> DataFrame:
+        start = F.date_trunc("hour", time)
+        end = F.when(F.col(time) == start, start).otherwise(start + F.expr("INTERVAL 1 HOUR"))
+        return log.withColumn("hour", F.greatest(end, F.lit(first))).where(F.col("hour") <= F.lit(last))
+
+    positions = by_hour(commits, "commit_time").groupBy(*PARTITION_KEYS, "hour").agg(
+        F.max(F.struct("commit_time", "committed_offset")).alias("position"))
+    ends = by_hour(appends, "append_time").groupBy("topic", "partition", "hour").agg((F.max("offset") + 1).alias("end"))
+    hours = positions.groupBy(*PARTITION_KEYS).agg(F.min("hour").alias("since")).select(
+        *PARTITION_KEYS, "since", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    so_far = Window.partitionBy(*PARTITION_KEYS).orderBy("hour")
+    held = hours.join(positions, [*PARTITION_KEYS, "hour"], "left").join(ends, ["topic", "partition", "hour"], "left").select(
+        "group_id", "topic", "hour", "since", F.max("position").over(so_far)["committed_offset"].alias("committed"),
+        F.max("end").over(so_far).alias("end")).where("hour >= since")
+    lag = F.greatest(F.coalesce(F.col("end") - F.col("committed"), F.lit(0)), F.lit(0))
+    return held.groupBy("group_id", "topic", "hour").agg(
+        F.count("*").alias("partitions"), F.sum(lag).alias("total_lag"), F.max(lag).alias("max_lag"))

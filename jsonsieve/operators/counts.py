@@ -58,6 +58,10 @@ def windowed_rates(decisions: DataFrame, time_col: str = "timestamp",
     """Counts per rule and tumbling window of record time, and rates per second."""
     got = (decisions.groupBy("rule_name", F.window(time_col, every).start.alias("window_start"))
            .agg(*count_columns(F.col("forwarded"))))
-    rates = [(F.col(c) / F.lit(float(seconds))).alias(c.replace("_count", "_rate"))
-             for c in COUNT_COLUMNS]
-    return got.select("rule_name", "window_start", *COUNT_COLUMNS, *rates)
+    return with_rates(got, seconds)
+
+
+def with_rates(counts: DataFrame, seconds: int) -> DataFrame:
+    """Windowed counts with their rates per second."""
+    rates = [(F.col(c) / F.lit(float(seconds))).alias(c.replace("_count", "_rate")) for c in COUNT_COLUMNS]
+    return counts.select("rule_name", "window_start", *COUNT_COLUMNS, *rates)

@@ -14,6 +14,7 @@ from ..functions.regex import full_match
 from ..functions.walk import json_field, with_parsed
 from ..plans.routing import null_policy, rule_flag
 from ..plans.rules import Rule
+from ..sources.tables import COORDINATES
 
 
 def matches(payload: Column | str, path: str, pattern: str) -> Column:
@@ -21,20 +22,22 @@ def matches(payload: Column | str, path: str, pattern: str) -> Column:
     return full_match(json_field(payload, path), pattern)
 
 
-def forwards(rule: Rule, payload: str = "value", on_null: str = "unreadable") -> Column:
+def forwards(rule: Rule, payload: str = "value", on_null: str = "unreadable", record: Column | None = None) -> Column:
     """True when ``rule`` forwards the row: its match differs from its drop flag.
 
     ``on_null`` decides null payloads: ``unreadable`` (field ``''``),
-    ``forward``, ``drop``, or ``fail`` (the job stops, naming the rule).
+    ``forward``, ``drop``, or ``fail`` (the job stops, naming the rule and, if given, the ``record``).
     """
     flag = with_parsed(payload, lambda root: rule_flag(root, rule))
-    return null_policy(F.col(payload), flag, on_null, rule.name)
+    return null_policy(F.col(payload), flag, on_null, rule.name, record)
 
 
 def apply_rule(df: DataFrame, rule: Rule, payload: str = "value",
                on_null: str = "unreadable") -> DataFrame:
     """Rows of ``df`` that ``rule`` forwards, unchanged."""
-    return df.filter(forwards(rule, payload, on_null))
+    known = set(COORDINATES) <= set(df.columns)
+    record = F.format_string("%s, partition %d, offset %d", *COORDINATES) if known else None
+    return df.filter(forwards(rule, payload, on_null, record))
 
 
 def keep_matching(df: DataFrame, path: str, pattern: str, payload: str = "value",

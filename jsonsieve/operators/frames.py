@@ -37,7 +37,7 @@ def invalid_utf8(frames: DataFrame) -> DataFrame:
     bad = cells.filter(F.col("raw").isNotNull() & ~is_valid_utf8(F.col("raw")))
     repaired = utf8_text(F.col("raw"))
     return bad.select("topic", "partition", "offset", "column_name", repaired.alias("repaired"),
-                      invalid_byte_count(F.col("raw"), repaired).alias("bad_bytes"))
+                      invalid_byte_count(F.col("raw")).alias("bad_bytes"))
 
 
 def passthrough(frames: DataFrame, rule: Rule) -> DataFrame:

@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 # Largest derived table that is broadcast to every task.
 BROADCAST_ROWS = 1_000_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` materialized once, with a broadcast hint when it has at most ``max_rows`` rows."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        df = df.checkpoint(eager=True)
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ..plans.rules import Rule
 from ..sources.tables import COORDINATES
 
+VIEW_SCHEMA = "key string, topic string, partition int, offset bigint, timestamp timestamp, value string"
+
 
 def duplicate_outputs(routed: DataFrame) -> DataFrame:
     """Source records written more than once into the same output topic."""
@@ -43,10 +45,38 @@ def top_keys(routed: DataFrame, k: int = 10) -> DataFrame:
             .select("output_topic", F.col("rank").cast("int"), "key", "forwarded"))
 
 
-def compacted(records: DataFrame) -> DataFrame:
-    """Latest record per non-null key (timestamp, then coordinates); null payloads delete."""
+def latest_per_key(records: DataFrame) -> DataFrame:
+    """Latest record per non-null key (timestamp, then coordinates), null payloads included."""
     latest = F.max(F.struct("timestamp", "topic", "partition", "offset", "value"))
-    return (records.filter(F.col("key").isNotNull())
-            .groupBy("key").agg(latest.alias("_l"))
-            .filter(F.col("_l.value").isNotNull())
+    return (records.filter(F.col("key").isNotNull()).groupBy("key").agg(latest.alias("_l"))
             .select("key", "_l.topic", "_l.partition", "_l.offset", "_l.timestamp", "_l.value"))
+
+
+def compacted(records: DataFrame) -> DataFrame:
+    """Latest record of every key that is not deleted by a null payload."""
+    return latest_per_key(records).where("value IS NOT NULL")
+
+
+def merge_latest(records: DataFrame, table: str) -> None:
+    """Bring the compacted view in ``table`` up to date with ``records``.
+
+    Every merge writes the whole view, into the older one of two slots, so the view before it
+    can be read until the new one is complete. Deleted keys stay as null payloads, so that an
+    older record which comes later does not bring them back.
+    """
+    spark = records.sparkSession
+    new = latest_per_key(records)
+    new.limit(0).withColumn("version", F.lit(0)).write.mode("ignore").parquet(f"{table}/slot=0")
+    versions = spark.read.schema(f"{VIEW_SCHEMA}, version int").parquet(table)
+    last = versions.agg(F.max("version")).first()[0] or 0
+    kept = versions.where(F.col("version") == last).drop("version")
+    (latest_per_key(kept.select(*new.columns).unionByName(new)).withColumn("version", F.lit(last + 1))
+     .write.mode("overwrite").parquet(f"{table}/slot={(last + 1) % 2}"))
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The compacted view: the latest record of every key that is not deleted."""
+    versions = spark.read.schema(f"{VIEW_SCHEMA}, version int").option("ignoreMissingFiles", "true").parquet(table)
+    last = versions.agg(F.max("version").alias("last"))
+    return versions.join(F.broadcast(last), F.col("version") == F.col("last")).where("value IS NOT NULL").select(
+        "key", "topic", "partition", "offset", "timestamp", "value")

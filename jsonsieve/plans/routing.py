@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.regex import full_match
-from ..functions.walk import NULL_PAYLOAD, field_of, let, status_and_field, with_parsed
+from ..functions.walk import MALFORMED, NULL_PAYLOAD, field_of, is_object, let, status_and_field, with_parsed
 from .rules import Rule, rule_chains
 
 # What a rule does with a record whose payload is null.
@@ -29,8 +29,8 @@ def rule_flag(root: Column, rule: Rule) -> Column:
     return matched != F.lit(bool(rule.drop))
 
 
-def null_policy(payload: Column, flag: Column, on_null: str, name: str) -> Column:
-    """Apply an ``on_null`` choice to a forwarding flag."""
+def null_policy(payload: Column, flag: Column, on_null: str, name: str, record: Column | None = None) -> Column:
+    """Apply an ``on_null`` choice to a forwarding flag. ``record`` names the record in errors."""
     if on_null == "unreadable":
         return flag
     if on_null == "forward":
@@ -38,9 +38,8 @@ def null_policy(payload: Column, flag: Column, on_null: str, name: str) -> Colum
     if on_null == "drop":
         return F.when(payload.isNull(), F.lit(False)).otherwise(flag)
     if on_null == "fail":
-        return F.when(payload.isNull(), F.raise_error(F.lit(
-            f"rule {name}: null payload (a tombstone) in the input"))
-        ).otherwise(flag).cast("boolean")
+        error = F.concat(F.lit(f"rule {name}: null payload (a tombstone) in "), F.lit("the input") if record is None else record)
+        return F.when(payload.isNull(), F.raise_error(error)).otherwise(flag).cast("boolean")
     raise ValueError(f"on_null must be one of {ON_NULL}, not {on_null!r}")
 
 
@@ -52,12 +51,16 @@ class RulePlan:
     reads only its own input topic, for sources (such as Kafka) where a rule's
     output topic is read back as an input. With ``with_status`` every decision
     also carries the field status of the deciding rule's path, from the same walk.
+
+    With ``quarantine`` records without a readable payload reach no rule. They come once each,
+    without a rule or an output topic, and with the ``reason``.
     """
 
     def __init__(self, rules: Sequence[Rule], payload: str = "value", topic: str = "topic",
                  on_null: str = "unreadable", outputs: Collection[str] | None = None,
-                 fuse_chains: bool = True, with_status: bool = False):
+                 fuse_chains: bool = True, with_status: bool = False, quarantine: bool = False):
         self.rules = list(rules)
+        self.quarantine = quarantine
         self.with_status = with_status
         chains = rule_chains(self.rules) if fuse_chains else [(r,) for r in self.rules]
         if outputs is not None:
@@ -105,7 +108,11 @@ class RulePlan:
         def body(root: Column) -> Column:
             fields = F.struct(*[F.when(topic.isin(path_guard[p]), walked(root, p)).alias(slot[p])
                                 for p in paths])
-            return let(fields, with_fields)
+            decided = let(fields, with_fields)
+            if not self.quarantine:
+                return decided
+            reason = F.when(payload.isNull(), F.lit(NULL_PAYLOAD)).when(~is_object(root), F.lit(MALFORMED))
+            return F.struct(reason.alias("reason"), decided.alias("rules"))
 
         return with_parsed(payload, body)
 
@@ -137,6 +144,8 @@ class RulePlan:
         """Array of ``<rule_name, output_topic[, forwarded]>``, one per chain the row
         passes (or reaches, when ``forwarded_only`` is false)."""
         items = []
+        reason = flags["reason"] if self.quarantine else None
+        flags = flags["rules"] if self.quarantine else flags
         for c in self.chains:
             last = c[-1]
             cond = self._passed(flags, c) if forwarded_only else self._reached(flags, c)
@@ -145,8 +154,15 @@ class RulePlan:
                 fields.append(self._passed(flags, c).alias("forwarded"))
             if self.with_status:
                 fields.append(flags[f"s{self._index[last.name]}"].alias("status"))
+            if self.quarantine:
+                fields.append(F.lit(None).cast("string").alias("reason"))
             items.append(F.when(cond, F.struct(*fields)))
-        return F.array_compact(F.array(*items))
+        passed = F.array_compact(F.array(*items))
+        if not self.quarantine:
+            return passed
+        nothing = F.lit(None).cast("string")
+        aside = F.array(F.struct(nothing.alias("rule_name"), nothing.alias("output_topic"), reason.alias("reason")))
+        return F.when(reason.isNull(), passed).otherwise(aside)
 
     def _expand(self, records: DataFrame, forwarded_only: bool,
                 observation: Observation | str | None) -> DataFrame:
@@ -157,7 +173,7 @@ class RulePlan:
         entry = F.explode(self.entries(F.col("_flags"), forwarded_only)).alias("_e")
         out = flagged.select(entry, *cols)
         extra = (["_e.rule_name", "_e.output_topic"] + ([] if forwarded_only else ["_e.forwarded"])
-                 + (["_e.status"] if self.with_status else []))
+                 + (["_e.status"] if self.with_status else []) + (["_e.reason"] if self.quarantine else []))
         return out.select(*extra, *cols)
 
     def route(self, records: DataFrame, observation: Observation | str | None = None) -> DataFrame:

@@ -14,10 +14,14 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.regex import check_patterns
+from ..session import ensure_checkpoint_dir
 
 # The settings every rule must carry (an empty text is allowed, null is not).
 SETTINGS = ("input_topic", "output_topic", "field_path", "filter_pattern", "action_drop")
@@ -159,3 +163,35 @@ def upstream_rules(rules: Sequence[Rule], target: Rule) -> list[Rule]:
                 keep.add(r.name)
                 changed = True
     return [r for r in rules if r.name in keep]
+
+
+def chain_closure(rules: DataFrame) -> DataFrame:
+    """``rule_name, reachable_topic, depth`` for every topic that a rule's survivors can reach,
+    with the fewest rules on the way, from a rules table. Rules with a null topic take no part."""
+    linked = rules.where("input_topic IS NOT NULL AND output_topic IS NOT NULL")
+    links = linked.select(F.col("input_topic").alias("reachable_topic"), "output_topic").distinct()
+    found = new = linked.select("rule_name", F.col("output_topic").alias("reachable_topic"), F.lit(1).alias("depth"))
+    ensure_checkpoint_dir(rules.sparkSession)
+    while True:
+        new = new.join(links, "reachable_topic").select(
+            "rule_name", F.col("output_topic").alias("reachable_topic"), (F.col("depth") + 1).alias("depth")).distinct().join(
+            found, ["rule_name", "reachable_topic"], "left_anti").checkpoint()
+        if new.isEmpty():
+            return found
+        found = found.union(new)
+
+
+def rule_report(rules: DataFrame) -> DataFrame:
+    """``rule_name, problem, drop, matches_empty`` for every row of a rules table.
+
+    Only the distinct patterns reach the driver, where they are compiled."""
+    spark = rules.sparkSession
+    complete = reduce(and_, [F.col(c).isNotNull() for c in SETTINGS])
+    patterns = [r[0] for r in rules.where(complete).select("filter_pattern").distinct().collect()]
+    checked = spark.createDataFrame([(p, *c) for p, c in zip(patterns, check_patterns(spark, patterns), strict=True)],
+                                    "filter_pattern string, valid boolean, matches_empty boolean")
+    back = chain_closure(rules).select("rule_name", F.col("reachable_topic").alias("input_topic"), F.lit(True).alias("back"))
+    problem = (F.when(~complete, MISSING_SETTING).when(~F.col("valid"), INVALID_PATTERN).when(F.col("back"), CYCLE))
+    return rules.join(checked, "filter_pattern", "left").join(back, ["rule_name", "input_topic"], "left").select(
+        "rule_name", problem.alias("problem"), (F.lower("action_drop") == "true").alias("drop"),
+        F.when(complete & F.col("valid"), F.col("matches_empty")).alias("matches_empty"))

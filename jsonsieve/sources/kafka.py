@@ -9,6 +9,7 @@ The connector jar must be on the classpath; without it ``format("kafka")`` fails
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +20,42 @@ from ..plans.rules import require_valid
 from .frames import with_text
 
 
+#: Settings of Spark's Kafka source and sink, which are no settings of the Kafka client.
+SPARK_OPTIONS = frozenset("""assign subscribe subscribePattern startingOffsets endingOffsets startingTimestamp endingTimestamp
+    startingOffsetsByTimestamp endingOffsetsByTimestamp startingOffsetsByTimestampStrategy failOnDataLoss includeHeaders
+    maxOffsetsPerTrigger minOffsetsPerTrigger maxTriggerDelay minPartitions maxRecordsPerPartition groupIdPrefix
+    kafkaConsumer.pollTimeoutMs fetchOffset.numRetries fetchOffset.retryIntervalMs topic""".split())
+
+
 def kafka_options(bootstrap_servers: str, settings: Mapping[str, str] | None = None) -> dict[str, str]:
-    """Client settings prefixed ``kafka.``, as Spark's Kafka source and sink take them."""
+    """Options of Spark's Kafka source and sink: its own as they are, those of the Kafka client
+    with the prefix ``kafka.``."""
     opts = {"kafka.bootstrap.servers": bootstrap_servers}
     for k, v in (settings or {}).items():
-        opts[k if k.startswith("kafka.") else f"kafka.{k}"] = v
+        opts[k if k.startswith("kafka.") or k in SPARK_OPTIONS else f"kafka.{k}"] = v
     return opts
 
 
+def read_options(topics: str, bootstrap_servers: str, settings: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Options that read ``topics`` (separated by commas) with headers, from the earliest offset
+    unless the settings say otherwise. ``maxOffsetsPerTrigger`` bounds the batches of a backlog."""
+    return {"subscribe": topics, "startingOffsets": "earliest", "includeHeaders": "true"} | kafka_options(bootstrap_servers, settings)
+
+
+def starting_offsets(positions: DataFrame) -> str:
+    """The ``startingOffsets`` option for an application's own positions: ``topic``, ``partition``
+    and ``next_offset``, one row per partition, as its commit log holds them."""
+    offsets: dict[str, dict[str, int]] = {}
+    for r in positions.select("topic", "partition", "next_offset").collect():
+        offsets.setdefault(r.topic, {})[str(r.partition)] = r.next_offset
+    return json.dumps(offsets)
+
+
 def read_topic(spark: SparkSession, topic: str, bootstrap_servers: str,
                settings: Mapping[str, str] | None = None, streaming: bool = True) -> DataFrame:
-    """Frames of one topic from the earliest offset: binary key, value and headers."""
+    """Frames of one topic: binary key, value and headers (see :func:`read_options`)."""
     reader = spark.readStream if streaming else spark.read
-    return (reader.format("kafka").options(**kafka_options(bootstrap_servers, settings))
-            .option("subscribe", topic).option("startingOffsets", "earliest")
-            .option("includeHeaders", "true").load())
+    return reader.format("kafka").options(**read_options(topic, bootstrap_servers, settings)).load()
 
 
 def sink_columns(df: DataFrame) -> DataFrame:
@@ -70,9 +92,7 @@ def start_kafka_rules(spark: SparkSession, rules, bootstrap_servers: str, checkp
     from the earliest offset and writes each survivor to its rule's output topic."""
     require_valid(spark, rules)
     topics = ",".join(sorted({r.input_topic for r in rules}))
-    source = (spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, settings))
-              .option("subscribe", topics).option("startingOffsets", "earliest")
-              .option("includeHeaders", "true").load())
+    source = read_topic(spark, topics, bootstrap_servers, settings)
     return (routed_frames(source, rules, on_null).writeStream.format("kafka")
             .options(**kafka_options(bootstrap_servers, settings))
             .option("checkpointLocation", checkpoint).outputMode("append").start())

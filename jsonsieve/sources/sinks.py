@@ -1,6 +1,6 @@
 """File sinks for forwarded records.
 
-Each output topic is one folder (``output_topic=<name>`` under a root), so
+Each output topic is one folder (``folder=topic-<name>`` under a root), so
 rules sharing an output write to the same folder in the same job. Records are
 written byte for byte: value, key, headers and timestamp unchanged.
 """
@@ -9,28 +9,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .tables import COORDINATES, RECORD_COLUMNS, RECORD_SCHEMA
 
 ROUTED_SCHEMA = "rule_name string, " + RECORD_SCHEMA + ", output_topic string"
 ROUTED_COLUMNS = ("rule_name", "output_topic", *RECORD_COLUMNS)
+#: Folder of records that no rule could read.
+QUARANTINE = "quarantine"
 
 
-def write_by_output_topic(routed: DataFrame, root: str, mode: str = "append") -> None:
-    """Write routed rows into one folder per output topic, in one job with no shuffle."""
-    routed.write.mode(mode).partitionBy("output_topic").parquet(root)
+def folder_name(topic: Column) -> Column:
+    """Folder of an output topic under a run's root; records for no topic are set aside."""
+    return F.when(topic.isNull(), QUARANTINE).otherwise(F.concat(F.lit("topic-"), topic))
 
 
-def read_output_topics(spark: SparkSession, root: str) -> DataFrame:
-    """Everything written by :func:`write_by_output_topic`, tagged with its topic."""
-    return spark.read.schema(ROUTED_SCHEMA).parquet(root).select(*ROUTED_COLUMNS)
+def write_by_output_topic(routed: DataFrame, root: str, mode: str = "append") -> None:
+    """Write routed rows into one folder per output topic, in one job with no shuffle.
+
+    The topic's name stays in the rows too, as a folder cannot hold every name as it is.
+    """
+    routed.withColumn("folder", folder_name(F.col("output_topic"))).write.mode(mode).partitionBy("folder").parquet(root)
 
 
-def output_folder(root: str, topic: str) -> str:
-    """Folder of one output topic under a root written by rule runs."""
-    return f"{root.rstrip('/')}/output_topic={topic}"
+def read_output_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Everything forwarded by :func:`write_by_output_topic`, tagged with its topic."""
+    return spark.read.schema(f"{ROUTED_SCHEMA}, folder string").parquet(root).where(
+        F.col("folder") != QUARANTINE).select(*ROUTED_COLUMNS)
 
 
 def merge_new_records(spark: SparkSession, records: DataFrame, table: str,
@@ -47,7 +54,8 @@ def merge_new_records(spark: SparkSession, records: DataFrame, table: str,
     records.limit(0).write.mode("ignore").partitionBy("topic", "partition").parquet(table)
     existing = spark.read.schema(records.schema).parquet(table).select(*keys)
     fresh = records.dropDuplicates(list(keys)).join(existing, list(keys), "left_anti")
-    fresh = fresh.checkpoint() if spark.sparkContext.getCheckpointDir() else fresh
+    ensure_checkpoint_dir(spark)
+    fresh = fresh.checkpoint()
     added = fresh.count()
     if added:
         fresh.write.mode("append").partitionBy("topic", "partition").parquet(table)
@@ -62,3 +70,10 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
 def text_lines(df: DataFrame, column: str) -> DataFrame:
     """One text column, ready for ``write.text``: one value per line."""
     return df.select(F.col(column).alias("value"))
+
+
+def write_run(routed: DataFrame, root: str, run: int) -> None:
+    """Write one numbered run into the output topics' folders. Rows that an earlier attempt at
+    the same run left there are replaced."""
+    (routed.withColumn("folder", folder_name(F.col("output_topic"))).withColumn("run", F.lit(run))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder", "run").parquet(root))

@@ -7,6 +7,7 @@ and value were decoded as text; ``topic_frames`` keeps the raw bytes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Columns of a decoded record, in the order outputs keep them.
 RECORD_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value", "headers")
@@ -59,10 +60,19 @@ def read_records_stream(spark: SparkSession, folder: str, name: str = "state_cha
     return read_table_stream(spark, folder, name, RECORD_SCHEMA, max_files_per_trigger)
 
 
-def read_folder_stream(spark: SparkSession, folder: str, schema: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every parquet file that lands in ``folder``, as a stream; each is read once."""
+#: How much of a backlog a micro-batch takes at most.
+BATCH_BYTES = 16 << 30
+
+
+def read_folder_stream(spark: SparkSession, folder: str, schema: str | StructType,
+                       max_files_per_trigger: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """Every parquet file that lands in ``folder``, as a stream; each is read once.
+
+    A batch takes files of up to ``max_bytes``, or so many files.
+    """
     reader = spark.readStream.schema(schema)
+    if not max_files_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes or BATCH_BYTES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

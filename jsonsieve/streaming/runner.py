@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import TypeVar
+from typing import NoReturn, TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,18 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 T = TypeVar("T")
 
 
+def stop_all(queries: Sequence[StreamingQuery], reason: str) -> NoReturn:
+    """Stop every query that still runs, then raise."""
+    for q in queries:
+        if q.isActive:
+            q.stop()
+    raise RuntimeError(reason)
+
+
 def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait until every query has stopped; if one fails, stop the rest and raise.
 
     Only the given queries are watched, so other queries of the session do not
     interfere.
     """
-    def stop_all(reason: str) -> None:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-        raise RuntimeError(reason)
-
     pending = list(queries)
     while pending:
         for q in pending:
@@ -30,10 +32,10 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_secon
                 try:
                     q.awaitTermination(poll_seconds)
                 except Exception as err:  # the query failed; the others must stop too
-                    stop_all(f"query {q.name} failed: {err}")
+                    stop_all(queries, f"query {q.name} failed: {err}")
         failed = [q for q in queries if not q.isActive and q.exception() is not None]
         if failed:
-            stop_all(f"query {failed[0].name} failed: {failed[0].exception()}")
+            stop_all(queries, f"query {failed[0].name} failed: {failed[0].exception()}")
         pending = [q for q in pending if q.isActive]
 
 

@@ -1,6 +1,7 @@
 """Jobs over the sf0.01 tables against the Python model of the same rules."""
 
 import collections
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -70,6 +71,8 @@ def _multiset(df_rows, cols):
 
 
 def _plain(v):
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
     if isinstance(v, list):
         return tuple((h["key"], bytes(h["value"]) if h["value"] is not None else None)
                      if isinstance(h, dict) else (h.key, bytes(h.value) if h.value is not None else None)
@@ -77,7 +80,7 @@ def _plain(v):
     return v
 
 
-COLS = ("topic", "partition", "offset", "key", "value", "headers")
+COLS = ("topic", "partition", "offset", "timestamp", "key", "value", "headers")
 
 
 def test_keep_and_drop_split_the_topic(spark, tables_dir, rows):

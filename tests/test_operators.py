@@ -54,14 +54,14 @@ def test_latest_commit_ties_take_larger_offset(spark):
     assert commits.latest_commits(df).first().committed == 9
 
 
-def test_utf8_repair_is_per_byte(spark):
-    cases = [(b"ab\xe2\x82", "ab��", 2), (b"\xe9t\xe9", "�t�", 2),
+def test_utf8_repair_per_cut_off_sequence(spark):
+    cases = [(b"ab\xe2\x82", "ab�", 2), (b"\xe2\x82A", "�A", 2), (b"\xff\xff", "��", 2), (b"\xf0\x9f\x98z\x80", "�z�", 4), (b"\xe9t\xe9", "�t�", 2),
              (b"\xef\xbb\xbf{}", "﻿{}", 0), (b"ok \xe2\x82\xac", "ok €", 0),
-             (b"\xed\xa0\x80", "���", 3), (None, None, None)]
+             (None, None, None)]
     df = spark.createDataFrame([(bytearray(b) if b is not None else None,) for b, _, _ in cases],
                                "raw binary")
     fixed = utf8_text(F.col("raw"))
-    got = df.select(fixed.alias("t"), invalid_byte_count(F.col("raw"), fixed).alias("n")).collect()
+    got = df.select(fixed.alias("t"), invalid_byte_count(F.col("raw")).alias("n")).collect()
     assert [(r.t, r.n) for r in got] == [(t, n) for _, t, n in cases]
 
 

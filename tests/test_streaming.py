@@ -1,4 +1,4 @@
-"""Streaming runs: a failing query stops the others. Rows are made up for the tests."""
+"""Streaming runs: failures, restarts and repeated batches. Rows are made up for the tests."""
 
 import datetime as dt
 import os
@@ -6,54 +6,67 @@ import tempfile
 
 import pytest
 
+from jsonsieve.jobs import payloads
+from jsonsieve.jobs.streams import status_totals
 from jsonsieve.plans import Rule
-from jsonsieve.sources.tables import RECORD_SCHEMA, read_folder_stream
-from jsonsieve.streaming.pipelines import run_rule_streams, start_rule_streams
-from jsonsieve.streaming.runner import await_all
+from jsonsieve.sources.tables import RECORD_SCHEMA, read_folder_stream, read_records
+from jsonsieve.streaming.service import FilterService, add_to_totals, read_totals, run_service, topic_folder
+
+T = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def new_folder(name=""):
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp") + name
 
 
 def test_one_failing_query_stops_the_rest(spark):
-    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    rows = [("a", 0, 0, t, None, '{"e":"x"}', []), ("a", 0, 1, t, None, None, []),
-            ("b", 0, 0, t, None, '{"e":"y"}', [])]
-    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/inbox"
+    rows = [("a", 0, 0, T, None, '{"e":"x"}', []), ("a", 0, 1, T, None, None, []),
+            ("b", 0, 0, T, None, '{"e":"y"}', [])]
+    inbox, root = new_folder("/inbox"), new_folder()
     spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(inbox)
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rules = [Rule.keep("strict_a", "a", "e", "x", "out.a"), Rule.keep("calm_b", "b", "e", "y", "out.b")]
-    queries = start_rule_streams(spark, read_folder_stream(spark, inbox, RECORD_SCHEMA), rules, root,
-                                 once=False, on_null="fail")
+    service = FilterService(spark, rules, root, on_null="fail").start(
+        read_folder_stream(spark, inbox, RECORD_SCHEMA), "50 milliseconds")
     with pytest.raises(RuntimeError, match="null payload"):
-        await_all(spark, list(queries.values()))
-    assert not any(q.isActive for q in queries.values())
-    assert os.path.isdir(os.path.join(root, "out.b"))
-
-
-def test_metered_counts_sum_over_micro_batches(spark, data_dir):
-    from jsonsieve.jobs import rule_runs
-    from jsonsieve.jobs.common import configured_rules
-    from jsonsieve.sources.tables import read_records
-    folder = os.path.join(data_dir, "sf0.01")
-    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/inbox"
-    read_records(spark, folder).repartition(4).write.parquet(inbox)
-    rules = configured_rules(spark, folder)
-    source = read_folder_stream(spark, inbox, RECORD_SCHEMA, max_files_per_trigger=1)
-    got = run_rule_streams(spark, source, rules, tempfile.mkdtemp(prefix="run-", dir="/tmp"), metered=True)
-    want = {r.rule_name: (r.in_count, r.out_count)
-            for r in rule_runs.run_filter_rules_metered(spark, folder).collect()}
-    assert {n: (got.get(f"{n}_in", 0), got.get(f"{n}_out", 0)) for n in want} == want
+        service.process_all()
+    assert service.queries and not any(q.isActive for q in service.queries)
+    assert os.path.isdir(topic_folder(root, "out.b"))
 
 
 def test_counts_carry_on_after_a_restart(spark):
-    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    inbox, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") + x for x in ("/inbox", "/out"))
-    rules = [Rule.keep("only_x", "a", "e", "x", "out.a")]
-
-    def run(offset):
-        rows = [("a", 0, offset + i, t, None, f'{{"e":"{e}"}}', []) for i, e in enumerate("xxy")]
-        spark.createDataFrame(rows, RECORD_SCHEMA).write.mode("append").parquet(inbox)
-        return run_rule_streams(spark, read_folder_stream(spark, inbox, RECORD_SCHEMA), rules, root, metered=True)
-
-    assert run(0) == {"only_x_in": 3, "only_x_out": 2}
-    assert run(3) == {"only_x_in": 6, "only_x_out": 4}
-    assert run_rule_streams(spark, read_folder_stream(spark, inbox, RECORD_SCHEMA), rules, root, metered=True) == {
-        "only_x_in": 6, "only_x_out": 4}  # nothing new
+    inbox, root = new_folder("/inbox"), new_folder("/out")
+    rules = [Rule("only_x", "a", "", "e", "x"), Rule("again", "", "b/c d", "e", "x"), Rule("idle", "z", "z2", "e", "x")]
+
+    def run(offset=None):
+        if offset is not None:
+            rows = [("a", 0, offset + i, T, None, f'{{"e":"{e}"}}', []) for i, e in enumerate("xxy")]
+            spark.createDataFrame(rows, RECORD_SCHEMA).write.mode("append").parquet(inbox)
+        service = run_service(spark, read_folder_stream(spark, inbox, RECORD_SCHEMA), rules, root)
+        written = {(r.rule_name, r.output_topic): r["count"]
+                   for r in service.outputs().groupBy("rule_name", "output_topic").count().collect()}
+        assert set(written) == {("only_x", ""), ("again", "b/c d")}  # names that are no folder names come back as they are
+        assert len(set(written.values())) == 1
+        return sorted(map(tuple, service.totals().collect())), written["only_x", ""]
+
+    assert run(0) == ([("again", 2, 2, 0), ("idle", 0, 0, 0), ("only_x", 3, 2, 1)], 2)
+    assert run(3) == ([("again", 4, 4, 0), ("idle", 0, 0, 0), ("only_x", 6, 4, 2)], 4)
+    assert run() == ([("again", 4, 4, 0), ("idle", 0, 0, 0), ("only_x", 6, 4, 2)], 4)  # nothing new
+
+
+def test_a_repeated_batch_counts_once_and_totals_stay_two_folders(spark):
+    folder = new_folder("/totals/input=feed")
+    spark.createDataFrame([], "rule_name string, in_count long, out_count long, filtered_count long, last_batch long").write.parquet(
+        f"{folder}/slot=0")
+    batch = spark.createDataFrame([("r", "to-x"), ("r", "removed"), ("r", "to-x")], "rule_name string, fate string")
+    for batch_id in (0, 1, 1, 2, 3, 3, 3):
+        add_to_totals(batch, batch_id, folder)
+    assert [tuple(r)[1:5] for r in read_totals(spark, folder).collect()] == [("r", 12, 8, 4)]
+    assert sorted(os.listdir(folder)) == ["slot=0", "slot=1"]
+
+
+def test_status_totals_carry_on_after_a_restart(spark, data_dir):
+    folder, inbox, kept = os.path.join(data_dir, "sf0.01"), new_folder("/inbox"), new_folder("/totals")
+    for part in ("offset % 2 = 0", "offset % 2 = 1"):
+        read_records(spark, folder).where(part).write.mode("append").parquet(inbox)
+        got = status_totals(spark, read_folder_stream(spark, inbox, RECORD_SCHEMA), kept).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, payloads.payload_status_counts(spark, folder).collect()))
