@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from jsonsieve.llm import (
     bpe,
+    fill_in_middle,
+    hard_negatives,
     jaccard_join,
     katz,
     language_id,
     line_chunks,
     mixing,
     order_minhash,
+    piece_prefixes,
     repetition,
     sharding,
     unigram_counts,
@@ -94,3 +97,24 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(documents(spark, tables_dir), 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of each document's piece ids and decoded text."""
+    encoded = piece_prefixes.encode_documents(documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def middle_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document rearranged to learn filling in its middle, and of the text restored from that."""
+    return fill_in_middle.digest_outputs(fill_in_middle.fill_in_middle(documents(spark, tables_dir)))
+
+
+def hard_negative_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth row of ``embeddings``; a seventh of the labels is
+    shifted by one first, as wrong labels would be."""
+    rows = hard_negatives.usable(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("int")
+    return hard_negatives.mine_hard_negatives(rows.withColumn("label", wrong), F.col("vec_id") % 50 == 0).select(
+        "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
