@@ -6,6 +6,9 @@ words, runs inside it cover all of its lines. Chunks find many shorter passages.
 cut at places that the lines themselves choose, where a rolling hash over the last lines'
 hashes is divisible by a number, so a copied passage is cut at the same places. Passages
 found again anywhere are removed after a comparison of their text; the first one stays.
+
+Texts are read where they lie. What is sent on are hashes of passages, then each line of the
+passages whose hash comes again, to compare the bytes, and in the end only texts that lose lines.
 """
 
 from __future__ import annotations
@@ -15,15 +18,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jsonsieve.llm.text import cut, slices
 
 ROW = ["doc_id", "version"]
 SPAN = [*ROW, "start", "lines"]
-#: Bytes of passages that a task holds at once.
-BODY_BYTES = 1 << 20
+#: A filter of hashes has at most so many words of 64 bits, whatever the size of a corpus.
+FILTER_WORDS = 1 << 21
 
 
 def chunk_ends(lines: list[bytes], is_long: np.ndarray, divisor: int, window: int) -> list[int]:
@@ -58,13 +61,18 @@ def runs(words: list[int], least: int) -> set[tuple[int, int]]:
             *zip(worded[first[end]].tolist(), worded[n[end]].tolist(), strict=True)}
 
 
-def passages(text: str, divisor: int, window: int, long_line: int) -> Iterator[tuple[int, int, int, int]]:
-    """Runs and chunks of a text as ``start`` line, ``lines``, ``skip`` and ``hash``.
+def line_names(lines: list[bytes]) -> np.ndarray:
+    """A hash for every line."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
+
+
+def passages(lines: list[bytes], names: bytes, divisor: int, window: int, long_line: int) -> Iterator[tuple[int, int, int, int]]:
+    """Runs and chunks of a text as ``start`` line, ``lines``, ``skip`` and ``hash``. ``names``
+    holds the lines' hashes.
 
     A chunk counts when it has two lines with words. ``skip`` first lines belong to an equal
     passage that begins earlier in the text, as where one line is repeated over and over.
     """
-    lines = text.encode().split(b"\n")
     words = [len(x.split(None, long_line - 1)) for x in lines]  # counts up to long_line
     spans = runs(words, long_line)
     a = 0
@@ -74,50 +82,100 @@ def passages(text: str, divisor: int, window: int, long_line: int) -> Iterator[t
         a = b + 1
     first_end: dict[int, int] = {}
     for a, b in sorted(spans):
-        name = xxhash.xxh3_64_intdigest(b"\n".join(lines[a:b + 1]))
+        name = xxhash.xxh3_64_intdigest(names[8 * a:8 * b + 8])
         yield a, b - a + 1, max(0, first_end.get(name, 0) - a), name
         first_end.setdefault(name, b + 1)
 
 
+def filter_of(hashes: DataFrame) -> DataFrame:
+    """The column ``hash`` as a filter of fixed size: ``word`` and its 64 ``bits``, where any is
+    set. It tells for certain that a hash is not among them (see :func:`place`)."""
+    word, bit = place(F.col("hash"))
+    return hashes.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits")).groupBy("word").agg(
+        F.bit_or("bits").alias("bits"))
+
+
+def place(name: Column) -> tuple[Column, Column]:
+    """Word and bit of a hash in a filter."""
+    return F.shiftrightunsigned(name, 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).cast("int"), name.bitwiseAND(F.lit(63)).cast("int")
+
+
 def repeated_passages(documents: DataFrame, divisor: int = 3, window: int = 2, long_line: int = 50) -> DataFrame:
     """Lines of passages that repeat an earlier one: ``doc_id``, ``version``, ``start`` and ``lines``.
 
     Earlier means a smaller ``doc_id``, then an earlier line. No line is in two rows.
     """
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray]]:
+        """For each text with passages its row in the batch, lines, their hashes and the passages."""
+        for i, text in enumerate(batch.column("text").to_pylist()):
+            if text:
+                lines = text.encode().split(b"\n")
+                names = line_names(lines)
+                own = np.array(list(passages(lines, names.tobytes(), divisor, window, long_line)), np.uint64).reshape(-1, 4)
+                if len(own):
+                    yield i, lines, names, own
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            of = [list(passages(t, divisor, window, long_line)) if t else [] for t in batch.column("text").to_pylist()]
-            row = np.repeat(np.arange(len(of)), [len(x) for x in of])
-            start, lines, skip, name = np.array([p for x in of for p in x], np.uint64).reshape(-1, 4).T
-            yield pa.record_batch([*(batch.column(c).take(pa.array(row)) for c in ROW), *(
-                pa.array(x.astype(np.int32)) for x in (start, lines, skip)), pa.array(name.astype(np.int64))], names)
+            names, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(own[:, 3] for *_, own in found(batch))]), return_counts=True)
+            yield pa.record_batch([pa.array(names.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    def likely(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray]]:
+        """Texts with the passages whose hash may come again."""
+        for i, lines, names, own in found(batch):
+            own = own[shared.value[own[:, 3] >> np.uint64(6) & np.uint64(FILTER_WORDS - 1)] >> (own[:, 3] & np.uint64(63)) & np.uint64(1) == 1]
+            if len(own):
+                yield i, lines, names, own
 
-    def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidate_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            for i, (text, spans) in enumerate(zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)):
-                lines, bodies, size = text.encode().split(b"\n"), [], 0
-                for k, s in enumerate(spans, 1):
-                    bodies.append(b"\n".join(lines[s["start"]:s["start"] + s["lines"]]))
-                    size += len(bodies[-1])
-                    if size >= BODY_BYTES or k == len(spans):
-                        own = spans[k - len(bodies):k]
-                        yield pa.record_batch([*(batch.column(c).take(pa.array([i] * len(own))) for c in ROW), *(
-                            pa.array([s[c] for s in own], pa.int32()) for c in ("start", "lines")), pa.array(bodies)], [*SPAN, "body"])
-                        bodies, size = [], 0
-
-    names = [*SPAN, "skip", "hash"]
+            once: dict[int, bytes] = {}
+            more = []
+            for _, lines, names, own in likely(batch):
+                for i in sorted({i for start, n in own[:, :2].tolist() for i in range(start, start + n)}):
+                    if once.setdefault(name := int(names[i]), lines[i]) != lines[i]:
+                        more.append((name, lines[i]))
+            pairs = [*once.items(), *more]
+            yield pa.record_batch([pa.array(np.array([p[0] for p in pairs], np.uint64).view(np.int64)),
+                                   pa.array([p[1] for p in pairs], pa.binary())], ["line", "body"])
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows, spans, bodies = [], [], []
+            for i, lines, names, own in likely(batch):
+                number = names.tobytes()
+                tell = [b"" if (other := alike.value.get(int(name))) is None else other.index(x).to_bytes(4) for name, x in zip(names, lines)] \
+                    if alike.value else []
+                for start, n, skip, _ in own.tolist():
+                    rows.append(i)
+                    spans.append((start, n, skip))
+                    bodies.append(number[8 * start:8 * (start + n)] + b"".join(tell[start:start + n]))
+            start, n, skip = np.array(spans, np.int32).reshape(-1, 3).T
+            yield pa.record_batch([*(batch.column(c).take(pa.array(rows, pa.int64())) for c in ROW), *map(pa.array, (start, n, skip)),
+                                   pa.array(bodies, pa.binary())], [*SPAN, "skip", "passage"])
+
+    context = documents.sparkSession.sparkContext
     key = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, version long, start int, lines int"
     texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    every = cut(texts.mapInArrow(found, f"{key}, skip int, hash long"))
-    again = every.groupBy("hash").count().where("count > 1").select("hash")
-    likely = cut(every.join(again, "hash", "left_semi").drop("hash").distinct())
-    # Grouping by the text itself is the comparison: passages that only share a hash stay apart.
-    spans = likely.groupBy(*ROW).agg(F.collect_list(F.struct("start", "lines")).alias("spans")).select(
-        F.col("doc_id").alias("its_id"), F.col("version").alias("its_version"), "spans")
-    bodies = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("version") == F.col("its_version"))).select(
-        *ROW, "text", "spans").mapInArrow(with_text, f"{key}, body binary")
-    first = bodies.groupBy("body").agg(F.min(F.struct(*SPAN)).alias("first")).select("first.*")
-    gone = likely.join(first, [likely[c].eqNullSafe(first[c]) for c in SPAN], "left_anti")
+    again = texts.mapInArrow(hashed, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
+    bits = filter_of(again).toPandas()  # at most FILTER_WORDS rows
+    words = np.zeros(FILTER_WORDS, np.uint64)
+    words[bits["word"].to_numpy(int)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    shared = context.broadcast(words)
+
+    # Lines with equal hashes are compared; those that differ all the same get numbers of their own.
+    lines = texts.mapInArrow(candidate_lines, "line long, body binary")
+    differ = lines.groupBy("line").agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a != b").select("line")
+    differ = cut(differ)
+    same_hash = [] if differ.isEmpty() else lines.join(differ, "line").distinct().collect()
+    others: dict[int, list[bytes]] = {}
+    for r in sorted(same_hash):
+        others.setdefault(r.line & (1 << 64) - 1, []).append(bytes(r.body))
+    alike = context.broadcast(others)
+
+    every = cut(texts.mapInArrow(numbered, f"{key}, skip int, passage binary"))
+    first = every.groupBy("passage").agg(F.min(F.struct(*SPAN)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    gone = every.join(first, "passage").where(~F.struct(*SPAN).eqNullSafe(F.col("first")))
     start, end = F.col("start") + F.col("skip"), F.col("start") + F.col("lines")
     before = F.max("end").over(Window.partitionBy(*ROW).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
     return gone.select(*ROW, start.alias("start"), end.alias("end")).withColumn(
@@ -133,16 +191,23 @@ def remove_repeated_lines(documents: DataFrame, divisor: int = 3, window: int =
     table gives an empty result.
     """
     gone = cut(repeated_passages(documents, divisor, window, long_line).groupBy(*ROW).agg(
-        F.sort_array(F.collect_list(F.struct("start", "lines"))).alias("gone")).select(
-        F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"), "gone"))
+        F.sort_array(F.collect_list(F.struct("start", "lines"))).alias("gone")))
     kept = [c for c in documents.columns if c != "removed_lines"]
-    rows = documents.select(*kept).join(
-        gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_version")), "left")
+    # The row travels as one value, so that no name of its columns matters.
+    rows = documents.select(F.struct(*kept).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_version"))
+    name = lambda doc_id, version: F.xxhash64(doc_id, version)
+    word, bit = place(name("id", "text_version"))
+    losing = F.broadcast(filter_of(gone.select(name("doc_id", "version").alias("hash"))))
+    marked = rows.join(losing, word == F.col("word"), "left").withColumn("loses", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False)))
+    changed = marked.where("loses").join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_version") == F.col("version")), "left")
+
     end = lambda i: F.coalesce(F.get("gone", i)["start"] + F.get("gone", i)["lines"], F.lit(0))
     # What stands before each removed passage, and after the last one. The single-element array names the lines.
     between = lambda lines: F.flatten(F.transform(F.sequence(F.lit(0), F.size("gone")), lambda i: F.slice(
         lines, end(i - 1) + 1, F.coalesce(F.get("gone", i)["start"], F.size(lines)) - end(i - 1))))
-    left = F.array_join(F.flatten(F.transform(F.array(F.split("text", "\n", -1)), between)), "\n")
+    left = F.array_join(F.flatten(F.transform(F.array(F.split("row.text", "\n", -1)), between)), "\n")
     removed = F.coalesce(F.aggregate("gone", F.lit(0), lambda n, g: n + g["lines"]), F.lit(0))
-    return rows.select(*[F.when(F.col("gone").isNull(), F.col(c)).otherwise(left).alias(c) if c == "text" else F.col(c)
-                         for c in kept], removed.alias("removed_lines"))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left)
+    columns = [F.col("row")[c].alias(c) for c in kept]
+    return marked.where("NOT loses").select(*columns, F.lit(0).alias("removed_lines")).union(
+        changed.select(*[text.alias(c) if c == "text" else column for c, column in zip(kept, columns, strict=True)], removed.alias("removed_lines")))
