@@ -29,7 +29,7 @@ from jsonsieve.llm.text import cut, slices, word_hashes
 from jsonsieve.operators.joins import small_side
 
 #: n-grams are ordered by how common they are; this many counters tell.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 22
 #: Rounds in which each set compares with one set of another group, before all that are left do.
 STAR_ROUNDS = 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -48,7 +48,7 @@ def partner_sizes(n: int, percent: int) -> range:
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     """Distinct hashes of all ``width`` words in a row, sorted; of the whole text if it is
     shorter. Takes the hashes of the words."""
-    if len(hashes) <= width:
+    if len(hashes) < width:
         return np.array([xxhash.xxh3_64_intdigest(hashes.tobytes())] if len(hashes) else [], np.uint64).view(np.int64)
     n, grams = len(hashes) - width + 1, np.zeros(len(hashes) - width + 1, np.uint64)
     for i in range(width):
@@ -79,12 +79,16 @@ def sets_of(documents: DataFrame, width: int, with_grams: bool = True) -> DataFr
 
 
 def common_grams(documents: DataFrame, width: int) -> np.ndarray:
-    """How common n-grams are, on a log scale, by the top bits of their hash."""
+    """How common n-grams are, on a log scale, by the top bits of their hash.
+
+    Every document is counted. A task tells of counters that stand out among its own, so what
+    is sent on stays small; all others count as rare.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in set_builder(width)(batches):
             np.add.at(counts, _cell(batch.column("grams").flatten().to_numpy()), 1)
-        cells = np.flatnonzero(counts)
+        cells = np.flatnonzero(counts > 8 + 4 * counts.mean())
         yield pa.record_batch([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
     found = documents.select("doc_id", "text").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(
@@ -165,43 +169,52 @@ def _fitting(a: str, b: str, percent: int) -> Column:
     return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
 
+def _meetings_needed(a: str, b: str, percent: int) -> Column:
+    """How often sets of these sizes meet in lists at least, if they are linked.
+
+    What two sets share lies in the listed parts of both or in the rest of one of them, so
+    they must meet as often as the rest leaves open."""
+    rest = lambda n: F.ceil(F.col(n) * percent / 100) - 1
+    return F.ceil(percent * (F.col(a) + F.col(b)) / (100 + percent)) - F.greatest(rest(a), rest(b))
+
+
 def leading_pairs(labelled: DataFrame, percent: int) -> DataFrame:
     """For each set the one it meets most often among the first sets of its lists, if that
-    is of another group.
+    is of another group and they meet often enough to be linked.
 
     The first set of a list is the one that meets the most others in all its lists: the
     text that others were copied from, as each copy's own changes meet nobody."""
     meeting = labelled.groupBy("node").agg(F.sum("k").alias("meets"))
     first = labelled.join(meeting, "node").groupBy("gram").agg(F.max(F.struct("meets", "node", "n", "label")).alias("first"))
-    meetings = labelled.join(first, "gram").where((F.col("label") != F.col("first.label")) & _fitting("n", "first.n", percent))
-    return meetings.groupBy("node", F.col("first.node").alias("other")).count().groupBy("node").agg(
+    first = first.select("gram", F.col("first.node").alias("other"), F.col("first.n").alias("size"), F.col("first.label").alias("of"))
+    meetings = labelled.join(first, "gram").where((F.col("label") != F.col("of")) & _fitting("n", "size", percent))
+    return meetings.groupBy("node", "n", "other", "size").count().where(
+        F.col("count") >= _meetings_needed("n", "size", percent)).groupBy("node").agg(
         F.max_by("other", F.struct("count", "other")).alias("other")).select(
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def other_pairs(labelled: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets of different groups that meet often enough to be linked.
-
-    What two sets share lies in the listed parts of both or in the rest of one of them, so
-    they must meet as often as the rest leaves open.
-    """
+    """All pairs of sets of different groups that meet often enough to be linked."""
     mixed = labelled.join(labelled.groupBy("gram").agg(F.min("label").alias("x"), F.max("label").alias("y")).where(
         "x != y").select("gram"), "gram")
     a, b = (mixed.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "label")]) for side in "ab")
-    rest = lambda n: F.ceil(F.col(n) * percent / 100) - 1
-    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent)) - F.greatest(rest("n_a"), rest("n_b"))
     return a.join(b, "gram").where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b")) & _fitting(
-        "n_a", "n_b", percent)).groupBy("node_a", "node_b", "n_a", "n_b").count().where(F.col("count") >= needed).select(
-        F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        "n_a", "n_b", percent)).groupBy("node_a", "node_b", "n_a", "n_b").count().where(
+        F.col("count") >= _meetings_needed("n_a", "n_b", percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
-def similar(pairs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are linked, by their full sets."""
-    a, b = (compared.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("grams").alias(f"grams_{side}"))
-            for side in "ab")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    return pairs.join(a, "a").join(b, "b").where(
-        (100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
+def similar(pairs: DataFrame, rows: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose sets are linked, by their full sets, which are built for these pairs only."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    texts = rows.join(ends.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    texts = small_side(texts.withColumnRenamed("node", "compared"))
+    sets = sets_of(documents.join(texts.select("doc_id"), "doc_id", "left_semi"), width).join(texts, "doc_id").where("node = compared")
+    # A document in the table twice has its set twice.
+    return sets.select("node", "grams").join(ends, "node").groupBy("a", "b").agg(
+        F.array_distinct(F.collect_list("grams")).alias("sets")).where(
+        (100 + percent) * F.size(F.array_intersect(F.get("sets", F.lit(0)), F.get("sets", F.lit(1))))
+        >= percent * (F.size(F.get("sets", F.lit(0))) + F.size(F.get("sets", F.lit(1))))).select("a", "b")
 
 
 def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -213,32 +226,29 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     gives an empty result.
     """
     rows = cut(sets_of(documents, width, with_grams=False))
-    # A fixed share of the documents sets the order of n-grams, not what is compared.
-    commonness = common_grams(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(32)) == 0), width)
+    commonness = common_grams(documents, width)
     light = light_size(width, percent)
-    few = small_side(rows.where((F.col("n") > 0) & (F.col("n") <= light)).select("doc_id").distinct())
+    few = small_side(rows.where((F.col("n") > 0) & (F.col("n") <= light)).groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     links = cut(subset_links(cut(sets_of(documents.join(few, "doc_id", "left_semi"), width)), percent, light))
 
     lists = listed(documents, width, percent, commonness, -(-percent * light // 100))
     met = cut(lists.withColumn("k", F.count("*").over(Window.partitionBy("gram"))).where("k > 1"))
-    concerned = rows.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    concerned = small_side(concerned.withColumnRenamed("node", "concerned"))
-    compared = cut(sets_of(documents.join(concerned.select("doc_id"), "doc_id", "left_semi"), width).join(
-        concerned, ["doc_id"]).where("node = concerned").select("node", "n", "grams"))
-
     tested = None
     groups = links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     for last in [False] * STAR_ROUNDS + [True]:
         labelled = met.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
         pairs = other_pairs(labelled, percent) if last else leading_pairs(labelled, percent)
         pairs = cut(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs)
-        found = cut(similar(pairs, compared, percent))
+        found = cut(similar(pairs, rows, documents, width, percent))
         tested = tested.union(pairs) if tested else pairs
         if not last or not found.isEmpty():
             links = links.union(found)
             groups = components(links)
 
-    named = rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    least = named.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, "group", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(
-        F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    # Only documents whose set is linked or comes again need a name from elsewhere, and each set once.
+    sets = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    named = cut(sets.join(groups, "node", "left").where("copies > 1 OR component IS NOT NULL"))
+    least = small_side(named.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("least")))
+    known = small_side(named.join(least, "component", "left").select("node", F.coalesce("least", "first").alias("component_id")))
+    return rows.join(known, "node", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
