@@ -62,7 +62,7 @@ def count_words(training: DataFrame) -> Words:
 
     counts = cut(training.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     sums = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == int(END), F.col("n")))).first()
-    return Words(sums[0] or 0, sums[1] or 1, sums[2] or 0, counts)
+    return Words(sums[0] or 0, sums[1] or 0, sums[2] or 0, counts)
 
 
 def found_at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -95,9 +95,11 @@ class LanguageFilter:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
         real = np.clip((hits - total * self.filling[:, None]) / (1 - self.filling[:, None]), 0, None)
         best, share = real.argmax(0), real.max(0) / np.maximum(total, 1)
-        names = [self.languages[b] if s > 0 else self.fallback if any(map(str.isalpha, t)) else UNKNOWN
-                 for b, s, t in zip(best, share, texts, strict=True)]
-        return names, np.clip(share, 0, 1).tolist()
+        # Marks alone, as in the emoji of keys, are no letters.
+        lettered = np.fromiter((any(map(str.isalpha, t)) for t in texts), bool, len(texts))
+        names = [UNKNOWN if not some else self.languages[b] if s > 0 else self.fallback
+                 for b, s, some in zip(best, share, lettered, strict=True)]
+        return names, np.where(lettered, np.clip(share, 0, 1), 0.0).tolist()
 
 
 def learn_languages(labelled: DataFrame, least_share: float = 2e-5) -> LanguageFilter:

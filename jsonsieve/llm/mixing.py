@@ -102,17 +102,18 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), tota
     alike. Documents without words cost nothing; a source that has no others is taken once. An
     empty table gives an empty result.
     """
-    rows = documents.withColumn("size", word_count(F.col("text")))
-    sized = cut(rows.select("source", "size", hash_position(F.col("doc_id"), seed).alias("place")))
+    # The row travels as one value, so that no name of its columns matters.
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col("source").alias("own_source"),
+                            word_count(F.col("text")).alias("words"), hash_position(F.col("doc_id"), seed).alias("place"))
+    sized = cut(rows.select(F.col("own_source").alias("source"), F.col("words").alias("size"), "place"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = cut(source_targets(sizes, weights, total_share, max_epochs, min_epochs))
-    chosen = source_thresholds(sized, targets).withColumnRenamed("source", "mixed_source")
-    kept = [c for c in rows.columns if c not in ("source_size", "target", "copies")]
-    copies = F.col("epochs") + (hash_position(F.col("doc_id"), seed) < F.col("threshold")).cast("int")
-    return rows.select(*kept).join(chosen, F.col("source").eqNullSafe(F.col("mixed_source"))).select(
-        *kept, "source_size", "target", copies.cast("int").alias("copies"))
+    kept = [c for c in documents.columns if c not in ("size", "source_size", "target", "copies")]
+    copies = F.col("epochs") + (F.col("place") < F.col("threshold")).cast("int")
+    return rows.join(source_thresholds(sized, targets), F.col("own_source").eqNullSafe(F.col("source"))).select(
+        *[F.col("row")[c].alias(c) for c in kept], F.col("words").alias("size"), "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
     """The mix itself: each row as often as its ``copies`` say."""
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).drop("copy")
+    return mixed.select(F.struct("*").alias("row"), F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
