@@ -6,7 +6,7 @@ All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonsieve.llm import bpe, jaccard_join, language_id, line_chunks, mixing, queries
@@ -17,17 +17,32 @@ from jsonsieve.operators.joins import small_side
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+def packed(docs: DataFrame, *more: str) -> DataFrame:
+    """The columns that an operator needs, and all but the text as one value beside them, safe
+    from the names of its results."""
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", *more, others.alias("document"))
+
+
+def unpacked(found: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of ``docs`` again, with the text as it is now and other ``new`` values."""
+    values = {"text": F.col("text")} | new
+    return found.select(*[(values[c] if c in values else F.col("document")[c]).cast(docs.schema[c].dataType).alias(c)
+                          for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in. Texts without letters go."""
-    found = language_id.identify_language(docs, language_id.learn_languages(docs))
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    found = language_id.identify_language(packed(docs), language_id.learn_languages(docs))
+    return unpacked(found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that earlier ones have; those that consist of nothing else go."""
-    left = line_chunks.remove_repeated_lines(docs)
-    return left.where("removed_lines = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'").withColumn("n_chars", F.when(
-        F.col("removed_lines") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    left = line_chunks.remove_repeated_lines(packed(docs)).where("removed_lines = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
+    if "n_chars" not in docs.columns:
+        return unpacked(left, docs)
+    return unpacked(left, docs, n_chars=F.when(F.col("removed_lines") > 0, F.char_length("text")).otherwise(F.col("document")["n_chars"]))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +56,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One and a half times the corpus: every document once, scarce sources up to twice."""
-    return mixing.repeat_rows(mixing.mix_sources(docs, min_epochs=1.0)).select(docs.columns)
+    return unpacked(mixing.repeat_rows(mixing.mix_sources(packed(docs, "source"), min_epochs=1.0)), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
