@@ -8,8 +8,8 @@ sets to meet in a list. The size that separates the two is the one at which subs
 dearer than lists.
 
 The result is each document's group. Within a list, sets first compare with one other set
-only, and later with sets of other groups, so a large group of copies never becomes all of
-its pairs. Sets are named by a 64-bit hash.
+only, until that links nothing new, and then with all sets of other groups, so a large group
+of copies never becomes all of its pairs. Sets are named by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -29,9 +29,7 @@ from jsonsieve.llm.text import cut, slices, word_hashes
 from jsonsieve.operators.joins import small_side
 
 #: n-grams are ordered by how common they are; this many counters tell.
-COUNTERS = 1 << 22
-#: Rounds in which each set compares with one set of another group, before all that are left do.
-STAR_ROUNDS = 1
+COUNTERS = 1 << 21
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,11 +83,11 @@ def common_grams(documents: DataFrame, width: int) -> np.ndarray:
     is sent on stays small; all others count as rare.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in set_builder(width)(batches):
             np.add.at(counts, _cell(batch.column("grams").flatten().to_numpy()), 1)
         cells = np.flatnonzero(counts > 8 + 4 * counts.mean())
-        yield pa.record_batch([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+        yield pa.record_batch([pa.array(cells), pa.array(counts[cells].astype(np.int64))], ["cell", "n"])
 
     found = documents.select("doc_id", "text").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(
         F.sum("n").alias("n")).toPandas()
@@ -196,9 +194,7 @@ def leading_pairs(labelled: DataFrame, percent: int) -> DataFrame:
 
 def other_pairs(labelled: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets of different groups that meet often enough to be linked."""
-    mixed = labelled.join(labelled.groupBy("gram").agg(F.min("label").alias("x"), F.max("label").alias("y")).where(
-        "x != y").select("gram"), "gram")
-    a, b = (mixed.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "label")]) for side in "ab")
+    a, b = (labelled.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "label")]) for side in "ab")
     return a.join(b, "gram").where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b")) & _fitting(
         "n_a", "n_b", percent)).groupBy("node_a", "node_b", "n_a", "n_b").count().where(
         F.col("count") >= _meetings_needed("n_a", "n_b", percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
@@ -235,15 +231,24 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     met = cut(lists.withColumn("k", F.count("*").over(Window.partitionBy("gram"))).where("k > 1"))
     tested = None
     groups = links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
-    for last in [False] * STAR_ROUNDS + [True]:
+    leading = True
+    while True:
         labelled = met.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-        pairs = other_pairs(labelled, percent) if last else leading_pairs(labelled, percent)
+        pairs = leading_pairs(labelled, percent) if leading else other_pairs(labelled, percent)
         pairs = cut(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs)
         found = cut(similar(pairs, rows, documents, width, percent))
-        tested = tested.union(pairs) if tested else pairs
-        if not last or not found.isEmpty():
+        some = not found.isEmpty()
+        if some or tested is None:
             links = links.union(found)
             groups = components(links)
+            # Lists whose sets are all in one group have nothing more to tell.
+            labels = met.join(groups, "node", "left").groupBy("gram").agg(
+                F.min(F.coalesce("component", "node")).alias("x"), F.max(F.coalesce("component", "node")).alias("y"))
+            met = cut(met.join(labels.where("x != y").select("gram"), "gram"))
+        tested = tested.union(pairs) if tested else pairs
+        if not leading:
+            break
+        leading = some
 
     # Only documents whose set is linked or comes again need a name from elsewhere, and each set once.
     sets = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
