@@ -144,8 +144,9 @@ def repeated_passages(documents: DataFrame, divisor: int = 3, window: int = 2, l
             rows, spans, bodies = [], [], []
             for i, lines, names, own in likely(batch):
                 number = names.tobytes()
-                tell = [b"" if (other := alike.value.get(int(name))) is None else other.index(x).to_bytes(4) for name, x in zip(names, lines)] \
-                    if alike.value else []
+                # Lines that are in no passage were not compared; any number does for them.
+                tell = [b"" if (same := alike.value.get(int(name))) is None else (same.index(x) if x in same else len(same)).to_bytes(4)
+                        for name, x in zip(names, lines, strict=True)] if alike.value else []
                 for start, n, skip, _ in own.tolist():
                     rows.append(i)
                     spans.append((start, n, skip))
