@@ -16,7 +16,8 @@ from ..operators.topics import distinct_entities
 from ..plans.rules import Rule
 from ..session import run_dir
 from ..sources.tables import COORDINATES
-from .common import BATTERY_RULE, DEWPOINT_RULE, HOME_TOPIC, records, topic
+from ..sources.frames import with_text
+from .common import BATTERY_RULE, DEWPOINT_RULE, HOME_TOPIC, frames, records, topic
 
 # Paths audited together for coverage and for walk differences.
 COVERAGE_PATHS = ("entity_id", "state", "attributes.friendly_name",
@@ -192,3 +193,9 @@ def entity_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = F.max(F.struct("timestamp", "partition", "offset", "state", "unit"))
     return (got.filter(F.col("entity_id") != "").groupBy("topic", "entity_id").agg(latest.alias("_l"))
             .select("topic", "entity_id", "_l.timestamp", "_l.partition", "_l.offset", "_l.state", "_l.unit"))
+
+
+def payload_field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of every topic's payloads with their types, to see what a rule can filter on."""
+    decoded = with_text(frames(spark, tables_dir)).select(*COORDINATES, "timestamp", F.col("value_text").alias("value"))
+    return A.field_catalog(records(spark, tables_dir).select(*decoded.columns).unionByName(decoded))

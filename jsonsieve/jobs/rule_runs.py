@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import audits as A
 from ..operators import counts as C
 from ..operators import outputs as O
 from ..operators.sketches import approx_distinct
@@ -137,6 +138,11 @@ def drop_rule_leak_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("rule_name", "status").agg(F.count(F.lit(1)).alias("forwarded")))
 
 
+def records_lost_by_all_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that no configured rule forwards anywhere, per topic and key."""
+    return A.lost_records(records(spark, tables_dir), configured_rules(spark, tables_dir))
+
+
 # Candidate rules tried on the garage topic before one is configured.
 DRY_RUN_CANDIDATES = [
     Rule("c1", GARAGE_TOPIC, "dry.c1", "entity_id", "sensor\\..*_power", "false"),

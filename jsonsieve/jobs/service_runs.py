@@ -7,12 +7,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.corrections import correct_output, write_by_day
 from ..plans.rules import require_valid
 from ..session import run_dir
 from ..sources.arrivals import Replay
+from ..sources.sinks import read_output_topics
 from ..sources.tables import RECORD_SCHEMA, read_folder_stream, read_table
 from ..streaming.service import run_service
 from .common import configured_rules, records, rules_named
+from .rule_runs import routed_rows
 
 UTC = dt.timezone.utc
 #: When the service was stopped for maintenance, each time to be started again at once.
@@ -21,6 +24,10 @@ STOPS = (dt.datetime(2026, 3, 11, tzinfo=UTC), dt.datetime(2026, 3, 21, tzinfo=U
 REDEPLOYED = dt.datetime(2026, 3, 16, tzinfo=UTC)
 NEW_DEWPOINT_PATTERN = r"sensor\..*_(dewpoint|humidex)"
 
+#: When ``no_dewpoint`` had a wrong pattern, and the one it should have had.
+WRONG_SINCE, WRONG_UNTIL = dt.datetime(2026, 3, 9, tzinfo=UTC), dt.datetime(2026, 3, 12, tzinfo=UTC)
+RIGHT_DEWPOINT_PATTERN = r"sensor\..*_humidex"
+
 
 def replay(spark: SparkSession, tables_dir: str) -> Replay:
     """The sensor topics as they arrived."""
@@ -56,3 +63,14 @@ def redeploy_with_changed_rule(spark: SparkSession, tables_dir: str) -> DataFram
         arriving.advance(moment)
         service = run_service(spark, read_folder_stream(spark, arriving.feed, RECORD_SCHEMA), deployed, root)
     return service.outputs()
+
+
+def correct_written_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All output of the rules, after three days of ``no_dewpoint`` and of the rules behind it
+    were corrected where they stood."""
+    rules, root = configured_rules(spark, tables_dir), run_dir(spark, "corrected")
+    write_by_day(routed_rows(spark, tables_dir), root)
+    (wrong,) = rules_named(rules, "no_dewpoint")
+    correct_output(records(spark, tables_dir), rules, replace(wrong, filter_pattern=RIGHT_DEWPOINT_PATTERN),
+                   WRONG_SINCE, WRONG_UNTIL, root)
+    return read_output_topics(spark, root)

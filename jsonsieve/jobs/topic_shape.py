@@ -12,11 +12,12 @@ from ..operators import outputs as O
 from ..operators import topics as T
 from ..operators.applications import ENTRY, read_commit_log, run_application, start_commit_log
 from ..operators.filters import drop_matching
+from ..operators.migration import renumber, translate_positions
 from ..plans.routing import RulePlan
 from ..plans.rules import Rule
 from ..session import run_dir
 from ..sources.arrivals import with_arrival
-from ..sources.sinks import merge_new_records, read_merged, read_output_topics
+from ..sources.sinks import folder_name, merge_new_records, read_merged, read_output_topics
 from ..sources.tables import COORDINATES, RECORD_COLUMNS, read_table
 from .common import (DEWPOINT_RULE, HOME_TOPIC, configured_rules, frames, records, rules_named,
                      rules_reading, topic, valid_subset)
@@ -102,6 +103,21 @@ def _home_application(spark: SparkSession, tables_dir: str, until: dt.datetime |
     return rules, home, root + "/commits", root + "/topics"
 
 
+def migrate_topics_and_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all topics with the offsets they get in a new cluster, and every group's position
+    there, so that each group goes on with the record it would have read next."""
+    root, binary = run_dir(spark, "migrated"), frames(spark, tables_dir).select(*RECORD_COLUMNS)
+    texts = records(spark, tables_dir).withColumns({c: F.col(c).cast("binary") for c in ("key", "value")})
+    copied = renumber(texts.unionByName(binary))
+    (copied.select("topic", "partition", F.col("new_offset").alias("offset"), *RECORD_COLUMNS[3:],
+                   folder_name(F.col("topic")).alias("folder"))
+     .write.partitionBy("folder").parquet(root + "/topics"))
+    translate_positions(commits(spark, tables_dir), copied).write.parquet(root + "/positions")
+    moved = spark.read.parquet(root + "/positions")
+    moved.select(*K.PARTITION_KEYS, F.col("new_offset").alias("committed_offset"), "commit_time").write.parquet(root + "/commits")
+    return moved.drop("commit_time")
+
+
 def restart_from_group_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the home application forwards after a restart from its committed positions."""
     rules, home, log, topics = _home_application(spark, tables_dir)

@@ -16,9 +16,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.members import payload_fields
 from ..functions.text import utf8_size
 from ..functions.walk import (STATUSES, field_of, field_status, field_statuses, json_field,
                               json_fields, strict_of, with_parsed)
+from ..plans.routing import RulePlan
+from ..plans.rules import Rule
 from ..sources.tables import COORDINATES
 
 
@@ -87,3 +90,28 @@ def fields(records: DataFrame, paths: Mapping[str, str], payload: str = "value",
     """``keep`` columns plus one lenient field per ``name -> path``, one parse per row."""
     got = records.select(*keep, json_fields(payload, paths).alias("_f"))
     return got.select(*keep, *[F.col("_f")[n].alias(n) for n in paths])
+
+
+def field_catalog(records: DataFrame, payload: str = "value") -> DataFrame:
+    """Every field that the payloads of a topic hold: per topic, path and type the distinct
+    records with it, and the first and last time it was seen.
+
+    Copies are removed after the payload was reduced to its fields, which repeat from record to
+    record and so are small when shuffled.
+    """
+    held = records.select(*COORDINATES, "timestamp", payload_fields(F.col(payload)).alias("fields")).where(
+        F.size("fields") > 0).dropDuplicates(list(COORDINATES))
+    return held.select("topic", "timestamp", F.inline("fields")).groupBy("topic", "path", "type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+
+
+def lost_records(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per topic and key with records that no rule forwards anywhere: all distinct records, the
+    lost ones, and those of them without a readable payload. Topics without a rule lose all."""
+    plan = RulePlan(rules, fuse_chains=False, quarantine=True)
+    fate = records.select(*COORDINATES, "key", plan.flags().alias("_flags")).select(
+        *COORDINATES, "key", (~plan.forwarded_anywhere(F.col("_flags.rules"))).alias("lost"),
+        F.col("_flags.reason").isNotNull().alias("unreadable")).distinct()
+    return fate.groupBy("topic", "key").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("lost").alias("lost"),
+        F.count_if(F.col("lost") & F.col("unreadable")).alias("lost_unreadable")).where("lost > 0")

@@ -11,6 +11,8 @@ all without a shuffle: the plan is scan, project, generate.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -125,6 +127,10 @@ class RulePlan:
     def _passed(self, flags: Column, chain: tuple[Rule, ...]) -> Column:
         return self._reached(flags, chain) & flags[f"r{self._index[chain[-1].name]}"]
 
+    def forwarded_anywhere(self, flags: Column) -> Column:
+        """True when some rule forwards the row from the topic it came in."""
+        return reduce(or_, [self._passed(flags, (r,)) for r in self.rules], F.lit(False))
+
     def source_filter(self) -> Column:
         """Predicate that keeps only rows some rule reads; pushed into the scan."""
         return F.col(self.topic).isin(self.sources)
