@@ -32,8 +32,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNTED = 5
 PAIRS_PER_PART = 2_000_000
 SUMS = [f"s{i}" for i in range(DISCOUNTED + 3)]
-TABLE = "part long, docs binary, first binary, second binary, doc binary, n binary"
-DOCS = np.dtype([("row", "<i8"), ("doc_id", "<i8"), ("trains", "?")])
+TABLE = "part long, block long, docs binary, first binary, second binary, doc binary, n binary"
 NULL_ID = np.iinfo(np.int64).min
 
 
@@ -113,8 +112,8 @@ def pairs_of(documents: DataFrame, parts: int, hot: np.ndarray, hot_pairs: np.nd
     """All word pairs by the part that counts them; ``documents`` has ``trains``.
 
     A row holds what one block of documents sends to one part: sorted arrays of the pairs'
-    words, of the document's place in the block and of how often it has the pair, packed
-    with zstd.
+    words, of the document's place in the block and of how often it has the pair, doubled and
+    one more if the document trains, packed with zstd. The documents' ids go along once a block.
     """
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=16 << 20):
@@ -128,16 +127,17 @@ def pairs_of(documents: DataFrame, parts: int, hot: np.ndarray, hot_pairs: np.nd
             order = np.lexsort((second, first, part))  # keeps the order of documents
             part, first, second, doc = (x[order] for x in (part, first, second, doc))
             new = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1]) | (doc[1:] != doc[:-1])]))
-            n = np.diff(np.append(new, len(first))).astype(np.uint32)
             part, first, second, doc = (x[new] for x in (part, first, second, doc))
+            trains = batch.column("trains").to_numpy(zero_copy_only=False)
+            n = (2 * np.diff(np.append(new, len(order))) + trains[doc]).astype(np.uint32)
             bounds = np.searchsorted(part, np.arange(parts + 1))
-            docs = np.empty(batch.num_rows, DOCS)
-            for name, empty in (("row", 0), ("doc_id", NULL_ID), ("trains", False)):
-                docs[name] = batch.column(name).fill_null(empty).to_numpy(zero_copy_only=False)
+            docs = zstandard.compress(batch.column("doc_id").fill_null(NULL_ID).to_numpy().tobytes(), 1)
             for p in np.flatnonzero(np.diff(bounds)):
                 mine = np.s_[bounds[p]:bounds[p + 1]]
-                packed = [zstandard.compress(x.tobytes(), 1) for x in (docs, first[mine], second[mine], doc[mine], n[mine])]
-                yield pa.record_batch([pa.array([x]) for x in (p, *packed)], [c.split()[0] for c in TABLE.split(", ")])
+                packed = [zstandard.compress(x[mine].tobytes(), 1) for x in (first, second, doc, n)]
+                yield pa.record_batch([pa.array([p]), batch.column("row")[:1], *(pa.array([x], pa.binary()) for x in (docs, *packed))],
+                                      [c.split()[0] for c in TABLE.split(", ")])
+                docs = None
 
     return documents.select("row", "doc_id", "text", "trains").mapInArrow(paired, TABLE)
 
@@ -177,18 +177,17 @@ class Part:
     """The pairs of one part, sorted by their words, with training counts."""
 
     def __init__(self, table: pa.Table, counts: pa.Table, total: int, hot_pairs: np.ndarray):
-        docs, doc = unpacked(table, "docs", DOCS), unpacked(table, "doc", np.uint32)
-        self.starts = starts = np.cumsum([0, *map(len, docs)])
-        self.docs = np.concatenate(docs)
+        doc = unpacked(table, "doc", np.uint32)
         first, second = (np.concatenate(unpacked(table, name, np.uint64)) for name in ("first", "second"))
         order = np.lexsort((second, first))
         first, second = first[order], second[order]
-        self.doc = np.concatenate([d + s for d, s in zip(doc, starts, strict=False)])[order]
-        self.n = np.concatenate(unpacked(table, "n", np.uint32))[order].astype(np.int64)
+        self.doc = np.concatenate([d + np.uint64(i << 32) for i, d in enumerate(doc)])[order]  # block and place in it
+        n = np.concatenate(unpacked(table, "n", np.uint32))[order].astype(np.int64)
+        self.n = n >> 1
         new = np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
         at = np.flatnonzero(new)
         self.pair = np.cumsum(new) - 1  # of each entry
-        self.count = np.add.reduceat(self.docs["trains"][self.doc] * self.n, at)
+        self.count = np.add.reduceat((n & 1) * self.n, at)
         first, second = first[at], second[at]
         self.name = pair_names(first, second)
         self.hot = np.isin(self.name, hot_pairs)  # their counts are spread over parts
@@ -263,17 +262,20 @@ def score_parts(pairs: DataFrame, words: Words, parts: int, hot: np.ndarray, hot
         # Every word is the first of one pair, so its own count is known here; the end token's is not needed.
         own = np.where(part.firsts == START, end_count, count)
         of_entry = part.first[part.pair]
-        add = lambda values: np.bincount(part.doc, values * part.n, len(part.docs))
-        sums = np.stack([add(np.ones(len(part.doc))), add((own > 0)[of_entry] * 1.0), add(np.log10(own + 1)[of_entry]),
+        docs, doc = np.unique(part.doc, return_inverse=True)
+        add = lambda values: np.bincount(doc, values * part.n, len(docs))
+        sums = np.stack([add(np.ones(len(doc))), add((own > 0)[of_entry] * 1.0), add(np.log10(own + 1)[of_entry]),
                          add(pair[part.pair])])
-        blocks = list(zip(part.starts, part.starts[1:], strict=False))
-        return pa.table({"block": [int(part.docs["row"][a]) for a, _ in blocks], "docs": table.column("docs"),
-                         "sums": [zstandard.compress(sums[:, a:b].tobytes(), 1) for a, b in blocks]})
+        bounds = np.searchsorted(docs >> np.uint64(32), np.arange(table.num_rows + 1))
+        pack = lambda values: [zstandard.compress(values[..., a:b].tobytes(), 1) for a, b in zip(bounds, bounds[1:], strict=False)]
+        return pa.table({"block": table.column("block"), "docs": table.column("docs"), "doc": pack(docs.astype(np.uint32)), "sums": pack(sums)})
 
     def added(table: pa.Table) -> pa.Table:
-        docs = np.frombuffer(zstandard.decompress(table.column("docs")[0].as_py()), DOCS)
-        sums = sum(np.frombuffer(zstandard.decompress(x.as_py())) for x in table.column("sums")).reshape(4, -1)
-        return pa.table([pa.array(docs["doc_id"]), *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])],
+        (ids,) = unpacked(table.filter(table.column("docs").is_valid()), "docs", np.int64)
+        sums = np.zeros((4, len(ids)))
+        for doc, more in zip(unpacked(table, "doc", np.uint32), unpacked(table, "sums", np.float64), strict=True):
+            sums[:, doc] += more.reshape(4, -1)
+        return pa.table([pa.array(ids), *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])],
                         ["doc_id", "n_tokens", "n_known", "base", "score"])
 
     counts = second_word_counts(pairs, words, parts)
@@ -283,7 +285,7 @@ def score_parts(pairs: DataFrame, words: Words, parts: int, hot: np.ndarray, hot
         F.collect_list(F.struct("key", "of", "weight", *SUMS)).alias("totals"))
     informed = counts.withColumn("totals", F.when(F.col("bucket") == 0, totals.scalar()))
     return pairs.groupBy("part").cogroup(informed.groupBy("part")).applyInArrow(
-        scored, "block long, docs binary, sums binary").groupBy("block").applyInArrow(
+        scored, "block long, docs binary, doc binary, sums binary").groupBy("block").applyInArrow(
         added, "doc_id long, n_tokens long, n_known long, base double, score double")
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from jsonsieve.llm.text import cut
 
-#: A packed pair holds 40 bits of hash above 23 bits of position.
-PLACE_BITS = 23
-PLACES = (1 << PLACE_BITS) - 1
+#: Hashes have 63 bits, positions fewer than this many.
+HASH_BITS, PLACE_BITS = 63, 31
+#: Ids are told apart by at most this many cut points, and evenly between them.
+CUTS = 4096
 #: Longer words are taken character by character, as in scripts without spaces.
 LONGEST_WORD = 32
 
@@ -26,30 +27,24 @@ def _named(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _code(pair: Column) -> Column:
-    return F.shiftright(pair, PLACE_BITS)
-
-
-def _packed(value: Column, place: Column) -> Column:
-    return F.shiftleft(F.shiftrightunsigned(value, PLACE_BITS + 1), PLACE_BITS).bitwiseOR(place)
+def _pair(value: Column, place: Column) -> Column:
+    return F.struct(F.shiftrightunsigned(value, 64 - HASH_BITS).alias("code"), place.alias("place"))
 
 
 def _occurrences(kmers: Column) -> Column:
-    """Packed (hash, position) of every k-mer, where equal k-mers differ by their occurrence number."""
-    by_kmer = F.sort_array(kmers)
+    """Hash and position of every k-mer by hash, where equal k-mers differ by their occurrence number."""
     jumps = F.array(*[F.lit(1 << b) for b in reversed(range(PLACE_BITS))])
 
     def numbered(pairs: Column) -> Column:
         # Equal k-mers now stand in a run, in text order. Halving jumps find where it begins.
         def later(x: Column, i: Column) -> Column:
             begin = F.aggregate(jumps, i, lambda at, jump: F.when(
-                (at >= jump) & (_code(F.get(pairs, at - jump)) == _code(x)), at - jump).otherwise(at))
-            return _packed(F.xxhash64(_code(x), i - begin), x.bitwiseAND(F.lit(PLACES)))
+                (at >= jump) & (F.get(pairs, at - jump)["code"] == x["code"]), at - jump).otherwise(at))
+            return _pair(F.xxhash64(x["code"], i - begin), x["place"])
 
-        return F.transform(pairs, lambda x, i: F.when(
-            _code(F.get(pairs, i - 1)) == _code(x), later(x, i)).otherwise(x))
+        return F.transform(pairs, lambda x, i: F.when(F.get(pairs, i - 1)["code"] == x["code"], later(x, i)).otherwise(x))
 
-    return F.sort_array(_named(by_kmer, numbered))
+    return F.sort_array(_named(F.sort_array(kmers), numbered))
 
 
 def _words(text: Column) -> Column:
@@ -67,17 +62,16 @@ def fingerprint(text: Column, k: int = 2, slots: int = 64) -> Column:
     pairs in text order, or of the only one; slots without a pair are left out.
     An empty text counts as one empty word, a text with fewer than ``k`` words as one k-mer.
     """
-    kmers = lambda found: F.transform(F.sequence(F.lit(0), F.greatest(F.size(found) - k, F.lit(0))), lambda i: _packed(
-        F.xxhash64(*[F.get(found, i + j) for j in range(k)]), i.cast("long")))
-    slot = lambda pair: F.shiftright(pair, 63 - slots.bit_length() + 1)
+    kmers = lambda found: F.transform(F.sequence(F.lit(0), F.greatest(F.size(found) - k, F.lit(0))), lambda i: _pair(
+        F.xxhash64(*[F.get(found, i + j) for j in range(k)]), i))
+    slot = lambda pair: F.shiftright(pair["code"], HASH_BITS - slots.bit_length() + 1)
     smallest = lambda pairs: F.filter(pairs, lambda x, i: (i < 2) | (slot(F.get(pairs, i - 2)) != slot(x)))
 
     def signature(pairs: Column) -> Column:
         def joined(a: Column, i: Column) -> Column:
             b = F.get(pairs, i + 1)
-            early = a.bitwiseAND(F.lit(PLACES)) < b.bitwiseAND(F.lit(PLACES))
-            tuple_hash = F.when(b.isNull() | (slot(a) != slot(b)), F.xxhash64(_code(a))).when(
-                early, F.xxhash64(_code(a), _code(b))).otherwise(F.xxhash64(_code(b), _code(a)))
+            tuple_hash = F.when(b.isNull() | (slot(a) != slot(b)), F.xxhash64(a["code"])).when(
+                a["place"] < b["place"], F.xxhash64(a["code"], b["code"])).otherwise(F.xxhash64(b["code"], a["code"]))
             return F.when(i.eqNullSafe(F.lit(0)) | (slot(F.get(pairs, i - 1)) != slot(a)), F.concat(
                 F.hex(slot(a)), F.lit(":"), F.hex(F.shiftrightunsigned(tuple_hash, 32))))
 
@@ -94,12 +88,15 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(slot_count == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / slot_count)
 
 
-def _range_of(doc_id: Column, cuts: list[int]) -> Column:
-    """Index of the last cut point at or below the id, by halving steps; 0 if there is none."""
+def _range_of(doc_id: Column, cuts: list[int], parts: int) -> tuple[Column, Column]:
+    """The stretch between two cut points that an id lies in, found by halving steps, and which
+    of ``parts`` even parts of the stretch. Both rise with the id."""
     points = F.array(*[F.lit(c).cast("long") for c in cuts])
     steps = F.array(*[F.lit(1 << b) for b in reversed(range(len(cuts).bit_length()))])
-    return F.coalesce(F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        F.get(points, at + step - 1) <= doc_id, at + step).otherwise(at)), F.lit(0))
+    stretch = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(points, at + step - 1) <= doc_id, at + step).otherwise(at))
+    low, high = (F.get(points, stretch + i).cast("double") for i in (-1, 0))
+    part = F.least(F.floor((doc_id - low) / (high - low) * parts), F.lit(parts - 1))
+    return F.coalesce(stretch, F.lit(0)), F.coalesce(part, F.lit(0))
 
 
 def compare_with_next(documents: DataFrame, k: int = 2, slots: int = 64, rows_per_range: int = 1000) -> DataFrame:
@@ -112,19 +109,26 @@ def compare_with_next(documents: DataFrame, k: int = 2, slots: int = 64, rows_pe
     set by their texts. Other columns are not carried. An empty table gives an empty result.
 
     Ids are cut into ranges of about ``rows_per_range`` documents, each ordered on its own;
-    a copy of each range's first document stands at the end of the range before it.
+    a copy of each range's first document stands at the end of the range before it. There are
+    as many ranges as the table needs: cut points follow how ids are spread, and what lies
+    between two of them is divided evenly.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n = rows.count()
-    ranges = min(4096, n // rows_per_range + 1)
-    cuts = rows.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0]
-    rows = rows.withColumn("range", _range_of(F.col("doc_id"), sorted(set(cuts or []))) if cuts else F.lit(0))
+    ranges = n // rows_per_range + 1
+    stretches = min(CUTS, ranges)
+    cuts = rows.agg(F.percentile_approx("doc_id", [i / stretches for i in range(stretches + 1)], 10 * stretches)).first()[0]
+    stretch, part = _range_of(F.col("doc_id"), sorted(set(cuts or [0])), -(-ranges // stretches))
+    rows = rows.withColumn("range", F.struct(stretch.alias("stretch"), part.alias("part")))
     order = F.struct("doc_id", F.xxhash64("text").alias("version"))
     heads = cut(rows.groupBy("range").agg(F.min_by(F.struct("doc_id", "text"), order).alias("head")))  # a row for each range
-    by_range = Window.partitionBy(F.lit(0)).orderBy("range")
-    whole = Window.partitionBy(F.lit(0))
-    guests = heads.select("head.*", F.coalesce(F.lag("range").over(by_range), F.max("range").over(whole)).alias("range"),
-                          F.lit(1).alias("guest"))
+    # The range before: in the same stretch, or the last one of the stretch before; before the first comes the last.
+    ends = Window.partitionBy(F.lit(0))  # over a row for each stretch
+    lasts = heads.groupBy("range.stretch").agg(F.max("range").alias("last")).select(
+        "stretch", F.coalesce(F.lag("last").over(ends.orderBy("stretch")), F.max("last").over(ends)).alias("last"))
+    within = Window.partitionBy("stretch").orderBy("range")
+    guests = heads.withColumn("stretch", F.col("range.stretch")).join(F.broadcast(lasts), "stretch").select(
+        "head.*", F.coalesce(F.lag("range").over(within), "last").alias("range"), F.lit(1).alias("guest"))
     following = Window.partitionBy("range").orderBy("guest", "doc_id", F.xxhash64("text"))
     length = F.char_length("text")
     half = F.floor(length / 2).cast("int")

@@ -4,10 +4,12 @@ import json
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
@@ -235,6 +237,15 @@ def test_a_pair_repeated_over_and_over_is_spread_over_parts(spark):
     assert parts["part"].nunique() > 3 and sum(tick) == 64 * 3
 
 
+def test_what_is_sent_for_documents_does_not_grow_with_the_parts(spark):
+    rows = spark.createDataFrame([(i, i, prose(i, 300), True) for i in range(200)], "row long, doc_id long, text string, trains boolean")
+    none = np.zeros(0, np.uint64)
+    few, many = (katz.pairs_of(rows.repartition(4), parts, none, none).toPandas() for parts in (2, 40))
+    assert len(many) > 10 * len(few)
+    assert few["docs"].notna().sum() == many["docs"].notna().sum() == 4
+    assert few["docs"].dropna().map(len).sum() == many["docs"].dropna().map(len).sum()
+
+
 def test_encoding_equals_the_tokenizer_and_decodes_back():
     definition = tokenizer_file("word_bpe_49k.json").decode()
     theirs, ours = Tokenizer.from_str(definition), bpe.PairMerger(definition)
@@ -257,6 +268,44 @@ def test_fingerprints_see_order_and_next_document(spark):
     assert got[14].near_next > 0.8 > got[0].near_next > got[21].near_next  # cut short, turned round, unrelated
 
 
+def plain_fingerprint(text):
+    """The same fingerprint with dictionaries and sorting."""
+    def hashed(*values):
+        h = 42
+        for v in values:
+            raw = v.encode() if isinstance(v, str) else int(v).to_bytes(4 if isinstance(v, np.int32) else 8, "little", signed=True)
+            h = xxhash.xxh64_intdigest(raw, h)
+        return h
+
+    words, seen, slots = re.split("[\x20\x09-\x0d]+", text), Counter(), defaultdict(list)
+    for i in range(max(len(words) - 1, 1)):
+        code = hashed(*words[i:i + 2]) >> 1
+        seen[code] += 1
+        named = code if seen[code] == 1 else hashed(code, np.int32(seen[code] - 1)) >> 1
+        slots[named >> 57].append((named, i))
+    chosen = {s: [c for c, _ in sorted(sorted(found)[:2], key=lambda x: x[1])] for s, found in slots.items()}
+    return [f"{s:X}:{hashed(*codes) >> 32:X}" for s, codes in sorted(chosen.items())]
+
+
+def test_fingerprints_equal_a_plain_version(spark):
+    texts = ["", " ", "one", "a a a a a a", "ab " * 300 + "end", *(prose(i, 3 * i) for i in range(40)), "É\tß\n\nx y x y x y"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in frame.select("t", order_minhash.fingerprint(F.col("t")).alias("f")).collect():
+        assert r.f == plain_fingerprint(r.t), r.t[:40]
+
+
+def test_the_next_document_is_found_over_any_number_of_ranges(spark, monkeypatch):
+    monkeypatch.setattr(order_minhash, "CUTS", 3)
+    rng = random.Random(4)
+    ids = sorted({-2**62, 2**62, *(rng.randrange(100) for _ in range(60)), *(10**9 + rng.randrange(10**6) for _ in range(60))})
+    docs = spark.createDataFrame([(i, f"{i} {i}", "", "", "", "") for i in rng.sample(ids, len(ids))], SCHEMA)
+    for rows_per_range in (1, 4, 1000):
+        got = {r.doc_id: r.edited for r in order_minhash.compare_with_next(docs, rows_per_range=rows_per_range).collect()}
+        for i, after in zip(ids, [*ids[1:], ids[0]], strict=True):
+            own, half = f"{i} {i}", len(f"{i} {i}") // 2
+            assert got[i] == own[:len(own) - half] + f"{after} {after}"[:half]
+
+
 def test_fingerprints_see_likeness_without_spaces(spark):
     # Random characters, made up for the test.
     signs = [chr(0x4E00 + random.Random(i).randrange(3000)) for i in range(600)]
