@@ -89,9 +89,9 @@ def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
 def distinct_entities(records: DataFrame, entity: F.Column) -> DataFrame:
     """Distinct non-empty entity ids and distinct non-null keys per topic."""
-    return records.groupBy("topic").agg(
-        F.count_distinct(F.when(entity != "", entity)).alias("entities"),
-        F.count_distinct("key").alias("keys"))
+    found = records.select("topic", "key", entity.alias("entity"))  # so that payloads are read once
+    return found.groupBy("topic").agg(
+        F.count_distinct(F.nullif("entity", F.lit(""))).alias("entities"), F.count_distinct("key").alias("keys"))
 
 
 def header_profile(records: DataFrame) -> DataFrame:
