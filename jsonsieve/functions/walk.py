@@ -81,9 +81,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def leaf_text(x: Column) -> Column:
     """Text of a string or 32-bit integer variant; null for any other value."""
-    return let(F.schema_of_variant(x), lambda kind: (
-        F.when(kind == "STRING", F.variant_get(x, "$", "string"))
-         .when(kind == "BIGINT", F.try_variant_get(x, "$", "int").cast("string"))))
+    kind = F.schema_of_variant(x)
+    return (F.when(kind == "STRING", F.variant_get(x, "$", "string"))
+            .when(kind == "BIGINT", F.try_variant_get(x, "$", "int").cast("string")))
 
 
 def _unrolled_field(cur: Column, steps: Sequence[str]) -> Column:
@@ -144,12 +144,39 @@ def walk_variant(root: Column, path: str) -> Column:
     return _folded(root, steps)
 
 
+def exact_lookup(root: Column, path: str) -> Column:
+    """The value at ``path`` with the objects around it, null where one of them is missing.
+
+    One lookup leads through all objects; one that is taken out on its own would be copied.
+    """
+    steps = split_path(path)
+    if not 0 < len(steps) <= UNROLL_LIMIT:
+        return F.lit(None).cast("string")
+    nested = "".join("struct<`" + s.replace("`", "``") + "`:" for s in steps) + "variant" + ">" * len(steps)
+    return F.try_variant_get(root, "$", nested)
+
+
+def field_after_lookup(found: Column, root: Column, path: str) -> Column:
+    """Field text as :func:`field_of` gives it, from the :func:`exact_lookup` of the same path.
+
+    Where every step but the last enters an object, the last key decides. Other payloads are walked.
+    """
+    steps = split_path(path)
+    if len(steps) > UNROLL_LIMIT:
+        return F.coalesce(_folded(root, steps)["res"], F.lit(""))
+    if not steps:
+        return F.lit("")
+    for s in steps[:-1]:
+        found = found.getField(s)
+    leaf = leaf_text(found.getField(steps[-1]))
+    if len(steps) > 1:
+        leaf = F.when(found.isNotNull(), leaf).otherwise(_unrolled_field(root, steps))
+    return F.coalesce(leaf, F.lit(""))
+
+
 def field_of(root: Column, path: str) -> Column:
     """Field text of a parsed payload: never null, ``''`` when nothing is found."""
-    steps = split_path(path)
-    if len(steps) <= UNROLL_LIMIT:
-        return F.coalesce(_unrolled_field(root, steps), F.lit(""))
-    return F.coalesce(_folded(root, steps)["res"], F.lit(""))
+    return let(exact_lookup(root, path), lambda found: field_after_lookup(found, root, path))
 
 
 def status_and_field(root: Column, path: str) -> Column:

@@ -10,7 +10,7 @@ all without a shuffle: the plan is scan, project, generate.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import or_
 
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.regex import full_match
-from ..functions.walk import MALFORMED, NULL_PAYLOAD, field_of, is_object, let, status_and_field, with_parsed
+from ..functions.walk import (MALFORMED, NULL_PAYLOAD, exact_lookup, field_after_lookup, field_of, is_object, let,
+                              parse_payload, status_and_field, with_parsed)
 from .rules import Rule, rule_chains
 
 # What a rule does with a record whose payload is null.
@@ -73,10 +74,41 @@ class RulePlan:
         self.on_null = on_null
         self.sources = sorted({c[0].input_topic for c in self.chains})
         self._index = {r.name: i for i, r in enumerate(self.rules)}
+        self._slots = {p: f"p{j}" for j, p in enumerate(sorted({r.field_path for r in self.rules}))}
 
     def _guard(self, rule: Rule) -> list[str]:
         return sorted({c[0].input_topic for c in self.chains if rule in c})
 
+    def _per_path(self, value: Callable[[str, str], Column]) -> Column:
+        """Struct of ``value(slot, path)`` for each distinct path, null on topics where no rule needs it."""
+        guards = {p: sorted({t for r in self.rules if r.field_path == p for t in self._guard(r)}) for p in self._slots}
+        return F.struct(*[F.when(F.col(self.topic).isin(guards[p]), value(slot, p)).alias(slot) for p, slot in self._slots.items()])
+
+    def _looked_up(self, root: Column) -> Column:
+        return self._per_path(lambda _, p: exact_lookup(root, p))
+
+    def _fields(self, root: Column, looked_up: Column) -> Column:
+        if self.with_status:
+            return self._per_path(lambda _, p: status_and_field(root, p))
+        return self._per_path(lambda slot, p: field_after_lookup(looked_up[slot], root, p))
+
+    def _decided(self, root: Column, fields: Column) -> Column:
+        topic, payload = F.col(self.topic), F.col(self.payload)
+        out = []
+        for i, r in enumerate(self.rules):
+            found = fields[self._slots[r.field_path]]
+            field = found["field"] if self.with_status else found
+            matched = full_match(field, r.filter_pattern)
+            flag = null_policy(payload, matched != F.lit(bool(r.drop)), self.on_null, r.name)
+            out.append(F.when(topic.isin(self._guard(r)), flag).otherwise(F.lit(False)).alias(f"r{i}"))
+            if self.with_status:
+                status = F.when(payload.isNull(), F.lit(NULL_PAYLOAD)).otherwise(found["status"])
+                out.append(status.alias(f"s{i}"))
+        if not self.quarantine:
+            return F.struct(*out)
+        reason = F.when(payload.isNull(), F.lit(NULL_PAYLOAD)).when(~is_object(root), F.lit(MALFORMED))
+        return F.struct(reason.alias("reason"), F.struct(*out).alias("rules"))
+
     def flags(self) -> Column:
         """Struct with one boolean per rule (``r0``, ``r1``, …).
 
@@ -84,39 +116,16 @@ class RulePlan:
         (rules sharing a path share its field), and a rule is only evaluated on
         rows of topics where one of its chains starts.
         """
-        topic, payload = F.col(self.topic), F.col(self.payload)
-        paths = sorted({r.field_path for r in self.rules})
-        slot = {p: f"p{j}" for j, p in enumerate(paths)}
-        path_guard = {p: sorted({t for r in self.rules if r.field_path == p for t in self._guard(r)})
-                      for p in paths}
-
-        def with_fields(fields: Column) -> Column:
-            out = []
-            for i, r in enumerate(self.rules):
-                found = fields[slot[r.field_path]]
-                field = found["field"] if self.with_status else found
-                matched = full_match(field, r.filter_pattern)
-                flag = null_policy(payload, matched != F.lit(bool(r.drop)), self.on_null, r.name)
-                out.append(F.when(topic.isin(self._guard(r)), flag).otherwise(F.lit(False))
-                           .alias(f"r{i}"))
-                if self.with_status:
-                    status = F.when(payload.isNull(), F.lit(NULL_PAYLOAD)).otherwise(found["status"])
-                    out.append(status.alias(f"s{i}"))
-            return F.struct(*out)
-
-        def walked(root: Column, p: str) -> Column:
-            return status_and_field(root, p) if self.with_status else field_of(root, p)
-
-        def body(root: Column) -> Column:
-            fields = F.struct(*[F.when(topic.isin(path_guard[p]), walked(root, p)).alias(slot[p])
-                                for p in paths])
-            decided = let(fields, with_fields)
-            if not self.quarantine:
-                return decided
-            reason = F.when(payload.isNull(), F.lit(NULL_PAYLOAD)).when(~is_object(root), F.lit(MALFORMED))
-            return F.struct(reason.alias("reason"), decided.alias("rules"))
+        return with_parsed(F.col(self.payload), lambda root: let(self._looked_up(root), lambda found: let(
+            self._fields(root, found), lambda fields: self._decided(root, fields))))
 
-        return with_parsed(payload, body)
+    def with_flags(self, records: DataFrame) -> DataFrame:
+        """``records`` with :meth:`flags` as ``_flags``. Each step is a column of its own, which Spark
+        compiles; inside one expression they would be interpreted for every row."""
+        root = F.col("_root")
+        steps = records.withColumn("_root", parse_payload(self.payload)).withColumn("_found", self._looked_up(root))
+        return steps.withColumn("_fields", self._fields(root, F.col("_found"))).withColumn(
+            "_flags", self._decided(root, F.col("_fields"))).select(*[F.col(c) for c in records.columns], "_flags")
 
     def _reached(self, flags: Column, chain: tuple[Rule, ...]) -> Column:
         cond = F.col(self.topic) == F.lit(chain[0].input_topic)
@@ -148,7 +157,7 @@ class RulePlan:
 
     def entries(self, flags: Column, forwarded_only: bool) -> Column:
         """Array of ``<rule_name, output_topic[, forwarded]>``, one per chain the row
-        passes (or reaches, when ``forwarded_only`` is false)."""
+        passes (or reaches, when ``forwarded_only`` is false), and null for each other chain."""
         items = []
         reason = flags["reason"] if self.quarantine else None
         flags = flags["rules"] if self.quarantine else flags
@@ -163,7 +172,7 @@ class RulePlan:
             if self.quarantine:
                 fields.append(F.lit(None).cast("string").alias("reason"))
             items.append(F.when(cond, F.struct(*fields)))
-        passed = F.array_compact(F.array(*items))
+        passed = F.array(*items)
         if not self.quarantine:
             return passed
         nothing = F.lit(None).cast("string")
@@ -173,11 +182,11 @@ class RulePlan:
     def _expand(self, records: DataFrame, forwarded_only: bool,
                 observation: Observation | str | None) -> DataFrame:
         cols = list(records.columns)
-        flagged = records.filter(self.source_filter()).withColumn("_flags", self.flags())
+        flagged = self.with_flags(records.filter(self.source_filter()))
         if observation is not None:
             flagged = flagged.observe(observation, *self.metrics(F.col("_flags")))
         entry = F.explode(self.entries(F.col("_flags"), forwarded_only)).alias("_e")
-        out = flagged.select(entry, *cols)
+        out = flagged.select(entry, *cols).where(F.col("_e").isNotNull())
         extra = (["_e.rule_name", "_e.output_topic"] + ([] if forwarded_only else ["_e.forwarded"])
                  + (["_e.status"] if self.with_status else []) + (["_e.reason"] if self.quarantine else []))
         return out.select(*extra, *cols)

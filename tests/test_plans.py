@@ -48,3 +48,8 @@ def test_top_keys_limits_before_the_shuffle(spark, wide_dir):
     routed = RulePlan(RULES).route(read_records(spark, wide_dir))
     plan = text(outputs.top_keys(routed, 10))
     assert "WindowGroupLimit" in plan
+
+
+def test_rules_are_compiled(spark, wide_dir):
+    plan = text(RulePlan(RULES).route(read_records(spark, wide_dir)))
+    assert re.search(r"\*\(\d+\) Generate explode", plan)
