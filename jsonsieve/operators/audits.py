@@ -22,6 +22,7 @@ from ..functions.walk import (STATUSES, field_of, field_status, field_statuses,
                               json_fields, strict_of, with_parsed)
 from ..plans.routing import RulePlan
 from ..plans.rules import Rule
+from ..session import run_dir
 from ..sources.tables import COORDINATES
 
 
@@ -96,13 +97,19 @@ def field_catalog(records: DataFrame, payload: str = "value") -> DataFrame:
     """Every field that the payloads of a topic hold: per topic, path and type the distinct
     records with it, and the first and last time it was seen.
 
-    Copies are removed after the payload was reduced to its fields, which repeat from record to
-    record and so are small when shuffled.
+    Payloads are parsed once. Most share their fields with many others, so each set of fields gets a
+    short name (a hash of 96 bits): copies are removed and records counted by that name alone.
     """
-    held = records.select(*COORDINATES, "timestamp", payload_fields(F.col(payload)).alias("fields")).where(
-        F.size("fields") > 0).dropDuplicates(list(COORDINATES))
-    return held.select("topic", "timestamp", F.inline("fields")).groupBy("topic", "path", "type").agg(
+    spark, folder = records.sparkSession, run_dir(records.sparkSession, "fields")
+    held = records.select(*COORDINATES, "timestamp", payload_fields(F.col(payload)).alias("fields")).where(F.size("fields") > 0)
+    held.write.parquet(folder)
+    held = spark.read.schema(held.schema).parquet(folder)
+    name = [F.xxhash64("fields").alias("name"), F.hash("fields").alias("more")]
+    seen = held.select(*COORDINATES, "timestamp", *name).dropDuplicates(list(COORDINATES)).groupBy("topic", "name", "more").agg(
         F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    return seen.join(held.select("fields").distinct().select("fields", *name), ["name", "more"]).select(
+        "topic", "records", "first_seen", "last_seen", F.inline("fields")).groupBy("topic", "path", "type").agg(
+        F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
 def lost_records(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from jsonsieve.operators import outputs
+from jsonsieve.operators import audits, outputs
 from jsonsieve.plans import Rule, RulePlan
 from jsonsieve.sources.tables import read_records
 
@@ -53,3 +53,8 @@ def test_top_keys_limits_before_the_shuffle(spark, wide_dir):
 def test_rules_are_compiled(spark, wide_dir):
     plan = text(RulePlan(RULES).route(read_records(spark, wide_dir)))
     assert re.search(r"\*\(\d+\) Generate explode", plan)
+
+
+def test_field_catalog_never_sorts_payload_fields(spark, wide_dir):
+    plan = text(audits.field_catalog(read_records(spark, wide_dir)))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
