@@ -36,7 +36,7 @@ class Replay:
         self.spark = spark
         # Sorted files let each span read only its own part.
         (with_arrival(records.select(*RECORD_COLUMNS), appends).repartitionByRange("arrived", *COORDINATES)
-         .sortWithinPartitions("arrived", *COORDINATES).write.parquet(root + "/arrivals"))
+         .sortWithinPartitions("arrived", *COORDINATES).write.option("compression", "zstd").parquet(root + "/arrivals"))
         self.arrivals = spark.read.schema(ARRIVAL_SCHEMA).parquet(root + "/arrivals")
         self._since: dt.datetime | None = None
 
@@ -48,6 +48,6 @@ class Replay:
             span = span.where(F.col("arrived") >= F.lit(self._since))
         if until is not None:
             span = span.where(F.col("arrived") < F.lit(until))
-        span.write.mode("append").parquet(self.feed)
+        span.write.mode("append").option("compression", "zstd").parquet(self.feed)
         self._since = until
         return span

@@ -65,7 +65,7 @@ def append_to_folder(df: DataFrame, folder: str, name: str, every: str | None =
     Looks for new input ``every`` so often; without it, takes what there is and stops.
     """
     w = (df.writeStream.format("parquet").outputMode("append").queryName(f"{name}-{uuid.uuid4().hex[:8]}")
-         .option("path", folder).option("checkpointLocation", checkpoint_of(folder)))
+         .option("path", folder).option("checkpointLocation", checkpoint_of(folder)).option("compression", "zstd"))
     if partition_by:
         w = w.partitionBy(*partition_by)
     return (w.trigger(processingTime=every) if every else w.trigger(availableNow=True)).start()
