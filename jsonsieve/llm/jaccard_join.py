@@ -9,7 +9,8 @@ dearer than lists.
 
 The result is each document's group. Within a list, sets first compare with one other set
 only, until that links nothing new, and then with all sets of other groups, so a large group
-of copies never becomes all of its pairs. Sets are named by a 64-bit hash.
+of copies never becomes all of its pairs. In long lists, sets of other groups are found by the
+changes that they share, seen from one set of the list. Sets are named by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from jsonsieve.operators.joins import small_side
 #: n-grams are ordered by how common they are; this many counters tell.
 COUNTERS = 1 << 21
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Sets in lists of up to this length are compared pair by pair.
+SHORT_LIST = 64
 
 
 def shared_needed(a: int, b: int, percent: int) -> int:
@@ -176,16 +179,21 @@ def _meetings_needed(a: str, b: str, percent: int) -> Column:
     return F.ceil(percent * (F.col(a) + F.col(b)) / (100 + percent)) - F.greatest(rest(a), rest(b))
 
 
-def leading_pairs(labelled: DataFrame, percent: int) -> DataFrame:
-    """For each set the one it meets most often among the first sets of its lists, if that
-    is of another group and they meet often enough to be linked.
+def with_first_sets(labelled: DataFrame) -> DataFrame:
+    """Lists with the first set of each: ``other``, its ``size`` and the group it is ``of``.
 
-    The first set of a list is the one that meets the most others in all its lists: the
-    text that others were copied from, as each copy's own changes meet nobody."""
+    That is the one that meets the most others in all its lists: the text that others were
+    copied from, as each copy's own changes meet nobody."""
     meeting = labelled.groupBy("node").agg(F.sum("k").alias("meets"))
     first = labelled.join(meeting, "node").groupBy("gram").agg(F.max(F.struct("meets", "node", "n", "label")).alias("first"))
-    first = first.select("gram", F.col("first.node").alias("other"), F.col("first.n").alias("size"), F.col("first.label").alias("of"))
-    meetings = labelled.join(first, "gram").where((F.col("label") != F.col("of")) & _fitting("n", "size", percent))
+    return labelled.join(first.select("gram", F.col("first.node").alias("other"), F.col("first.n").alias("size"),
+                                      F.col("first.label").alias("of")), "gram")
+
+
+def leading_pairs(labelled: DataFrame, percent: int) -> DataFrame:
+    """For each set the one it meets most often among the first sets of its lists, if that
+    is of another group and they meet often enough to be linked."""
+    meetings = with_first_sets(labelled).where((F.col("label") != F.col("of")) & _fitting("n", "size", percent))
     return meetings.groupBy("node", "n", "other", "size").count().where(
         F.col("count") >= _meetings_needed("n", "size", percent)).groupBy("node").agg(
         F.max_by("other", F.struct("count", "other")).alias("other")).select(
@@ -200,14 +208,80 @@ def other_pairs(labelled: DataFrame, percent: int) -> DataFrame:
         F.col("count") >= _meetings_needed("n_a", "n_b", percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
+def listed_changes(compared: DataFrame, percent: int, commonness: np.ndarray) -> DataFrame:
+    """What sets (``grams``) change in the ``other`` set they are compared with (``other_grams``):
+    the n-grams they add, rarest first, then those they leave out, as far as links need them.
+
+    If a and b are linked, but not both with the other set, they share changes to it: their
+    distance is that of their changes, so it takes shared ones to bring two sets together of
+    which one is far from the other set. Every change is ``indexed`` that a set must share
+    with one that is far, and all are listed that a far set (``far``) must share with any.
+    ``changes`` says how many a set has in all, and ``rest`` how many from this one on.
+    """
+    shared = compared.sparkSession.sparkContext.broadcast(commonness)  # COUNTERS bytes
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, found, far, indexed, sizes, rest = [], [np.zeros(0, np.int64)], [], [], [], []
+            for i, (own, other) in enumerate(zip(batch.column("grams"), batch.column("other_grams"), strict=True)):
+                own, other = own.values.to_numpy(), other.values.to_numpy()
+                added, left = np.setdiff1d(own, other, True), np.setdiff1d(other, own, True)
+                n, all_changes = len(own), len(added) + len(left)
+                apart = (100 + percent) * all_changes > (100 - percent) * (n + len(other))
+                most = (100 - percent) * n // percent  # n-grams in which a linked set can differ
+                must_share = ((100 + percent) * all_changes + (100 - percent) * (len(other) - n)) // (200 + 2 * percent) + 1
+                to_index = min(all_changes - must_share, most) + 1
+                listed = min(all_changes, most + 1) if apart else to_index
+                found.append(np.r_[added[np.lexsort((added, shared.value[_cell(added)]))], left][:listed])
+                row += [i] * listed
+                far += [apart] * listed
+                indexed += [place < to_index for place in range(listed)]
+                sizes += [all_changes] * listed
+                rest += range(all_changes, all_changes - listed, -1)
+            kept = batch.select(["node", "n", "label", "other"]).take(pa.array(row, pa.int64()))
+            yield pa.record_batch([*kept.columns, pa.array(np.concatenate(found)), pa.array(far, pa.bool_()), pa.array(indexed, pa.bool_()),
+                                   pa.array(sizes, pa.int64()), pa.array(rest, pa.int64())],
+                                  [*kept.schema.names, "change", "far", "indexed", "changes", "rest"])
+
+    return compared.select("node", "n", "label", "other", "grams", "other_grams").mapInArrow(
+        changes, "node long, n long, label long, other long, change long, far boolean, indexed boolean, changes long, rest long")
+
+
+def long_list_pairs(labelled: DataFrame, rows: DataFrame, documents: DataFrame, width: int, percent: int,
+                    commonness: np.ndarray) -> DataFrame:
+    """Pairs of sets of different groups that can be linked, from lists too long for all their pairs.
+
+    Each set is compared with the first one of its lists, and with sets that share changes to it."""
+    compared = cut(with_first_sets(labelled).where("node != other").select("node", "n", "label", "other", "of").distinct())
+    nodes = compared.select("node").union(compared.select("other")).distinct()
+    sets = cut(sets_named(nodes, rows, documents, width).dropDuplicates(["node"]))
+    others = sets.select(F.col("node").alias("other"), F.col("grams").alias("other_grams"))
+    changes = cut(listed_changes(compared.join(sets, "node").join(others, "other"), percent, commonness))
+    a, b = (changes.where(kind).select("other", "change", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "label", "far", "changes", "rest")])
+            for side, kind in (("a", "far"), ("b", "indexed")))
+    # The first change that two sets share has all others behind it. Two far sets would meet twice.
+    enough = 2 * (100 + percent) * F.least("rest_a", "rest_b") >= (100 + percent) * (
+        F.col("changes_a") + F.col("changes_b")) - (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    sharing = a.join(b, ["other", "change"]).where((F.col("label_a") != F.col("label_b")) & _fitting(
+        "n_a", "n_b", percent) & enough & (~F.col("far_b") | (F.col("node_a") < F.col("node_b"))))
+    found = sharing.select("node_a", "node_b").union(compared.where("label != of").select("node", "other"))
+    return found.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
+def sets_named(nodes: DataFrame, rows: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``grams`` of some sets, built from one text each. A document in the table
+    twice has its set twice."""
+    texts = rows.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    texts = small_side(texts.withColumnRenamed("node", "compared"))
+    sets = sets_of(documents.join(texts.select("doc_id"), "doc_id", "left_semi"), width).join(texts, "doc_id")
+    return sets.where("node = compared").select("node", "grams")
+
+
 def similar(pairs: DataFrame, rows: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets are linked, by their full sets, which are built for these pairs only."""
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-    texts = rows.join(ends.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = small_side(texts.withColumnRenamed("node", "compared"))
-    sets = sets_of(documents.join(texts.select("doc_id"), "doc_id", "left_semi"), width).join(texts, "doc_id").where("node = compared")
-    # A document in the table twice has its set twice.
-    return sets.select("node", "grams").join(ends, "node").groupBy("a", "b").agg(
+    sets = sets_named(ends.select("node").distinct(), rows, documents, width)
+    return sets.join(ends, "node").groupBy("a", "b").agg(
         F.array_distinct(F.collect_list("grams")).alias("sets")).where(
         (100 + percent) * F.size(F.array_intersect(F.get("sets", F.lit(0)), F.get("sets", F.lit(1))))
         >= percent * (F.size(F.get("sets", F.lit(0))) + F.size(F.get("sets", F.lit(1))))).select("a", "b")
@@ -234,7 +308,13 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     leading = True
     while True:
         labelled = met.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-        pairs = leading_pairs(labelled, percent) if leading else other_pairs(labelled, percent)
+        if leading:
+            pairs = leading_pairs(labelled, percent)
+        else:
+            # Sets that meet in a long list are found there, so those in short ones have all their meetings in these.
+            pairs, long = other_pairs(labelled.where(F.col("k") <= SHORT_LIST), percent), labelled.where(F.col("k") > SHORT_LIST)
+            if not long.isEmpty():
+                pairs = pairs.union(long_list_pairs(long, rows, documents, width, percent, commonness)).distinct()
         pairs = cut(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs)
         found = cut(similar(pairs, rows, documents, width, percent))
         some = not found.isEmpty()
