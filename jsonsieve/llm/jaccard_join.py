@@ -9,8 +9,9 @@ dearer than lists.
 
 The result is each document's group. Within a list, sets first compare with one other set
 only, until that links nothing new, and then with all sets of other groups, so a large group
-of copies never becomes all of its pairs. In long lists, sets of other groups are found by the
-changes that they share, seen from one set of the list. Sets are named by a 64-bit hash.
+of copies never becomes all of its pairs. Sets that stand in many long lists are found by the
+changes that they share, seen from one set of the list; all others also meet in a short list,
+as linked sets meet more than once. Sets are named by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,12 @@ def partner_sizes(n: int, percent: int) -> range:
     return range(-(-percent * n // 100), 100 * n // percent + 1)
 
 
+def least_meetings(n: Any) -> Any:
+    """How often sets of size ``n`` meet linked ones that are not smaller, at least. Takes
+    numbers, arrays and columns of whole numbers."""
+    return (n - n % 32) / 32 + 1
+
+
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     """Distinct hashes of all ``width`` words in a row, sorted; of the whole text if it is
     shorter. Takes the hashes of the words."""
@@ -135,7 +143,7 @@ def listed(documents: DataFrame, width: int, percent: int, commonness: np.ndarra
     """Inverted lists (``gram``, ``node``, ``n``) of the rarest n-grams of each set of ``smallest`` or more.
 
     Linked sets of size n share at least ``percent`` of n, so they meet among the first
-    ``n - percent * n / 100 + 1`` n-grams of any common order.
+    ``n - percent * n / 100 + 1`` n-grams of any common order, and once more for each further one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(commonness)  # COUNTERS bytes
 
@@ -146,7 +154,7 @@ def listed(documents: DataFrame, width: int, percent: int, commonness: np.ndarra
             row = np.repeat(np.arange(len(sizes)), sizes)
             order = np.lexsort((grams, shared.value[_cell(grams)], row))
             place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            kept = (place <= (sizes - -(-percent * sizes // 100))[row]) & (sizes >= smallest)[row]
+            kept = (place < (sizes - -(-percent * sizes // 100) + least_meetings(sizes))[row]) & (sizes >= smallest)[row]
             yield pa.record_batch([pa.array(grams[order][kept]), pa.array(batch.column("node").to_numpy()[row[kept]]),
                                    pa.array(sizes[row[kept]])], ["gram", "node", "n"])
 
@@ -175,8 +183,8 @@ def _meetings_needed(a: str, b: str, percent: int) -> Column:
 
     What two sets share lies in the listed parts of both or in the rest of one of them, so
     they must meet as often as the rest leaves open."""
-    rest = lambda n: F.ceil(F.col(n) * percent / 100) - 1
-    return F.ceil(percent * (F.col(a) + F.col(b)) / (100 + percent)) - F.greatest(rest(a), rest(b))
+    rest = lambda n: F.ceil(F.col(n) * percent / 100) - least_meetings(F.col(n))
+    return F.ceil(percent * (F.col(a) + F.col(b)) / (100 + percent)) - F.greatest(rest(a), rest(b), F.lit(0))
 
 
 def with_first_sets(labelled: DataFrame) -> DataFrame:
@@ -200,12 +208,25 @@ def leading_pairs(labelled: DataFrame, percent: int) -> DataFrame:
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def with_long_lists(labelled: DataFrame, percent: int) -> DataFrame:
+    """Lists with the number of long ones that a set is in, ``long``, and whether it could meet
+    a linked set in these alone, ``only_long``."""
+    long = labelled.where(F.col("k") > SHORT_LIST).groupBy("node").agg(F.count("*").alias("long"))
+    smallest = F.ceil(F.col("n") * percent / 100)
+    return labelled.join(long, "node", "left").withColumn("long", F.coalesce("long", F.lit(0))).withColumn(
+        "only_long", F.col("long") >= least_meetings(smallest))
+
+
 def other_pairs(labelled: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets of different groups that meet often enough to be linked."""
-    a, b = (labelled.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "label")]) for side in "ab")
+    """All pairs of sets of different groups that meet often enough to be linked, from short lists.
+
+    They may also meet in long ones, unless both could meet in these alone: such pairs are found there."""
+    columns = ("node", "n", "label", "long", "only_long")
+    a, b = (labelled.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
+    elsewhere = F.when(F.col("only_long_a") & F.col("only_long_b"), 0).otherwise(F.least("long_a", "long_b"))
     return a.join(b, "gram").where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b")) & _fitting(
-        "n_a", "n_b", percent)).groupBy("node_a", "node_b", "n_a", "n_b").count().where(
-        F.col("count") >= _meetings_needed("n_a", "n_b", percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        "n_a", "n_b", percent)).groupBy("node_a", "node_b", (_meetings_needed("n_a", "n_b", percent) - elsewhere).alias("needed")).count().where(
+        "count >= needed").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def listed_changes(compared: DataFrame, percent: int, commonness: np.ndarray) -> DataFrame:
@@ -311,8 +332,9 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
         if leading:
             pairs = leading_pairs(labelled, percent)
         else:
-            # Sets that meet in a long list are found there, so those in short ones have all their meetings in these.
-            pairs, long = other_pairs(labelled.where(F.col("k") <= SHORT_LIST), percent), labelled.where(F.col("k") > SHORT_LIST)
+            labelled = cut(with_long_lists(labelled, percent))
+            pairs = other_pairs(labelled.where(F.col("k") <= SHORT_LIST), percent)
+            long = labelled.where((F.col("k") > SHORT_LIST) & F.col("only_long")).drop("long", "only_long")
             if not long.isEmpty():
                 pairs = pairs.union(long_list_pairs(long, rows, documents, width, percent, commonness)).distinct()
         pairs = cut(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs)
