@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -39,7 +41,8 @@ class PairMerger:
         model = parts["model"]
         if model["type"] != "BPE" or parts["decoder"] or model.get("continuing_subword_prefix") or model["dropout"]:
             raise ValueError("expected a byte-level BPE vocabulary without subword prefix, dropout and decoder")
-        self.tokenizer = Tokenizer.from_str(definition)
+        whole = Tokenizer.from_str(definition)  # its vocabulary is not needed a second time
+        self.normalizer, self.pre_tokenizer = whole.normalizer, whole.pre_tokenizer
         vocab, self.end = model["vocab"], model.get("end_of_word_suffix") or ""
         symbols = byte_symbols()
         self.inner, self.final = np.zeros((2, 512), np.int32)  # by the symbol's code point
@@ -100,16 +103,16 @@ class PairMerger:
         while chunk:
             at, name = min(((chunk.find(s), s) for s in self.special if s in chunk), default=(len(chunk), ""),
                            key=lambda x: (x[0], -len(x[1])))
-            plain = self.tokenizer.normalizer.normalize_str(chunk[:at]) if at else ""
-            yield from (w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if w)
+            plain = self.normalizer.normalize_str(chunk[:at]) if at else ""
+            yield from (w for w, _ in self.pre_tokenizer.pre_tokenize_str(plain) if w)
             if name:
                 yield self.special[name]
             chunk = chunk[at + len(name):]
 
     def split_words(self, chunks: list[str]) -> list[list[str]]:
         """The words of chunks without white space and special tokens, in one library call."""
-        text = self.tokenizer.normalizer.normalize_str(" ".join(chunks))
-        found = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        text = self.normalizer.normalize_str(" ".join(chunks))
+        found = self.pre_tokenizer.pre_tokenize_str(text)
         ends = np.cumsum([len(c) + 1 for c in text.split(" ")])
         of = np.searchsorted(ends, np.fromiter((a for _, (a, _) in found), np.int64, len(found)), "right")
         parts: list[list[str]] = [[] for _ in chunks]
@@ -155,7 +158,7 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(definition)  # a vocabulary file of a few MB
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = _merger(shared.value)
+        merger = _merger(shared)
         for batch in slices(batches):
             ids = merger.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary()),
@@ -164,13 +167,14 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(encoded, ENCODED)
 
 
-_LOADED: dict[int, PairMerger] = {}
+_LOADED: WeakKeyDictionary[Broadcast, PairMerger] = WeakKeyDictionary()
 
 
-def _merger(definition: str) -> PairMerger:
-    """One merger for each worker process and vocabulary, with the words it remembers."""
-    key = hash(definition)
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = PairMerger(definition)
-    return _LOADED[key]
+def _merger(definition: Broadcast) -> PairMerger:
+    """One merger for each worker process and vocabulary, with the words it remembers.
+
+    It goes when the worker drops the vocabulary, which is when it turns to other work.
+    """
+    if definition not in _LOADED:
+        _LOADED[definition] = PairMerger(definition.value)
+    return _LOADED[definition]

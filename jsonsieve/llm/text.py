@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,10 +76,20 @@ def cut(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def return_memory() -> None:
+    """Give memory that is free again back to the system. Python workers live on from task to
+    task, and would keep as much as the largest task of all needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 256 << 10) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about ``most`` bytes of text, so that a batch of long
     texts does not multiply a task's memory. A longer text is a piece of its own."""
     for batch in batches:
+        return_memory()  # that of the batch before
         if not batch.num_rows:
             continue
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0))
