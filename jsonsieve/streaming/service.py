stream_metered_counts: tasks write to all topic folders at once, without a sort

Symptom: stream_metered_counts spilled to disk while it wrote what the rules had decided, more so with larger input files.
Evidence: Spark's file sink sorted every task's rows by folder, with whole records in them. On 900,000 records in one file, with a heap of 1 GB, that sort held 419 MB and spilled 160 MB.
Fix: run_service lets a task keep the files of up to 32 folders open, so rows are written as they come. Only with more folders does Spark sort the rest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 928 -> 1015 s, shuffle 0.00 -> 0.00 GB, spill 1.91 -> 0.00 GB, read 2.63 -> 2.62 GB, longest task 40 -> 47 s, peak JVM execution memory of a task 973 -> 68 MB; at 6 GB of input CPU 3687 -> 3738 s, shuffle 0.00 -> 0.00 GB, spill 8.31 -> 0.00 GB, read 15.97 -> 15.79 GB, longest task 58 -> 57 s, peak JVM execution memory of a task 1376 -> 68 MB; with hot keys, at 1 GB of input CPU 974 -> 871 s, shuffle 0.00 -> 0.00 GB, spill 1.91 -> 0.00 GB, read 2.62 -> 2.61 GB, longest task 47 -> 36 s, peak JVM execution memory of a task 973 -> 68 MB.

@@ -35,11 +35,13 @@ from ..plans.routing import RulePlan
 from ..plans.rules import Rule, require_valid
 from ..sources.sinks import ROUTED_COLUMNS, ROUTED_SCHEMA
 from ..sources.tables import RECORD_COLUMNS, read_folder_stream
-from .runner import stop_all
+from .runner import stop_all, with_session_conf
 
 #: The input that does not come from a rule.
 FEED = "feed"
 REMOVED = "removed"
+#: A task writes to so many folders at once. Only if it needs more does it sort its rows by folder.
+OPEN_FOLDERS = 32
 TOTALS_SCHEMA = "rule_name string, in_count bigint, out_count bigint, filtered_count bigint, last_batch bigint"
 
 
@@ -186,9 +188,13 @@ def read_totals(spark: SparkSession, folder: str) -> DataFrame:
 def run_service(spark: SparkSession, feed: DataFrame, rules: Sequence[Rule], root: str,
                 on_null: str = "unreadable", every: str = "50 milliseconds") -> FilterService:
     """Run the service until it has processed all there is, then stop it."""
-    service = FilterService(spark, rules, root, on_null).start(feed, every)
-    try:
-        service.process_all()
-    finally:
-        service.stop()
-    return service
+    def run() -> FilterService:
+        service = FilterService(spark, rules, root, on_null).start(feed, every)
+        try:
+            service.process_all()
+        finally:
+            service.stop()
+        return service
+
+    # The file sink asks the session for this at every batch, so it holds until the queries have stopped.
+    return with_session_conf(feed.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FOLDERS)}, run)

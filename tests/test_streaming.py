@@ -64,6 +64,24 @@ def test_a_repeated_batch_counts_once_and_totals_stay_two_folders(spark):
     assert sorted(os.listdir(folder)) == ["slot=0", "slot=1"]
 
 
+def test_records_are_not_sorted_by_folder_before_they_are_written(spark, monkeypatch):
+    setting, seen, inbox = "spark.sql.maxConcurrentOutputFileWriters", [], new_folder("/inbox")
+    process_all = FilterService.process_all
+
+    def watched(service):
+        process_all(service)
+        seen.append(int(spark.conf.get(setting)))
+
+    monkeypatch.setattr(FilterService, "process_all", watched)
+    spark.createDataFrame([("a", 0, 0, T, None, '{"e":"x"}', [])], RECORD_SCHEMA).write.parquet(inbox)
+    before = spark.conf.get(setting)
+    rules = [Rule.keep(f"r{i}", "a", "e", "x") for i in range(3)]
+    service = run_service(spark, read_folder_stream(spark, inbox, RECORD_SCHEMA), rules, new_folder())
+    assert service.outputs().count() == 3
+    assert seen and seen[0] > len(rules)  # a folder for each output topic, and one for what was removed
+    assert spark.conf.get(setting) == before
+
+
 def test_status_totals_carry_on_after_a_restart(spark, data_dir):
     folder, inbox, kept = os.path.join(data_dir, "sf0.01"), new_folder("/inbox"), new_folder("/totals")
     for part in ("offset % 2 = 0", "offset % 2 = 1"):
