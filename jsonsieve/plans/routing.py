@@ -200,9 +200,23 @@ class RulePlan:
         """
         return self._expand(records, True, observation)
 
-    def decisions(self, records: DataFrame) -> DataFrame:
-        """One row per record and rule that reads it, with ``forwarded`` true or false."""
-        return self._expand(records, False, None)
+    def decisions(self, records: DataFrame, listed: bool = False) -> DataFrame:
+        """One row per record and rule that reads it, with ``forwarded`` true or false.
+
+        With ``listed`` only rules that forward a record have a row of their own. One more row per
+        record has no rule; its ``decided`` lists all that read the record, each with ``forwarded``.
+        """
+        if not listed:
+            return self._expand(records, False, None)
+        flags, nothing = F.col("_flags"), F.lit(None).cast("string")
+        no_rule = F.array(F.struct(nothing.alias("rule_name"), nothing.alias("output_topic")))
+        entry = F.explode(F.concat(self.entries(flags, True), no_rule)).alias("_e")
+        decided = F.array(*[F.when(self._reached(flags, c), F.struct(
+            F.lit(c[-1].name).alias("rule_name"), self._passed(flags, c).alias("forwarded"))) for c in self.chains])
+        return (self.with_flags(records.filter(self.source_filter())).select(entry, "_flags", *records.columns)
+                .where(F.col("_e").isNotNull()).select(
+                    "_e.rule_name", "_e.output_topic",
+                    F.when(F.col("_e.output_topic").isNull(), decided).alias("decided"), *records.columns))
 
 
 def observed_counts(plan: RulePlan, observation: Observation) -> list[tuple[str, int, int, int]]:

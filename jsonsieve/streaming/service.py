@@ -4,9 +4,9 @@ Three kinds of streaming queries hand records on to each other, each with a chec
 its own beside what it writes:
 
 * *decide* parses every record of an input once, for all rules that read it, and writes
-  forwarded records by output topic, and a mark without a record for each one removed;
+  forwarded records by output topic, and for each record a list of what the rules decided;
 * *deliver* appends what all of them forwarded to one output topic to that topic's folder;
-* *count* adds up each rule's totals from the columns that say what was decided.
+* *count* adds up each rule's totals from these lists.
 
 The feed is one input. Every output topic that other rules read is another: its folder is
 read back as a stream while it grows. All writes go through Spark's file sink, whose log a
@@ -39,7 +39,9 @@ from .runner import stop_all, with_session_conf
 
 #: The input that does not come from a rule.
 FEED = "feed"
-REMOVED = "removed"
+#: Where the lists of decisions are kept, one for each record.
+LISTS, LIST_SCHEMA = "decisions", "decided array<struct<rule_name:string,forwarded:boolean>>, fate string"
+SENT, REMOVED = "sent", "removed"
 #: A task writes to so many folders at once. Only if it needs more does it sort its rows by folder.
 OPEN_FOLDERS = 32
 TOTALS_SCHEMA = "rule_name string, in_count bigint, out_count bigint, filtered_count bigint, last_batch bigint"
@@ -106,15 +108,17 @@ class FilterService:
         if source == FEED:
             records = records.withColumn("read_from", F.col("topic"))
         plan = RulePlan(rules, topic="read_from", on_null=self.on_null, fuse_chains=False)
-        sent = F.col("forwarded")
-        decided = plan.decisions(records).select(
-            "rule_name", *[F.when(sent, F.col(c)).alias(c) for c in (*RECORD_COLUMNS, "output_topic")],
-            F.when(sent, F.concat(F.lit("to-"), "output_topic")).otherwise(REMOVED).alias("fate"))
+        sent = F.col("output_topic").isNotNull()
+        decided = plan.decisions(records, listed=True).select(
+            "rule_name", *[F.when(sent, F.col(c)).alias(c) for c in RECORD_COLUMNS], "output_topic", "decided",
+            F.when(sent, F.concat(F.lit("to-"), "output_topic")).otherwise(LISTS).alias("fate"))
         self.queries.append(append_to_folder(decided, self._decided(source), f"decide-{source}", every, ["fate"]))
 
         totals = f"{self.root}/totals/input={source}"
         self.spark.createDataFrame([], TOTALS_SCHEMA).write.mode("ignore").parquet(f"{totals}/slot=0")
-        fates = read_folder_stream(self.spark, self._decided(source), "rule_name string, fate string")
+        lists = read_folder_stream(self.spark, self._decided(source), LIST_SCHEMA).where(F.col("fate") == LISTS)
+        fates = lists.select(F.explode("decided").alias("rule")).where("rule IS NOT NULL").select(
+            "rule.rule_name", F.when(F.col("rule.forwarded"), SENT).otherwise(REMOVED).alias("fate"))
         self.queries.append(fates.writeStream.queryName(f"count-{source}-{uuid.uuid4().hex[:8]}").foreachBatch(
             lambda batch, batch_id: add_to_totals(batch, batch_id, totals)).option(
             "checkpointLocation", checkpoint_of(totals)).trigger(processingTime=every).start())

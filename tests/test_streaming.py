@@ -82,6 +82,21 @@ def test_records_are_not_sorted_by_folder_before_they_are_written(spark, monkeyp
     assert spark.conf.get(setting) == before
 
 
+def test_removed_records_are_listed_once_for_all_rules(spark):
+    payloads = ['{"e":"x"}', '{"e":"x"}', '{"e":"y"}', "{broken", "", None]
+    rows = [("a", 0, i // 2, T, None, v, None) for i, v in enumerate(payloads)] + [("idle", 0, 0, T, "k", '{"e":"x"}', [])]
+    inbox, root = new_folder("/inbox"), new_folder()
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(inbox)
+    rules = [Rule.keep(f"only_{e}", "a", "e", e, "out") for e in "xyz"] + [Rule.dropping("no_x", "out", "e", "x", "rest")]
+    service = run_service(spark, read_folder_stream(spark, inbox, RECORD_SCHEMA), rules, root)
+    assert sorted(map(tuple, service.totals().collect())) == [
+        ("no_x", 3, 1, 2), ("only_x", 6, 2, 4), ("only_y", 6, 1, 5), ("only_z", 6, 0, 6)]
+    sent = sorted((r.output_topic, r.rule_name, r.offset, r.value) for r in service.outputs().collect())
+    assert sent == [("out", "only_x", 0, payloads[0]), ("out", "only_x", 0, payloads[1]), ("out", "only_y", 1, payloads[2]),
+                    ("rest", "no_x", 1, payloads[2])]
+    assert spark.read.parquet(f"{root}/decided/feed").count() == 3 + len(payloads)  # forwarded ones, and a list for each
+
+
 def test_status_totals_carry_on_after_a_restart(spark, data_dir):
     folder, inbox, kept = os.path.join(data_dir, "sf0.01"), new_folder("/inbox"), new_folder("/totals")
     for part in ("offset % 2 = 0", "offset % 2 = 1"):
