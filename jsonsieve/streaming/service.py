@@ -185,8 +185,8 @@ def read_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The newest totals of one input, or of each input below ``folder``."""
     every = spark.read.schema(TOTALS_SCHEMA).option("ignoreMissingFiles", "true").option("recursiveFileLookup", "true") \
         .parquet(folder).withColumn("input", F.regexp_extract(F.col("_metadata.file_path"), "/input=([^/]*)/", 1))
-    newest = every.groupBy("input").agg(F.max("last_batch").alias("newest"))
-    return every.join(F.broadcast(newest), "input").where("last_batch = newest").drop("newest")
+    # Newer totals hold all rules of the earlier ones, and no count ever falls.
+    return every.groupBy("input", "rule_name").agg(*[F.max(c).alias(c) for c in (*COUNT_COLUMNS, "last_batch")])
 
 
 def run_service(spark: SparkSession, feed: DataFrame, rules: Sequence[Rule], root: str,

@@ -64,6 +64,18 @@ def test_a_repeated_batch_counts_once_and_totals_stay_two_folders(spark):
     assert sorted(os.listdir(folder)) == ["slot=0", "slot=1"]
 
 
+def test_totals_are_read_in_one_scan(spark):
+    root = new_folder("/totals")
+    schema = "rule_name string, in_count long, out_count long, filtered_count long, last_batch long"
+    for source, slot, rows in (("feed", 0, [("r", 5, 3, 2, 4), (None, 1, 0, 1, 4)]), ("feed", 1, [("r", 4, 3, 1, 3)]),
+                               ("topic-x", 0, []), ("topic-x", 1, [("r", 2, 0, 2, 1), ("late", 1, 1, 0, 1)])):
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/input={source}/slot={slot}")
+    totals = read_totals(spark, root)
+    assert {tuple(r) for r in totals.collect()} == {
+        ("feed", "r", 5, 3, 2, 4), ("feed", None, 1, 0, 1, 4), ("topic-x", "r", 2, 0, 2, 1), ("topic-x", "late", 1, 1, 0, 1)}
+    assert totals._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_records_are_not_sorted_by_folder_before_they_are_written(spark, monkeypatch):
     setting, seen, inbox = "spark.sql.maxConcurrentOutputFileWriters", [], new_folder("/inbox")
     process_all = FilterService.process_all
